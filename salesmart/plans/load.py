@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,6 @@ from salesmart.model import (
 )
 from salesmart.plans import dimensions as dims
 from salesmart.plans import facts
-from salesmart.operators.partitioning import spread_if_narrow
 from salesmart.plans.staging import clean_rows, screen_feed_files, stage_feed
 from salesmart.sources.feed import Feed
 from salesmart.sources.warehouse import Warehouse
@@ -159,46 +159,38 @@ class LoadPlan:
         return dims.rejected_keys(self.staged, spec, self.winners[table])
 
 
-def plan_load(
-    feed: Feed,
-    stored: dict[str, DataFrame],
-    replay: str = "skip",
-    screen: DataFrame | None = None,
-    staged: DataFrame | None = None,
-    persist: Callable[[DataFrame], DataFrame] = lambda df: df,
-    max_ids: dict[str, int] | None = None,
-) -> LoadPlan:
-    """Plan a load of ``feed`` into a warehouse holding ``stored`` tables.
-
-    ``persist`` is applied to intermediate results that several outputs
-    share (new members, resolved sales, new facts); the default keeps the
-    plan lazy.
-    """
-    if replay not in ("skip", "append"):
-        raise ValueError("replay must be 'skip' or 'append'")
-    staged = staged if staged is not None else stage_feed(feed, screen)
-    plan = LoadPlan(screen, staged)
-    if max_ids is None:
-        spark = staged.sparkSession
-        max_ids = {t: m for t, (_, m) in stored_state(spark, stored).items()}
-    members: dict[str, DataFrame] = {}
+def plan_dimensions(
+    staged: DataFrame, stored: dict[str, DataFrame], max_ids: dict[str, int]
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Lazy new members (typed, with ids) and feed winners of every dimension."""
+    new_rows: dict[str, DataFrame] = {}
+    winners: dict[str, DataFrame] = {}
     for spec in DIMENSIONS:
         cats = None
         if spec is PRODUCTS:
-            cats = _id_and_key(stored[CATEGORIES.table], members[CATEGORIES.table], CATEGORIES)
+            cats = _id_and_key(stored[CATEGORIES.table], new_rows[CATEGORIES.table], CATEGORIES)
         new, win = new_dimension_rows(staged, spec, stored[spec.table], max_ids[spec.table], cats)
-        new = persist(dims.to_table(new, spec))
-        plan.new_rows[spec.table] = new
-        plan.winners[spec.table] = win
-        members[spec.table] = new
+        new_rows[spec.table] = dims.to_table(new, spec)
+        winners[spec.table] = win
+    return new_rows, winners
+
+
+def plan_sales(
+    staged: DataFrame, stored: dict[str, DataFrame], members: dict[str, DataFrame]
+) -> DataFrame:
+    """Distinct-sale occurrences resolved against stored plus new members."""
     lookups = {
         spec.table: _id_and_key(stored[spec.table], members[spec.table], spec)
         for _, spec, _ in FACT_LOOKUPS
     }
-    occurrences = facts.sale_occurrences(staged)
-    plan.resolved = persist(facts.resolve_sales(occurrences, lookups))
-    sales = facts.stored_sales(plan.resolved)
-    stored_facts = stored[FACT_TABLE]
+    return facts.resolve_sales(facts.sale_occurrences(staged), lookups)
+
+
+def plan_facts(
+    resolved: DataFrame, stored_facts: DataFrame, max_id: int, replay: str
+) -> tuple[DataFrame, DataFrame]:
+    """``(new fact rows with ids, resolved sales skipped as already stored)``."""
+    sales = facts.stored_sales(resolved)
     if replay == "skip":
         measures = [c for c in FACT_COLUMNS if c != "sale_id"]
         seen = stored_facts.select(*[F.col(c).alias(f"_stored_{c}") for c in measures]).distinct()
@@ -207,16 +199,42 @@ def plan_load(
             m = F.col(c).eqNullSafe(F.col(f"_stored_{c}"))
             cond = m if cond is None else cond & m
         kept = sales.join(seen, cond, "left_anti")
-        plan.skipped = sales.join(seen, cond, "left_semi")
+        skipped = sales.join(seen, cond, "left_semi")
     else:
-        kept = sales
-        plan.skipped = sales.limit(0)
-    plan.new_rows[FACT_TABLE] = persist(
-        facts.number_facts(kept, max_ids[FACT_TABLE])
+        kept, skipped = sales, sales.limit(0)
+    return facts.number_facts(kept, max_id), skipped
+
+
+def plan_load(
+    feed: Feed,
+    stored: dict[str, DataFrame],
+    replay: str = "skip",
+    screen: DataFrame | None = None,
+    staged: DataFrame | None = None,
+    max_ids: dict[str, int] | None = None,
+) -> LoadPlan:
+    """Lazily plan a load of ``feed`` into a warehouse holding ``stored`` tables."""
+    if replay not in ("skip", "append"):
+        raise ValueError("replay must be 'skip' or 'append'")
+    staged = staged if staged is not None else stage_feed(feed, screen)
+    if max_ids is None:
+        max_ids = {t: m for t, (_, m) in stored_state(staged.sparkSession, stored).items()}
+    plan = LoadPlan(screen, staged)
+    plan.new_rows, plan.winners = plan_dimensions(staged, stored, max_ids)
+    plan.resolved = plan_sales(staged, stored, plan.new_rows)
+    plan.new_rows[FACT_TABLE], plan.skipped = plan_facts(
+        plan.resolved, stored[FACT_TABLE], max_ids[FACT_TABLE], replay
     )
     return plan
 
 
+def _in_parallel(jobs: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent Spark jobs from several driver threads so small stages overlap."""
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _id_and_key(stored: DataFrame, new: DataFrame, spec: DimensionSpec) -> DataFrame:
     cols = [spec.id_col, *spec.key]
     return stored.select(*cols).unionByName(new.select(*cols))
@@ -257,19 +275,27 @@ def execute_load(
         full = [t for t, (n, _) in state.items() if n > 0]
         if full:
             raise RuntimeError(f"warehouse tables are not empty: {full}")
-    cleaned = warehouse.stage(batch, "_cleaned", clean_rows(spread_if_narrow(feed.rows)))
+    cleaned = warehouse.stage(batch, "_cleaned", clean_rows(feed.rows))
     screen = warehouse.stage(batch, "_screen", screen_feed_files(feed, cleaned))
     if screen.where("usable").limit(1).count() == 0:
         warehouse.drop_work(batch)
         raise NoUsableFile("no delivered file can be loaded")
     staged = stage_feed(feed, screen, cleaned)
-    names = iter(list(plan_names()))
-    plan = plan_load(
-        feed, stored, replay, screen, staged,
-        lambda df: warehouse.stage(batch, next(names), df),
-        {t: m for t, (_, m) in state.items()},
-    )
-    rejects = warehouse.stage(batch, "quarantine", _typed(plan.feed_rejects(), QUARANTINE_SCHEMA))
+    max_ids = {t: m for t, (_, m) in state.items()}
+    plan = LoadPlan(screen, staged)
+    lazy_dims, plan.winners = plan_dimensions(staged, stored, max_ids)
+    plan.new_rows = _in_parallel({
+        t: (lambda t=t, df=df: warehouse.stage(batch, t, df)) for t, df in lazy_dims.items()
+    })
+    plan.resolved = warehouse.stage(batch, "_resolved", plan_sales(staged, stored, plan.new_rows))
+    new_facts, plan.skipped = plan_facts(plan.resolved, stored[FACT_TABLE], max_ids[FACT_TABLE], replay)
+    outputs = _in_parallel({
+        FACT_TABLE: lambda: warehouse.stage(batch, FACT_TABLE, new_facts),
+        "quarantine": lambda: warehouse.stage(
+            batch, "quarantine", _typed(plan.feed_rejects(), QUARANTINE_SCHEMA)),
+    })
+    plan.new_rows[FACT_TABLE] = outputs[FACT_TABLE]
+    rejects = outputs["quarantine"]
     if on_error == "fail" and rejects.limit(1).count() > 0:
         warehouse.drop_work(batch)
         raise RejectedRows("rows break warehouse rules; nothing was written")
@@ -296,10 +322,5 @@ def execute_load(
     )
 
 
-def plan_names() -> list[str]:
-    """Names, in order, of the results ``plan_load`` persists."""
-    return [s.table for s in DIMENSIONS] + ["_resolved", FACT_TABLE]
-
-
 def _typed(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

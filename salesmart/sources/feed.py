@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from salesmart.model import LOADER_COLUMNS, SRC_FILE, SRC_ROW
+from salesmart.operators.partitioning import spread_if_narrow
 
 FEED_FILE_GLOB = "MOCK_DATA*.csv"
 
@@ -36,7 +37,7 @@ class Feed:
 
 def read_feed_tables(spark: SparkSession, rows_path: str, files_path: str) -> Feed:
     """A feed stored as Parquet: ``feed_rows`` and ``feed_files`` tables."""
-    rows = spark.read.parquet(rows_path).select(SRC_FILE, SRC_ROW, *LOADER_COLUMNS)
+    rows = spread_if_narrow(spark.read.parquet(rows_path).select(SRC_FILE, SRC_ROW, *LOADER_COLUMNS))
     files = spark.read.parquet(files_path).select("file_name", "header", "arrived_at")
     return Feed(rows, files)
 
