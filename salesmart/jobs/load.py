@@ -55,12 +55,18 @@ def load_into_copy(
     stop_after: int | None = None,
 ) -> tuple[Warehouse, DataFrame]:
     """Start a warehouse at ``root`` from ``snapshot`` tables, then load ``feed`` into it."""
+    start_from_snapshot(spark, snapshot, root)
+    return load_feed(spark, feed, root, replay=replay, stop_after=stop_after)
+
+
+def start_from_snapshot(spark: SparkSession, snapshot: dict[str, DataFrame], root: str) -> Warehouse:
+    """Create a warehouse at ``root`` holding the ``snapshot`` tables (empty tables only)."""
     wh = Warehouse(spark, root)
     wh.create()
     for table in WAREHOUSE_TABLES:
         if wh.read(table).limit(1).count() == 0:
             wh.append(table, snapshot[table], "snapshot")
-    return load_feed(spark, feed, root, replay=replay, stop_after=stop_after)
+    return wh
 
 
 def _built(spark: SparkSession, folder: str) -> Warehouse:

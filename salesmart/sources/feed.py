@@ -42,44 +42,59 @@ def read_feed_tables(spark: SparkSession, rows_path: str, files_path: str) -> Fe
     return Feed(rows, files)
 
 
+CSV_SCHEMA = StructType([StructField(f"_c{i}", StringType(), True) for i in range(MAX_CSV_COLUMNS)])
+
+# Reader options that keep every field exactly as written; an empty field stays empty.
+CSV_OPTIONS = {
+    "header": "false",
+    "quote": '"',
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "nullValue": "\u0000",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def scan_csv_feed(
     spark: SparkSession, folder: str, pattern: str = FEED_FILE_GLOB, multiline: bool = True
 ) -> Feed:
     """Read every CSV file in ``folder`` matching ``pattern`` as text.
 
     All files are read in one scan without a header, so each file's header
-    line arrives as its first record.  Columns are then bound by name per
-    file: the header array of each file is joined back to its records and
-    every loader column is picked at its own position.  Column order may
-    differ between files; extra columns are ignored and an absent one is
-    null.  ``src_row`` is the 1-based record number after the header.
-
-    With ``multiline`` (needed when quoted values hold newlines) each file is
-    read by one task, which keeps a file's records in order; the record
-    number comes from ``monotonically_increasing_id`` taken on the scan,
-    which is consecutive within a task.  Raises when no file matches.
+    line arrives as its first record, and then bound by name per file (see
+    :func:`bind_csv_records`).  With ``multiline`` (needed when quoted values
+    hold newlines) each file is read by one task, which keeps a file's
+    records in order.  Raises when no file matches.
     """
-    schema = StructType([StructField(f"_c{i}", StringType(), True) for i in range(MAX_CSV_COLUMNS)])
     path = folder.rstrip("/") + "/" + pattern
     try:
         raw = (
-            spark.read.schema(schema)
-            .option("header", False)
-            .option("multiLine", multiline)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .option("nullValue", "\u0000")
-            .option("emptyValue", "")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
+            spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS)
+            .option("multiLine", multiline).csv(path)
         )
-    except Exception as exc:  # Spark raises AnalysisException for an empty glob
+        raw.schema
+    except Exception as exc:
         raise FileNotFoundError(f"no feed file matches {path}") from exc
+    return bind_csv_records(raw.select(F.col("_metadata.file_name").alias("_file"), *raw.columns))
+
+
+def bind_csv_records(raw: DataFrame) -> Feed:
+    """Bind header-less CSV records to the loader columns by each file's header.
+
+    ``raw`` holds ``_file`` and the positional columns of :data:`CSV_SCHEMA`,
+    records of one file in order within one task.  The record number comes
+    from ``monotonically_increasing_id``, consecutive within a task; a file's
+    smallest number is its header.  The header array is joined back to the
+    records (one small row per file) and every loader column is picked at
+    its own position, so column order may differ between files, extra
+    columns are ignored and an absent one is null.  ``src_row`` is the
+    1-based record number after the header.
+    """
     cols = [F.col(f"_c{i}") for i in range(MAX_CSV_COLUMNS)]
     lines = raw.select(
-        F.col("_metadata.file_name").alias("_file"),
+        F.col("_file"),
         F.monotonically_increasing_id().alias("_pos"),
         F.array(*cols).alias("_values"),
     )
