@@ -19,12 +19,10 @@ from salesmart.operators.graph import connected_components
 
 Tables = Mapping[str, DataFrame]
 
-ZERO = F.lit(0).cast(DecimalType(20, 2))
-
 
 def _revenue(c: str = "total_price") -> F.Column:
     """Exact sum of non-null totals, 0.00 when there are none."""
-    return F.coalesce(F.sum(c), ZERO).cast(DecimalType(20, 2))
+    return F.coalesce(F.sum(c), F.lit(0).cast(DecimalType(20, 2))).cast(DecimalType(20, 2))
 
 
 def sales_by_year_month(t: Tables) -> DataFrame:
@@ -61,28 +59,23 @@ def category_share_by_country(t: Tables) -> DataFrame:
     return g.select("country", "category_name", "revenue", share.alias("share"))
 
 
-def _customer_facts(t: Tables) -> DataFrame:
-    """Facts whose customer row exists (inner join semantics without widening rows)."""
-    ids = t["dim_customers"].select("customer_id").distinct()
-    return t[FACT_TABLE].join(ids, "customer_id", "left_semi")
-
-
 def customer_rfm(t: Tables) -> DataFrame:
     f = t[FACT_TABLE]
     latest = f.agg(F.max("sale_date").alias("m")).first()["m"]
-    joined = (
-        t[FACT_TABLE].join(t["dim_customers"].select("customer_id"), "customer_id")
+    per_day = f.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "sale_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("total_price").alias("_r")
     )
-    g = joined.groupBy("customer_id").agg(
+    rows = per_day.join(t["dim_customers"].select("customer_id"), "customer_id")
+    g = rows.groupBy("customer_id").agg(
         F.max("sale_date").alias("last_sale_date"),
-        F.count(F.lit(1)).alias("frequency"),
-        F.countDistinct("sale_date").alias("distinct_days"),
-        _revenue().alias("monetary"),
+        F.sum("_n").alias("frequency"),
+        F.count(F.lit(1)).alias("distinct_days"),
+        _revenue("_r").alias("monetary"),
     )
     return g.select(
         F.col("customer_id").cast("long"), "last_sale_date",
         F.datediff(F.lit(latest), F.col("last_sale_date")).cast("int").alias("recency_days"),
-        "frequency", F.col("distinct_days").cast("long"), "monetary",
+        F.col("frequency").cast("long"), F.col("distinct_days").cast("long"), "monetary",
     )
 
 
