@@ -112,7 +112,9 @@ def bind_csv_records(raw: DataFrame) -> Feed:
     picked = []
     for name in LOADER_COLUMNS:
         at = F.array_position(F.col("_head"), F.lit(name)).cast("int")
-        picked.append(F.when(at > 0, F.element_at(F.col("_values"), at)).alias(name))
+        # The reader returns an empty unquoted field as null; within a header column it is "".
+        value = F.coalesce(F.element_at(F.col("_values"), at), F.lit(""))
+        picked.append(F.when(at > 0, value).alias(name))
     rows = data.select(
         F.url_decode(F.col("_file")).alias(SRC_FILE),
         (F.col("_pos") - F.col("_head_pos")).alias(SRC_ROW),
