@@ -63,17 +63,25 @@ class RejectedRows(RuntimeError):
     """Raised in ``on_error="fail"`` mode when any row breaks a rule; nothing is written."""
 
 
-def stored_state(spark: SparkSession, stored: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
-    """``(row count, max id)`` of every stored table, in one job."""
+def stored_state(
+    spark: SparkSession, stored: dict[str, DataFrame], known_empty: frozenset[str] = frozenset()
+) -> dict[str, tuple[int, int]]:
+    """``(row count, max id)`` of every stored table, in one job (none if all are empty)."""
+    state = {t: (0, 0) for t in known_empty}
     parts = []
     for table, df in stored.items():
+        if table in known_empty:
+            continue
         id_col = df.columns[0]
         parts.append(df.agg(F.count(F.lit(1)).alias("n"), F.max(id_col).cast("long").alias("m"))
                      .select(F.lit(table).alias("t"), "n", "m"))
+    if not parts:
+        return state
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return {r["t"]: (int(r["n"]), int(r["m"] or 0)) for r in out.collect()}
+    state.update({r["t"]: (int(r["n"]), int(r["m"] or 0)) for r in out.collect()})
+    return state
 
 
 def new_dimension_rows(
@@ -159,6 +167,22 @@ class LoadPlan:
         return dims.rejected_keys(self.staged, spec, self.winners[table])
 
 
+def plan_dimension(
+    staged: DataFrame, spec: DimensionSpec, stored: dict[str, DataFrame], max_ids: dict[str, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Lazy ``(new members typed with ids, feed winners)`` of one dimension.
+
+    Products attach category ids from stored plus new categories, which this
+    plans again lazily (the numbering is deterministic).
+    """
+    cats = None
+    if spec is PRODUCTS:
+        new_cats, _ = plan_dimension(staged, CATEGORIES, stored, max_ids)
+        cats = _id_and_key(stored[CATEGORIES.table], new_cats, CATEGORIES)
+    new, win = new_dimension_rows(staged, spec, stored[spec.table], max_ids[spec.table], cats)
+    return dims.to_table(new, spec), win
+
+
 def plan_dimensions(
     staged: DataFrame, stored: dict[str, DataFrame], max_ids: dict[str, int]
 ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
@@ -166,12 +190,7 @@ def plan_dimensions(
     new_rows: dict[str, DataFrame] = {}
     winners: dict[str, DataFrame] = {}
     for spec in DIMENSIONS:
-        cats = None
-        if spec is PRODUCTS:
-            cats = _id_and_key(stored[CATEGORIES.table], new_rows[CATEGORIES.table], CATEGORIES)
-        new, win = new_dimension_rows(staged, spec, stored[spec.table], max_ids[spec.table], cats)
-        new_rows[spec.table] = dims.to_table(new, spec)
-        winners[spec.table] = win
+        new_rows[spec.table], winners[spec.table] = plan_dimension(staged, spec, stored, max_ids)
     return new_rows, winners
 
 
@@ -270,7 +289,9 @@ def execute_load(
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     batch = uuid.uuid4().hex[:16]
     stored = warehouse.tables()
-    state = stored_state(spark, stored)
+    state = stored_state(
+        spark, stored, frozenset(t for t in stored if warehouse.is_empty(t))
+    )
     if require_empty:
         full = [t for t, (n, _) in state.items() if n > 0]
         if full:
@@ -283,11 +304,20 @@ def execute_load(
     staged = stage_feed(feed, screen, cleaned)
     max_ids = {t: m for t, (_, m) in state.items()}
     plan = LoadPlan(screen, staged)
-    lazy_dims, plan.winners = plan_dimensions(staged, stored, max_ids)
-    plan.new_rows = _in_parallel({
-        t: (lambda t=t, df=df: warehouse.stage(batch, t, df)) for t, df in lazy_dims.items()
+
+    def build(spec: DimensionSpec) -> tuple[DataFrame, DataFrame]:
+        new, win = plan_dimension(staged, spec, stored, max_ids)
+        return warehouse.stage(batch, spec.table, new), win
+
+    built = _in_parallel({s.table: (lambda s=s: build(s)) for s in DIMENSIONS})
+    plan.new_rows = {t: b[0] for t, b in built.items()}
+    plan.winners = {t: b[1] for t, b in built.items()}
+    rejected_named = [(f"rejected:{s.table}", plan.rejected_keys(s.table)) for s in DIMENSIONS]
+    first = _in_parallel({
+        "_resolved": lambda: warehouse.stage(batch, "_resolved", plan_sales(staged, stored, plan.new_rows)),
+        "_rejected": lambda: _count_all(spark, rejected_named),
     })
-    plan.resolved = warehouse.stage(batch, "_resolved", plan_sales(staged, stored, plan.new_rows))
+    plan.resolved = first["_resolved"]
     new_facts, plan.skipped = plan_facts(plan.resolved, stored[FACT_TABLE], max_ids[FACT_TABLE], replay)
     outputs = _in_parallel({
         FACT_TABLE: lambda: warehouse.stage(batch, FACT_TABLE, new_facts),
@@ -300,9 +330,9 @@ def execute_load(
         warehouse.drop_work(batch)
         raise RejectedRows("rows break warehouse rules; nothing was written")
     named = [(f"inserted:{t}", df) for t, df in plan.new_rows.items()]
-    named += [(f"rejected:{s.table}", plan.rejected_keys(s.table)) for s in DIMENSIONS]
     named += [(f"rejected:{FACT_TABLE}", plan.sale_rejects()), ("skipped", plan.skipped)]
     counts = _count_all(spark, named)
+    counts.update(first["_rejected"])
     summary = [
         (t, counts[f"inserted:{t}"], counts[f"rejected:{t}"], counts["skipped"] if t == FACT_TABLE else 0)
         for t in plan.new_rows

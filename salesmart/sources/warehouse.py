@@ -34,11 +34,16 @@ class Warehouse:
     def table_path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def is_empty(self, table: str) -> bool:
+        """True when ``table`` has no published batch (checked on the file system only)."""
+        path = self.table_path(table)
+        return not self.exists(path) or not self._has_data(path)
+
     def read(self, table: str) -> DataFrame:
         """The stored rows of ``table``; an absent table reads as empty."""
         schema = table_schema(table)
         path = self.table_path(table)
-        if not self.exists(path) or not self._has_data(path):
+        if self.is_empty(table):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
         return df.select(*[F.col(f.name) for f in schema.fields])
