@@ -212,7 +212,11 @@ def plan_facts(
     sales = facts.stored_sales(resolved)
     if replay == "skip":
         measures = [c for c in FACT_COLUMNS if c != "sale_id"]
-        seen = stored_facts.select(*[F.col(c).alias(f"_stored_{c}") for c in measures]).distinct()
+        # Only stored facts on the incoming sales' days can match; the day set is at most
+        # one row per calendar day, so this semi-join prunes the stored history cheaply.
+        days = sales.select("sale_date").distinct()
+        candidates = stored_facts.join(days, "sale_date", "left_semi")
+        seen = candidates.select(*[F.col(c).alias(f"_stored_{c}") for c in measures]).distinct()
         cond = None
         for c in measures:
             m = F.col(c).eqNullSafe(F.col(f"_stored_{c}"))
