@@ -151,7 +151,8 @@ def email_case_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_sales_by_file(spark: SparkSession, folder: str) -> DataFrame:
     feed = feed_from(spark, folder)
-    return profiles.late_sales_by_file(stage_feed(feed), feed.files)
+    screen = _screen(feed)
+    return profiles.late_sales_by_file(stage_feed(feed, screen), feed.files, screen)
 
 
 def supplier_product_counts(spark: SparkSession, folder: str) -> DataFrame:

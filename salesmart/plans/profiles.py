@@ -125,20 +125,27 @@ def _utc_day(ts: F.Column) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def late_sales_by_file(staged: DataFrame, files: DataFrame) -> DataFrame:
+def late_sales_by_file(staged: DataFrame, files: DataFrame, screen: DataFrame) -> DataFrame:
     """Per usable file: rows, dated rows, rows over a year older than arrival, oldest sale."""
-    arrival = files.select(
-        F.col("file_name").alias(SRC_FILE), _utc_day(F.col("arrived_at")).alias("arrival_day")
+    usable = screen.where("usable").select("file_name")
+    arrival = files.join(usable, "file_name", "left_semi").select(
+        "file_name", _utc_day(F.col("arrived_at")).alias("arrival_day")
     )
-    rows = staged.select(SRC_FILE, "sale_day").join(arrival, SRC_FILE)
+    day_of = arrival.select(F.col("file_name").alias(SRC_FILE), "arrival_day")
+    rows = staged.select(SRC_FILE, "sale_day").join(day_of, SRC_FILE)
     late = F.col("sale_day").isNotNull() & (F.datediff("arrival_day", "sale_day") > 365)
-    return rows.groupBy(SRC_FILE, "arrival_day").agg(
+    per = rows.groupBy(F.col(SRC_FILE).alias("file_name")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("sale_day").alias("dated_rows"),
         F.count(F.when(late, F.lit(1))).alias("late_rows"),
         F.min("sale_day").alias("oldest_sale_date"),
-    ).select(F.col(SRC_FILE).alias("file_name"), "arrival_day", "rows", "dated_rows",
-             "late_rows", "oldest_sale_date")
+    )
+    z = F.lit(0).cast("long")
+    return arrival.join(per, "file_name", "left").select(
+        "file_name", "arrival_day", F.coalesce("rows", z).alias("rows"),
+        F.coalesce("dated_rows", z).alias("dated_rows"), F.coalesce("late_rows", z).alias("late_rows"),
+        "oldest_sale_date",
+    )
 
 
 def supplier_product_counts(staged: DataFrame) -> DataFrame:
@@ -224,10 +231,3 @@ def key_conflicts(staged: DataFrame) -> DataFrame:
         "entity", "natural_key", "column_name", F.col("distinct_values").cast("long"),
         F.col("_first.value").alias("first_value"),
     )
-
-
-__all__ = [
-    "duplicate_sales", "email_case_variants", "feed_column_profile", "feed_file_profile",
-    "key_conflicts", "late_sales_by_file", "product_category_conflicts", "staging_counts",
-    "supplier_product_counts", "too_long",
-]
