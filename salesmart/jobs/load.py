@@ -69,10 +69,28 @@ def start_from_snapshot(spark: SparkSession, snapshot: dict[str, DataFrame], roo
     return wh
 
 
+_BUILT: dict[tuple, Warehouse] = {}
+
+
+def _input_version(spark: SparkSession, folder: str) -> tuple:
+    """Modification times of the feed tables, so a changed feed is loaded again."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamps = []
+    for name in ("feed_rows.parquet", "feed_files.parquet"):
+        p = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+        stamps.append(int(p.getFileSystem(conf).getFileStatus(p).getModificationTime()))
+    return tuple(stamps)
+
+
 def _built(spark: SparkSession, folder: str) -> Warehouse:
-    wh, _ = load_feed(spark, feed_from(spark, folder), scratch_path(spark, "warehouse"),
-                      require_empty=True)
-    return wh
+    """The warehouse a full load of ``folder``'s feed writes, loaded once per session and input."""
+    key = (spark.sparkContext.applicationId, folder, _input_version(spark, folder))
+    if key not in _BUILT:
+        wh, _ = load_feed(spark, feed_from(spark, folder), scratch_path(spark, "warehouse"),
+                          require_empty=True)
+        _BUILT[key] = wh
+    return _BUILT[key]
 
 
 def build_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
