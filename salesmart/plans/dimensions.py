@@ -87,24 +87,48 @@ def _value_names(spec: DimensionSpec) -> list[str]:
     return [c.name for c in spec.columns if c.source is not None and c.name not in spec.key]
 
 
-def dimension_winners(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """First rule-abiding candidate per exact natural key, with its feed position."""
-    judged = judge(staged, spec)
-    valid = judged.where(F.col("_candidate") & (F.size("_violations") == 0))
-    values = _value_names(spec)
+def _firsts(keyed: DataFrame, keys: list[str], values: list[str], valid: Column) -> DataFrame:
+    """Per key: the first valid row's position and values, or nulls when no row is valid.
+
+    One aggregate serves both the winners and the keys rejected because
+    every candidate broke a rule; it is combined map-side like any other.
+    """
+    first = F.min(F.when(valid, F.struct(F.col(SRC_FILE), F.col(SRC_ROW), *[F.col(v) for v in values])))
+    agg = keyed.groupBy(*keys).agg(first.alias("_first"))
+    return agg.select(
+        *keys,
+        F.col(f"_first.{SRC_FILE}").alias(SRC_FILE),
+        F.col(f"_first.{SRC_ROW}").alias(SRC_ROW),
+        *[F.col(f"_first.{v}").alias(v) for v in values],
+    )
+
+
+def dimension_firsts(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Every present natural key with its winning row, or null position if it has none."""
+    if spec is CATEGORIES:
+        names = staged.where(F.col("product_category").isNotNull()).select(
+            SRC_FILE, SRC_ROW, F.col("product_category").alias("category_name")
+        )
+        valid = ~too_long(F.col("category_name"), CATEGORIES.columns[0].length)
+        return _firsts(names, ["category_name"], [], valid)
+    judged = judge(staged, spec).where(F.col("_candidate"))
+    values = [] if spec is PETS else _value_names(spec)
     if spec is PRODUCTS:
         values = values + ["product_category"]
-    return first_per_key(valid, list(spec.key), values)
+    return _firsts(judged, list(spec.key), values, F.size("_violations") == 0)
 
 
-def category_winners(staged: DataFrame) -> DataFrame:
-    """Distinct category names of at most 100 characters with their first position."""
-    names = staged.where(F.col("product_category").isNotNull()).select(
-        SRC_FILE, SRC_ROW, F.col("product_category").alias("category_name")
-    )
-    firsts = first_per_key(names, ["category_name"], [])
-    limit = CATEGORIES.columns[0].length
-    return firsts.where(~too_long(F.col("category_name"), limit))
+def winners_of(firsts: DataFrame) -> DataFrame:
+    return firsts.where(F.col(SRC_FILE).isNotNull())
+
+
+def rejected_of(firsts: DataFrame, spec: DimensionSpec) -> DataFrame:
+    return firsts.where(F.col(SRC_FILE).isNull()).select(*spec.key)
+
+
+def dimension_winners(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """First rule-abiding candidate per exact natural key, with its feed position."""
+    return winners_of(dimension_firsts(staged, spec))
 
 
 def distinct_categories(staged: DataFrame) -> DataFrame:
@@ -116,19 +140,8 @@ def distinct_categories(staged: DataFrame) -> DataFrame:
     return assign_ids(firsts, "first_seen").select("category_name", "first_seen")
 
 
-def pet_winners(staged: DataFrame) -> DataFrame:
-    """Distinct (type, breed) pairs, both present and short enough, with first position."""
-    judged = judge(staged, PETS)
-    valid = judged.where(F.col("_candidate") & (F.size("_violations") == 0))
-    return first_per_key(valid, ["pet_type", "pet_breed"], [])
-
-
 def winners(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Winning rows of any dimension, keyed by its natural key, with feed position."""
-    if spec is CATEGORIES:
-        return category_winners(staged)
-    if spec is PETS:
-        return pet_winners(staged)
     return dimension_winners(staged, spec)
 
 
@@ -192,17 +205,6 @@ def product_rejects(staged: DataFrame) -> DataFrame:
     )
 
 
-def rejected_keys(staged: DataFrame, spec: DimensionSpec, win: DataFrame) -> DataFrame:
+def rejected_keys(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Distinct present natural keys that got no member because every candidate broke a rule."""
-    if spec is CATEGORIES:
-        keys = staged.where(F.col("product_category").isNotNull()).select(
-            F.col("product_category").alias("category_name")
-        )
-    else:
-        cond = F.lit(True)
-        for src in spec.key_sources:
-            cond = cond & F.col(src).isNotNull()
-        keys = staged.where(cond).select(
-            *[F.col(src).alias(k) for k, src in zip(spec.key, spec.key_sources)]
-        )
-    return keys.distinct().join(win.select(*spec.key), list(spec.key), "left_anti")
+    return rejected_of(dimension_firsts(staged, spec), spec)

@@ -85,14 +85,13 @@ def stored_state(
 
 
 def new_dimension_rows(
-    staged: DataFrame, spec: DimensionSpec, stored: DataFrame, max_id: int,
+    win: DataFrame, spec: DimensionSpec, stored: DataFrame, max_id: int,
     categories: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """``(new members with ids, feed winners)`` for one dimension.
+) -> DataFrame:
+    """New members with ids: feed winners ``win`` whose key is not stored yet.
 
     ``categories`` (id and name, stored plus new) is needed for products.
     """
-    win = dims.winners(staged, spec)
     present = F.lit(True)
     for k in spec.key:
         present = present & F.col(k).isNotNull()
@@ -101,7 +100,7 @@ def new_dimension_rows(
     members = dims.number_members(fresh, spec, max_id)
     if spec is PRODUCTS:
         members = dims.attach_category(members, categories)
-    return members, win
+    return members
 
 
 def dimension_rejects(staged: DataFrame) -> DataFrame:
@@ -164,22 +163,28 @@ class LoadPlan:
 
     def rejected_keys(self, table: str) -> DataFrame:
         spec = SPEC_BY_TABLE[table]
-        return dims.rejected_keys(self.staged, spec, self.winners[table])
+        return dims.rejected_keys(self.staged, spec)
 
 
 def plan_dimension(
-    staged: DataFrame, spec: DimensionSpec, stored: dict[str, DataFrame], max_ids: dict[str, int]
+    staged: DataFrame, spec: DimensionSpec, stored: dict[str, DataFrame], max_ids: dict[str, int],
+    firsts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Lazy ``(new members typed with ids, feed winners)`` of one dimension.
 
-    Products attach category ids from stored plus new categories, which this
-    plans again lazily (the numbering is deterministic).
+    ``firsts`` (see :func:`dimensions.dimension_firsts`) may be given
+    already materialised.  Products attach category ids from stored plus new
+    categories, which this plans again lazily (the numbering is
+    deterministic).
     """
+    if firsts is None:
+        firsts = dims.dimension_firsts(staged, spec)
+    win = dims.winners_of(firsts)
     cats = None
     if spec is PRODUCTS:
         new_cats, _ = plan_dimension(staged, CATEGORIES, stored, max_ids)
         cats = _id_and_key(stored[CATEGORIES.table], new_cats, CATEGORIES)
-    new, win = new_dimension_rows(staged, spec, stored[spec.table], max_ids[spec.table], cats)
+    new = new_dimension_rows(win, spec, stored[spec.table], max_ids[spec.table], cats)
     return dims.to_table(new, spec), win
 
 
@@ -310,13 +315,13 @@ def execute_load(
     plan = LoadPlan(screen, staged)
 
     def build(spec: DimensionSpec) -> tuple[DataFrame, DataFrame]:
-        new, win = plan_dimension(staged, spec, stored, max_ids)
-        return warehouse.stage(batch, spec.table, new), win
+        firsts = warehouse.stage(batch, f"_firsts_{spec.table}", dims.dimension_firsts(staged, spec))
+        new, win = plan_dimension(staged, spec, stored, max_ids, firsts)
+        return warehouse.stage(batch, spec.table, new), dims.rejected_of(firsts, spec)
 
     built = _in_parallel({s.table: (lambda s=s: build(s)) for s in DIMENSIONS})
     plan.new_rows = {t: b[0] for t, b in built.items()}
-    plan.winners = {t: b[1] for t, b in built.items()}
-    rejected_named = [(f"rejected:{s.table}", plan.rejected_keys(s.table)) for s in DIMENSIONS]
+    rejected_named = [(f"rejected:{t}", b[1]) for t, b in built.items()]
     first = _in_parallel({
         "_resolved": lambda: warehouse.stage(batch, "_resolved", plan_sales(staged, stored, plan.new_rows)),
         "_rejected": lambda: _count_all(spark, rejected_named),
