@@ -63,34 +63,35 @@ def _empty_warehouse(spark: SparkSession) -> dict[str, DataFrame]:
 
 def sale_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct sales a full load from empty cannot store, with the first reason."""
-    feed = feed_from(spark, folder)
-    plan = plan_load(feed, _empty_warehouse(spark), max_ids={t: 0 for t in WAREHOUSE_TABLES})
-    return plan.sale_rejects()
+    from salesmart.jobs.load import built_warehouse
+    from salesmart.plans.load import LINEAGE_SCHEMA
+
+    lineage = built_warehouse(spark, folder).read_extra("sale_lineage", LINEAGE_SCHEMA)
+    return lineage.where(F.col("reason").isNotNull()).select(SRC_FILE, SRC_ROW, "reason", "key_value")
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file: skipped, repeated, stored and rejected rows of a full load."""
-    feed = feed_from(spark, folder)
-    screen = _screen(feed)
-    staged = stage_feed(feed, screen)
-    plan = plan_load(feed, _empty_warehouse(spark), screen=screen, staged=staged,
-                     max_ids={t: 0 for t in WAREHOUSE_TABLES})
-    occ = plan.resolved.groupBy(SRC_FILE).agg(
+    """Per file: skipped, repeated, stored and rejected rows of a full load from empty."""
+    from salesmart.jobs.load import built_warehouse
+    from salesmart.plans.load import LINEAGE_SCHEMA
+
+    screen = _screen(feed_from(spark, folder))
+    lineage = built_warehouse(spark, folder).read_extra("sale_lineage", LINEAGE_SCHEMA)
+    occ = lineage.groupBy(F.col(SRC_FILE).alias("file_name")).agg(
         F.count(F.lit(1)).alias("first_occurrences"),
         F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("facts"),
         F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("rejected"),
     )
-    rows = staged.groupBy(SRC_FILE).agg(F.count(F.lit(1)).alias("_usable_rows"))
-    out = screen.join(rows, screen["file_name"] == rows[SRC_FILE], "left").drop(SRC_FILE)
-    out = out.join(occ, out["file_name"] == occ[SRC_FILE], "left")
+    out = screen.join(occ, "file_name", "left")
     z = F.lit(0).cast("long")
     first = F.coalesce("first_occurrences", z)
+    usable_rows = F.when(F.col("usable"), F.col("rows")).otherwise(z)
     return out.select(
         "file_name",
         F.col("rows").alias("feed_rows"),
         F.when(F.col("usable"), z).otherwise(F.col("rows")).alias("skipped_rows"),
         first.alias("first_occurrences"),
-        (F.coalesce("_usable_rows", z) - first).alias("duplicate_rows"),
+        (usable_rows - first).alias("duplicate_rows"),
         F.coalesce("facts", z).alias("facts"),
         F.coalesce("rejected", z).alias("rejected"),
     )

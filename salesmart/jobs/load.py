@@ -93,6 +93,11 @@ def _built(spark: SparkSession, folder: str) -> Warehouse:
     return _BUILT[key]
 
 
+def built_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse a full load of ``folder``'s feed into an empty warehouse writes."""
+    return _built(spark, folder)
+
+
 def build_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Load the feed into a new, empty warehouse and read back one table."""
     return _built(spark, folder).read(table)

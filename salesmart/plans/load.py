@@ -46,6 +46,14 @@ from salesmart.plans.staging import clean_rows, screen_feed_files, stage_feed
 from salesmart.sources.feed import Feed
 from salesmart.sources.warehouse import Warehouse
 
+LINEAGE_SCHEMA = StructType([
+    StructField(SRC_FILE, StringType(), False),
+    StructField(SRC_ROW, LongType(), False),
+    StructField("copies", LongType(), False),
+    StructField("reason", StringType(), True),
+    StructField("key_value", StringType(), True),
+])
+
 QUARANTINE_SCHEMA = StructType([
     StructField(SRC_FILE, StringType(), False),
     StructField(SRC_ROW, LongType(), False),
@@ -332,6 +340,8 @@ def execute_load(
         FACT_TABLE: lambda: warehouse.stage(batch, FACT_TABLE, new_facts),
         "quarantine": lambda: warehouse.stage(
             batch, "quarantine", _typed(plan.feed_rejects(), QUARANTINE_SCHEMA)),
+        "sale_lineage": lambda: warehouse.stage(
+            batch, "sale_lineage", _typed(plan.resolved, LINEAGE_SCHEMA)),
     })
     plan.new_rows[FACT_TABLE] = outputs[FACT_TABLE]
     rejects = outputs["quarantine"]
@@ -347,6 +357,7 @@ def execute_load(
         for t in plan.new_rows
     ]
     warehouse.publish("quarantine", batch)
+    warehouse.publish("sale_lineage", batch)
     done = 0
     for table in plan.new_rows:
         if stop_after is not None and done >= stop_after:

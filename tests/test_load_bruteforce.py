@@ -71,3 +71,15 @@ def test_facts_and_rejects(small, loaded):
     assert [(r.sale_date, r.customer_id, r.seller_id, r.product_id, r.store_id, r.pet_id,
              r.quantity, r.total_price) for r in got] == want_facts
     assert summary["fact_sales"].rejected == len(want_rejects)
+
+
+def test_sale_rejects_and_reconciliation(spark, small):
+    from salesmart.jobs import feed as feed_jobs
+
+    folder, st, dims = small[0], small[3], small[4]
+    _, want = bf.build_facts(st, dims)
+    got = {(r.src_file, r.src_row, r.reason) for r in feed_jobs.sale_rejects(spark, folder).collect()}
+    assert got == set(want)
+    for r in feed_jobs.load_reconciliation(spark, folder).collect():
+        assert r.feed_rows == r.skipped_rows + r.duplicate_rows + r.facts + r.rejected
+        assert r.first_occurrences == r.facts + r.rejected
