@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from salesmart.model import LOADER_COLUMNS, MISSING_TOKENS
 

@@ -175,3 +175,11 @@ def feed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.key_conflicts(staged_from(spark, folder))
+
+
+def sale_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct sale of a full load: its first feed line, copies and why it was not stored."""
+    from salesmart.jobs.load import built_warehouse
+    from salesmart.plans.load import LINEAGE_SCHEMA
+
+    return built_warehouse(spark, folder).read_extra("sale_lineage", LINEAGE_SCHEMA)

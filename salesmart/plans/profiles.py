@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.missing import normalize_missing
-from salesmart.functions.text import too_long
 from salesmart.model import FEED_COLUMN_LIMITS, LOADER_COLUMNS, PRODUCTS, SRC_FILE, SRC_ROW
 from salesmart.plans import dimensions as dims
 from salesmart.plans.facts import sale_occurrences
