@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(
-    vertices: DataFrame, edges: DataFrame, checkpoint: bool = True, max_rounds: int = 100
-) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Label each ``id`` in ``vertices`` with the smallest id of its component.
 
     ``edges`` has ``src`` and ``dst`` and is treated as undirected.  Returns
-    ``id`` and ``component``.
+    ``id`` and ``component``.  Rounds continue until no label changes, which
+    takes at most the longest shortest path of any component plus one.
     """
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
@@ -26,7 +25,7 @@ def connected_components(
     if checkpoint:
         both = both.checkpoint(eager=True)
     labels = vertices.select("id", F.col("id").alias("component"))
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), F.col("component").alias("offer")
         )
