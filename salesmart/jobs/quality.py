@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -10,6 +12,9 @@ from salesmart.jobs.common import snapshot_from
 from salesmart.model import FACT_COLUMNS, FACT_TABLE
 from salesmart.operators import quality
 from salesmart.session import scratch_path
+from salesmart.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,19 +48,26 @@ def dedupe_facts(fact: DataFrame) -> DataFrame:
     return kept.select(*FACT_COLUMNS)
 
 
-def write_deduped_facts(fact: DataFrame, path: str) -> int:
-    """Write the repaired fact table to ``path``; returns the number of removed rows."""
-    repaired = dedupe_facts(fact)
-    repaired.write.mode("overwrite").parquet(path)
-    spark = fact.sparkSession
-    return int(fact.count() - spark.read.parquet(path).count())
+def repair_doubled_facts(warehouse: Warehouse) -> int:
+    """Replace the warehouse's fact table by its deduplicated rows; returns the removed count."""
+    import uuid
+
+    batch = uuid.uuid4().hex[:16]
+    before = warehouse.read(FACT_TABLE)
+    n_before = before.count()
+    warehouse.replace(FACT_TABLE, dedupe_facts(before), batch)
+    warehouse.drop_work(batch)
+    return int(n_before - warehouse.read(FACT_TABLE).count())
 
 
 def dedupe_doubled_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table with replayed doubles removed, as written to a repaired copy."""
-    path = scratch_path(spark, "fact_sales_repaired")
-    write_deduped_facts(snapshot_from(spark, folder)[FACT_TABLE], path)
-    return spark.read.parquet(path)
+    """Copy the stored fact table into a warehouse, repair it in place and return the result."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    wh.create()
+    wh.append(FACT_TABLE, snapshot_from(spark, folder)[FACT_TABLE], "snapshot")
+    removed = repair_doubled_facts(wh)
+    log.info("removed %d doubled fact rows", removed)
+    return wh.read(FACT_TABLE)
 
 
 def export_by_month(fact: DataFrame, path: str) -> DataFrame:

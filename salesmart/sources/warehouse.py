@@ -124,6 +124,25 @@ class Warehouse:
             raise OSError(f"could not publish {src} as {final}")
         return True
 
+    def replace(self, table: str, df: DataFrame, batch: str) -> str:
+        """Replace ``table`` by ``df``; returns the folder the previous version was moved to.
+
+        The new rows are written completely first; then the old table folder
+        is moved aside (kept, never deleted) and the new rows are published
+        in its place, each step one rename.
+        """
+        schema = table_schema(table)
+        self.stage(batch, table, df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+        previous = f"{self.root}/_previous/{table}-{batch}"
+        fs, cur = self._fs_path(self.table_path(table))
+        _, prev = self._fs_path(previous)
+        fs.mkdirs(prev.getParent())
+        if fs.exists(cur) and not fs.rename(cur, prev):
+            raise OSError(f"could not move {cur} aside")
+        fs.mkdirs(cur)
+        self.publish(table, batch)
+        return previous
+
     def drop_work(self, batch: str) -> None:
         """Remove this run's own work folder."""
         fs, p = self._fs_path(f"{self.root}/_work/{batch}")

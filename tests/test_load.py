@@ -112,3 +112,17 @@ def test_replay_skip_append_and_resume(spark, scratch):
     a, b = Warehouse(spark, f"{scratch}/a"), Warehouse(spark, f"{scratch}/b")
     for t in a.tables():
         assert sorted(a.read(t).collect()) == sorted(b.read(t).collect()), t
+
+
+def test_repair_doubled_facts_replaces_table(spark, scratch):
+    from salesmart.jobs.quality import repair_doubled_facts
+    from salesmart.sources.warehouse import Warehouse
+
+    feed = make_feed(spark, {"MOCK_DATA.csv": [row(), row(customer_email="b@example.com")]})
+    wh, _ = _load(spark, scratch, feed)
+    load_feed(spark, feed, f"{scratch}/wh", replay="append")
+    assert wh.read("fact_sales").count() == 4
+    assert repair_doubled_facts(Warehouse(spark, f"{scratch}/wh")) == 2
+    facts = sorted(r.sale_id for r in wh.read("fact_sales").collect())
+    assert facts == [1, 2]
+    assert repair_doubled_facts(Warehouse(spark, f"{scratch}/wh")) == 0
