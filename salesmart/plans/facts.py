@@ -87,10 +87,16 @@ def resolve_sales(occurrences: DataFrame, dims: Mapping[str, DataFrame]) -> Data
     natural key.  Adds the five ids, ``reason`` (first failure, null when the
     sale is stored) and ``key_value`` (failing key text for lookup misses).
     """
-    out = occurrences
+    # Only keys, measures and statuses travel through the lookups; the other
+    # identity fields have done their work once the sales are deduplicated.
+    key_columns = [c for _, _, sources in FACT_LOOKUPS for c in sources]
+    out = occurrences.select(
+        SRC_FILE, SRC_ROW, "copies", "sale_day", "quantity", "quantity_status",
+        "total_price", "total_status", *key_columns,
+    )
     for id_col, spec, sources in FACT_LOOKUPS:
-        keys = key_map(dims[spec.table], id_col, spec.key, sources)
-        out = out.join(keys, list(sources), "left")
+        mapping = key_map(dims[spec.table], id_col, spec.key, sources)
+        out = out.join(mapping, list(sources), "left")
     checks = []
     for (id_col, spec, sources), reason in zip(FACT_LOOKUPS, REJECT_REASONS):
         if len(sources) == 1:
