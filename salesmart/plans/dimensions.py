@@ -3,13 +3,13 @@
 Every dimension follows one chain, driven by its :class:`DimensionSpec`:
 
 1. candidates: staged rows whose natural key is present;
-2. judgement: each row's own columns are checked (required, length, number,
+2. assessment: each row's own columns are checked (required, length, number,
    range) and converted to the table's types;
 3. winners: the first rule-abiding candidate per exact natural key, as a
    whole row (later rows never update it);
 4. ids: 1, 2, ... in feed order of the winning rows, after an optional start.
 
-The judgement is also what the quarantine reports, so a quarantined row can
+The assessment is also what the quarantine reports, so a quarantined row can
 never win a key.
 """
 
@@ -42,7 +42,7 @@ def _violation(column: str, rule: str, cond: Column) -> Column:
     return F.when(cond, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
 
 
-def judge(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
+def assess(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Per staged row: typed table columns, ``_candidate`` and ``_violations``.
 
     ``_candidate`` says the row's natural key is present.  ``_violations`` is
@@ -111,11 +111,11 @@ def dimension_firsts(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
         )
         valid = ~too_long(F.col("category_name"), CATEGORIES.columns[0].length)
         return _firsts(names, ["category_name"], [], valid)
-    judged = judge(staged, spec).where(F.col("_candidate"))
+    assessed = assess(staged, spec).where(F.col("_candidate"))
     values = [] if spec is PETS else _value_names(spec)
     if spec is PRODUCTS:
         values = values + ["product_category"]
-    return _firsts(judged, list(spec.key), values, F.size("_violations") == 0)
+    return _firsts(assessed, list(spec.key), values, F.size("_violations") == 0)
 
 
 def winners_of(firsts: DataFrame) -> DataFrame:

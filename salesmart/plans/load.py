@@ -115,9 +115,9 @@ def dimension_rejects(staged: DataFrame) -> DataFrame:
     """Every (row, table, column, rule) a staged row breaks for a dimension."""
     parts = []
     for spec in DIMENSIONS:
-        judged = dims.judge(staged, spec)
+        assessed = dims.assess(staged, spec)
         parts.append(
-            judged.select(SRC_FILE, SRC_ROW, F.explode("_violations").alias("v")).select(
+            assessed.select(SRC_FILE, SRC_ROW, F.explode("_violations").alias("v")).select(
                 SRC_FILE, SRC_ROW, F.lit(spec.table).alias("table_name"),
                 F.col("v.column_name").alias("column_name"), F.col("v.rule").alias("rule"),
             )

@@ -40,7 +40,7 @@ def parse_dates(rows: DataFrame) -> DataFrame:
 
 
 def normalized_dates(rows: DataFrame) -> DataFrame:
-    """The date contract applied after missing tokens become nulls."""
+    """The date rules applied after missing tokens become nulls."""
     return parse_dates(normalize_missing(rows, DATE_COLUMNS))
 
 
