@@ -98,24 +98,40 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_members(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed members the stored warehouse lacks, with the ids they will get."""
+    """Feed members the stored warehouse lacks, with the ids an incremental load gives them.
+
+    New ids start after the stored maximum, so the members an incremental
+    load appended are exactly the rows above the stored maximum id.
+    """
     from salesmart.jobs.common import snapshot_from
-    plan = plan_load(feed_from(spark, folder), snapshot_from(spark, folder))
+    from salesmart.jobs.load import incremental_warehouse
+    from salesmart.model import DIMENSIONS
+
+    stored = snapshot_from(spark, folder)
+    wh, _ = incremental_warehouse(spark, folder)
+    maxes = stored_max_ids(stored)
     parts = []
-    for table, df in plan.new_rows.items():
-        if table == FACT_TABLE:
-            continue
-        from salesmart.model import SPEC_BY_TABLE
-        spec = SPEC_BY_TABLE[table]
+    for spec in DIMENSIONS:
         second = F.col(spec.key[1]) if len(spec.key) > 1 else F.lit(None).cast("string")
-        parts.append(df.select(F.lit(table).alias("table_name"), F.col(spec.key[0]).alias("natural_key"),
-                               second.alias("natural_key2"), F.col(spec.id_col).alias("new_id")))
+        parts.append(
+            wh.read(spec.table).where(F.col(spec.id_col) > F.lit(maxes[spec.table])).select(
+                F.lit(spec.table).alias("table_name"), F.col(spec.key[0]).alias("natural_key"),
+                second.alias("natural_key2"), F.col(spec.id_col).alias("new_id"),
+            )
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def stored_max_ids(stored: dict[str, DataFrame]) -> dict[str, int]:
+    from salesmart.plans.load import stored_state
+
+    spark = next(iter(stored.values())).sparkSession
+    return {t: m for t, (_, m) in stored_state(spark, stored).items()}
+
+
 def ignored_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Stored customers whose feed data differs from what the warehouse keeps."""
     from salesmart.jobs.common import snapshot_from

@@ -179,9 +179,24 @@ def _incremental(spark: SparkSession, folder: str, replay: str, stop_after: int
                           replay, stop_after)
 
 
+_INCREMENTAL: dict[tuple, tuple[Warehouse, list]] = {}
+
+
+def incremental_warehouse(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
+    """A copy of the stored warehouse after one incremental load of the feed (once per session)."""
+    key = (spark.sparkContext.applicationId, folder, _input_version(spark, folder))
+    if key not in _INCREMENTAL:
+        wh, summary = _incremental(spark, folder, "skip")
+        _INCREMENTAL[key] = (wh, summary.collect())
+    wh, rows = _INCREMENTAL[key]
+    return wh, spark.createDataFrame(
+        rows, "table_name string, inserted bigint, rejected bigint, skipped bigint"
+    )
+
+
 def load_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Load the feed into a copy of the stored warehouse, skipping sales already stored."""
-    _, summary = _incremental(spark, folder, "skip")
+    _, summary = incremental_warehouse(spark, folder)
     return summary
 
 

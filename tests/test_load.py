@@ -126,3 +126,24 @@ def test_repair_doubled_facts_replaces_table(spark, scratch):
     facts = sorted(r.sale_id for r in wh.read("fact_sales").collect())
     assert facts == [1, 2]
     assert repair_doubled_facts(Warehouse(spark, f"{scratch}/wh")) == 0
+
+
+def test_new_members_are_what_an_incremental_load_appends(spark, data_dir):
+    from salesmart.jobs import feed as feed_jobs
+    from salesmart.jobs.common import feed_from, snapshot_from
+    from salesmart.model import FACT_TABLE, SPEC_BY_TABLE
+    from salesmart.plans.load import plan_load
+
+    folder = f"{data_dir}/sf0.001"
+    got = sorted(tuple(r) for r in feed_jobs.new_members(spark, folder).collect())
+    plan = plan_load(feed_from(spark, folder), snapshot_from(spark, folder))
+    want = []
+    for table, df in plan.new_rows.items():
+        if table == FACT_TABLE:
+            continue
+        spec = SPEC_BY_TABLE[table]
+        for r in df.collect():
+            d = r.asDict()
+            want.append((table, d[spec.key[0]], d[spec.key[1]] if len(spec.key) > 1 else None,
+                         d[spec.id_col]))
+    assert got == sorted(want) and got
