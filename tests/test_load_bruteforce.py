@@ -83,3 +83,28 @@ def test_sale_rejects_and_reconciliation(spark, small):
     for r in feed_jobs.load_reconciliation(spark, folder).collect():
         assert r.feed_rows == r.skipped_rows + r.duplicate_rows + r.facts + r.rejected
         assert r.first_occurrences == r.facts + r.rejected
+
+
+def test_odd_tables_match_the_rules(spark, data_dir, tmp_path_factory):
+    """The same comparison on the copy of the tables with nulls and repeated rows and keys."""
+    import os
+
+    folder = f"{data_dir}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    rows, files = bf.load_rows(folder)
+    st = bf.staged(rows, files)
+    dims = bf.build_dimensions(st)
+    want_facts, want_rejects = bf.build_facts(st, dims)
+    wh, summary = load_feed(spark, feed_from(spark, folder), str(tmp_path_factory.mktemp("odd")),
+                            require_empty=True)
+    got = sorted(wh.read("fact_sales").collect(), key=lambda r: r.sale_id)
+    assert [(r.sale_date, r.customer_id, r.seller_id, r.product_id, r.store_id, r.pet_id,
+             r.quantity, r.total_price) for r in got] == want_facts
+    assert {r.table_name: r.rejected for r in summary.collect()}["fact_sales"] == len(want_rejects)
+    for spec in DIMENSIONS:
+        if spec is CATEGORIES:
+            continue
+        ids = {tuple(getattr(r, k) for k in spec.key): getattr(r, spec.id_col)
+               for r in wh.read(spec.table).collect()}
+        assert ids == {k: v[0] for k, v in dims[spec.table].items()}, spec.table
