@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salesmart.llm import packing, quality_classifier, toxicity
 from salesmart.llm.jaccard_join import jaccard_join
+from salesmart.llm.labelled import held_out, sample
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -14,3 +19,25 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's near-duplicate group: five-word shingles, similarity of 0.75 or more."""
     return jaccard_join(read(spark, folder, "documents"))
+
+
+def judged(scores: DataFrame, cut: float) -> DataFrame:
+    return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= cut).cast("int").alias("predicted"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity by a lexicon learned from the labels."""
+    docs = read(spark, folder, "documents")
+    return judged(toxicity.toxicity(docs, toxicity.fit(*sample(docs, read(spark, folder, "labels"), "toxic"))), 0.5)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality by a factorisation machine learned from the labels; good from 0.3."""
+    docs = read(spark, folder, "documents")
+    model = quality_classifier.fit(*sample(docs, read(spark, folder, "labels"), "quality"), cut=0.3)
+    return judged(quality_classifier.quality(docs, model), 0.3)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in training windows of 1024 tokens; TOKENIZER_DIR names the folder of vocabularies."""
+    return packing.pack(read(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
