@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +22,12 @@ def sample(docs: DataFrame, labels: DataFrame, label: str, rows: int = FIT_ROWS)
     chosen = labels.where(~held_out("doc_id") & F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "label").limit(rows)
     got = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id").select("text", "label").toArrow()
-    order = np.argsort([hash_ for hash_ in map(_key, got["text"].to_pylist())], kind="stable")
+    order = np.argsort([text_key(t) for t in got["text"].to_pylist()], kind="stable")
     return [got["text"][int(i)].as_py() for i in order], got["label"].to_numpy()[order]
 
 
-def _key(text: str) -> int:
-    import zlib
-
+def text_key(text: str) -> int:
+    """A number that depends on the text alone."""
     return zlib.crc32(text.encode())
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import packing, quality_classifier, toxicity
+from salesmart.llm import decontamination, packing, quality_classifier, sharding, suffix_dedup, toxicity, url_filter
 from salesmart.llm.jaccard_join import jaccard_join
 from salesmart.llm.labelled import held_out, sample
 
@@ -41,3 +41,35 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in training windows of 1024 tokens; TOKENIZER_DIR names the folder of vocabularies."""
     return packing.pack(read(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+#: Language folders of the crawl that are wanted or not: host, path, verdict.
+RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path, longest fitting rule and verdict."""
+    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(read(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 shards whose row counts differ by one at most."""
+    placed = sharding.shard(read(spark, folder, "documents"), 24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words inside passages of ten words that a benchmark item has too."""
+    found = decontamination.find_phrases(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item"].cast("string"))))
+    return found.select(
+        "doc_id", "n_words", decontamination.covered(F.col("matches")).alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.size("matches") > 0).alias("contaminated"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 bytes that an earlier one has."""
+    kept = suffix_dedup.drop_repeats(read(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
