@@ -83,9 +83,9 @@ def shard(docs: DataFrame, shards: int, id_column: str = "doc_id", text_column:
     rows = rows.withColumn("chunk", F.pmod("mixed", F.lit(1 + n // CHUNK_ROWS)).cast("int"))
     ordered = Window.partitionBy("place", "chunk").orderBy("mixed", "id", "size", "text_crc32")
     before = F.sum("load").over(Window.partitionBy("place").orderBy("chunk")) - F.col("load")
-    chunks = rows.groupBy("place", "chunk").agg(F.sum("load").alias("load")).select("place", "chunk", before.alias("before"))
+    chunks = rows.groupBy("place", "chunk").agg(F.sum("load").alias("load")).select("place", "chunk", before.alias("before")).join(cuts, "place")
     first = F.sum("load").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("load")
-    placed = rows.withColumn("first", first).join(chunks, ["place", "chunk"]).join(cuts, "place")
+    placed = rows.withColumn("first", first).join(chunks, ["place", "chunk"])
     placed = placed.withColumn("shard", F.element_at(F.filter("cuts", lambda c: c["first"] <= F.col("first") + F.col("before")), -1)["shard"]).drop("cuts").checkpoint()
 
     parts = placed.groupBy("shard", "place", "chunk").agg(F.count("*").alias("n"))
