@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from salesmart.llm import texts
 
 #: Bytes of text in one block and, on average, behind one bucket.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 BUCKET_BYTES = 12 << 20
 
 MANY = 0x8000
@@ -51,9 +51,9 @@ def slices(column: pa.Array, limit: int = BLOCK_BYTES, rows: int = MANY - 1) ->
         start = end
 
 
-def bucket_count(texts_: DataFrame, column: str) -> int:
+def bucket_count(texts_: DataFrame, column: str, size: int = BUCKET_BYTES) -> int:
     total = texts_.agg(F.sum(F.octet_length(column))).first()[0] or 0
-    return 1 + int(total) // BUCKET_BYTES
+    return 1 + int(total) // size
 
 
 def _binary(x: np.ndarray) -> bytes:

@@ -25,7 +25,9 @@ from salesmart.llm.shared import bucket_count, bucket_of, label, shared_keys, sl
 LENGTH = 50
 GRAM = 20
 #: Consecutive rows of the input that are handled together.
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 512
+#: Bytes of text behind one bucket, whose suffixes are sorted in memory.
+BUCKET_BYTES = 3 << 20
 
 _STRETCHES = "bucket int, block long, texts binary, ids binary, starts binary, sizes binary, data binary"
 _KEPT = "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept_sha256 string, text string, row long"
@@ -53,7 +55,8 @@ def stretches(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np
     first = np.flatnonzero(new)
     text = np.searchsorted(offsets, first, "right") - 1
     last = np.minimum(np.r_[first[1:], len(low)], (offsets[:-1] + counts)[text]) - 1
-    return low[first], text, first - offsets[text], last - offsets[text]
+    # The smallest hashes crowd at the low end; mixed again, they spread over all buckets.
+    return texts.mix(low[first]), text, first - offsets[text], last - offsets[text]
 
 
 def _anchors(length: int, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -210,7 +213,7 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id
     row = F.monotonically_increasing_id()
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text")).withColumn("row", row)
     rows = rows.withColumn("block", F.floor(F.col("row") / BLOCK_ROWS))
-    buckets = bucket_count(rows, "text")
+    buckets = bucket_count(rows, "text", BUCKET_BYTES)
     shared = shared_keys(rows, "row", "text", lambda c: _anchors(length, c), buckets)
     shared = shared.select(F.floor(F.col("id") / BLOCK_ROWS).alias("block"), "shared")
     blocks = rows.groupBy("block")
