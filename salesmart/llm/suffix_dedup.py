@@ -68,6 +68,15 @@ def _rows(schema: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema([(n, types[t]) for n, t in (c.split() for c in schema.split(", "))]))
 
 
+def planes(x: np.ndarray) -> bytes:
+    """The values' lowest bytes, then the next, and so on: high bytes are mostly alike and compress away."""
+    return np.ascontiguousarray(x.view(np.uint8).reshape(-1, x.itemsize).T).tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _send(length: int, buckets: int, docs: pa.Table, shared: pa.Table) -> pa.Table:
     """Of one block: stretches that may repeat, each once with its smallest document id, to their buckets."""
     out = []
@@ -103,8 +112,8 @@ def _send(length: int, buckets: int, docs: pa.Table, shared: pa.Table) -> pa.Tab
             sent = order[i:j]
             n = size[sent]
             held = data[np.repeat(at[sent] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-            out.append({"bucket": int(to[i]), "block": block, "texts": own[sent].astype(np.uint16).tobytes(), "ids": ids[sent].tobytes(),
-                        "starts": first[sent].tobytes(), "sizes": n.tobytes(), "data": held.tobytes()})
+            out.append({"bucket": int(to[i]), "block": block, "texts": planes(own[sent].astype(np.uint16)), "ids": planes(ids[sent]),
+                        "starts": planes(first[sent]), "sizes": planes(n), "data": held.tobytes()})
     gone = np.concatenate(done).astype(np.int64)
     out.append({"bucket": block % buckets, "block": block, "starts": gone.tobytes()})
     return _rows(_STRETCHES, out)
@@ -135,8 +144,9 @@ def _match(length: int, table: pa.Table) -> pa.Table:
     asked = table.filter(pc.is_valid(table["data"]))
     if not len(asked):
         return through
-    join = lambda name, kind: np.frombuffer(b"".join(asked[name].to_pylist()), kind)
-    own, ids, first, size, data = join("texts", np.uint16), join("ids", np.int64), join("starts", np.int64), join("sizes", np.int64), join("data", np.uint8)
+    join = lambda name, kind: np.concatenate([from_planes(x, kind) for x in asked[name].to_pylist()])
+    own, ids, first, size = join("texts", np.uint16), join("ids", np.int64), join("starts", np.int64), join("sizes", np.int64)
+    data = np.frombuffer(b"".join(asked["data"].to_pylist()), np.uint8)
     block = np.repeat(asked["block"].to_numpy(), [len(x) // 2 for x in asked["texts"].to_pylist()])
     at = np.cumsum(size) - size
     same = texts.span_hashes(texts.prefix_hashes(data), at, at + size)
