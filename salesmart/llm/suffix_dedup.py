@@ -27,7 +27,8 @@ GRAM = 20
 #: Consecutive rows of the input that are handled together.
 BLOCK_ROWS = 512
 #: Bytes of text behind one bucket, whose suffixes are sorted in memory.
-BUCKET_BYTES = 3 << 20
+BUCKET_BYTES = 2 << 20
+PARTS = 5
 
 _STRETCHES = "bucket int, block long, texts binary, ids binary, starts binary, sizes binary, data binary"
 _KEPT = "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept_sha256 string, text string, row long"
@@ -126,15 +127,20 @@ def earliest(data: np.ndarray, starts: np.ndarray, ids: np.ndarray, length: int)
     for i in range(8):
         words = (words << np.uint64(8)) | padded[i : len(padded) - 7 + i]
     at = [*range(0, length - 7, 8), length - 8]  # the last word overlaps the one before
-    order = np.lexsort([words[starts + i] for i in reversed(at)])
-    new = np.ones(len(order), bool)
-    new[1:] = False
-    for i in at:
-        own = words[starts[order] + i]
-        new[1:] |= own[1:] != own[:-1]
-    first = np.flatnonzero(new)
     out = np.empty(len(starts), np.int64)
-    out[order] = np.repeat(np.minimum.reduceat(ids[order], first), np.diff(np.r_[first, len(order)]))
+    parts = words[starts] % np.uint64(PARTS)  # copies share their first word, so parts can be sorted one by one
+    for part in range(PARTS):
+        own = np.flatnonzero(parts == part)
+        if not len(own):
+            continue
+        order = own[np.lexsort([words[starts[own] + i] for i in reversed(at)])]
+        new = np.ones(len(order), bool)
+        new[1:] = False
+        for i in at:
+            word = words[starts[order] + i]
+            new[1:] |= word[1:] != word[:-1]
+        first = np.flatnonzero(new)
+        out[order] = np.repeat(np.minimum.reduceat(ids[order], first), np.diff(np.r_[first, len(order)]))
     return out
 
 
@@ -181,6 +187,7 @@ def _match(length: int, table: pa.Table) -> pa.Table:
     to, spans = block[which][order], spans[order]
     cuts = np.flatnonzero(np.r_[True, to[1:] != to[:-1]]) if len(to) else []
     rows = [{"bucket": 0, "block": int(to[i]), "starts": spans[i:j].tobytes()} for i, j in zip(cuts, [*cuts[1:], len(to)], strict=True)]
+    pa.default_memory_pool().release_unused()
     return pa.concat_tables([through, _rows(_STRETCHES, rows)])
 
 
