@@ -66,34 +66,41 @@ def _table(rows: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, schema)
 
 
+@texts.frugal
+def _pack(keys: Keys, buckets: int, block: int, ids: pa.Array, column: pa.Array) -> pa.RecordBatch:
+    """Of one block: its texts' sizes, the keys that several of them hold, and every key once for its bucket."""
+    n = len(column)
+    hashes, text = keys(column)
+    order = np.argsort(hashes, kind="stable")
+    hashes, text = hashes[order], text[order]
+    keep = np.ones(len(hashes), bool)
+    keep[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+    hashes, text = hashes[keep], text[keep].astype(np.uint16)
+    sums = np.zeros(n, np.uint64)
+    np.add.at(sums, text, texts.mix(hashes))
+    first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else np.zeros(0, np.int64)
+    count = np.diff(np.r_[first, len(hashes)])
+    many = np.repeat(count > 1, count)
+    rows = [{"bucket": block % buckets, "block": block, "keys": _binary(hashes[many]), "texts": _binary(text[many]), "ids": ids.to_pylist(),
+             "sizes": _binary(np.bincount(text, minlength=n)), "signatures": _binary(sums)}]
+    said = np.where(count > 1, MANY | np.minimum(count, MANY - 1), text[first]).astype(np.uint16)
+    own = hashes[first]
+    to = bucket_of(own, buckets)
+    cuts = np.flatnonzero(np.r_[True, to[1:] != to[:-1]]) if len(own) else []
+    for a, b in zip(cuts, [*cuts[1:], len(own)], strict=True):
+        rows.append({"bucket": int(to[a]), "block": block, "keys": _binary(own[a:b].astype(np.uint32)), "texts": _binary(said[a:b])})
+    return _table(rows)
+
+
 def _announce(keys: Keys, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
         for start, end in slices(batch.column(1)):
-            ids, n = batch.column(0).slice(start, end - start), end - start
-            hashes, text = keys(batch.column(1).slice(start, n))
-            order = np.argsort(hashes, kind="stable")
-            hashes, text = hashes[order], text[order]
-            keep = np.ones(len(hashes), bool)
-            keep[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-            hashes, text = hashes[keep], text[keep].astype(np.uint16)
-            sums = np.zeros(n, np.uint64)
-            np.add.at(sums, text, texts.mix(hashes))
-            first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else np.zeros(0, np.int64)
-            count = np.diff(np.r_[first, len(hashes)])
-            many = np.repeat(count > 1, count)
-            rows = [{"bucket": block % buckets, "block": block, "keys": _binary(hashes[many]), "texts": _binary(text[many]), "ids": ids.to_pylist(),
-                     "sizes": _binary(np.bincount(text, minlength=n)), "signatures": _binary(sums)}]
-            said = np.where(count > 1, MANY | np.minimum(count, MANY - 1), text[first]).astype(np.uint16)
-            own = hashes[first]
-            to = bucket_of(own, buckets)
-            cuts = np.flatnonzero(np.r_[True, to[1:] != to[:-1]]) if len(own) else []
-            for a, b in zip(cuts, [*cuts[1:], len(own)], strict=True):
-                rows.append({"bucket": int(to[a]), "block": block, "keys": _binary(own[a:b].astype(np.uint32)), "texts": _binary(said[a:b])})
-            yield _table(rows)
+            yield _pack(keys, buckets, block, *(c.slice(start, end - start) for c in batch.columns))
             block += 1
 
 
+@texts.frugal
 def _answer(table: pa.Table) -> pa.Table:
     """Of one bucket: what several texts hold, back to the blocks that hold it."""
     asked = table.filter(pc.is_null(table["ids"]))
@@ -122,6 +129,7 @@ def _answer(table: pa.Table) -> pa.Table:
     return pa.concat_tables([through, pa.Table.from_batches([_table(out)])])
 
 
+@texts.frugal
 def _gather(buckets: int, least: float, table: pa.Table) -> pa.Table:
     """Of one block: each text's shared keys, rare ones first."""
     info = table.filter(pc.is_valid(table["ids"])).to_pylist()[0]
@@ -157,5 +165,5 @@ def shared_keys(docs: DataFrame, id_column: str, text_column: str, keys: Keys, b
     Texts with less than the share `least` of their keys shared get none.
     """
     packed = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string")).mapInArrow(lambda b: _announce(keys, buckets, b), _PACKED)
-    answered = packed.groupBy("bucket").applyInArrow(_answer, _PACKED)
+    answered = packed.groupBy("bucket").applyInArrow(lambda t: _answer(t), _PACKED)
     return answered.groupBy("block").applyInArrow(lambda t: _gather(buckets, least, t), _SHARED)

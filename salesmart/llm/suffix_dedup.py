@@ -78,6 +78,7 @@ def from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+@texts.frugal
 def _send(length: int, buckets: int, docs: pa.Table, shared: pa.Table) -> pa.Table:
     """Of one block: stretches that may repeat, each once with its smallest document id, to their buckets."""
     out = []
@@ -144,6 +145,7 @@ def earliest(data: np.ndarray, starts: np.ndarray, ids: np.ndarray, length: int)
     return out
 
 
+@texts.frugal
 def _match(length: int, table: pa.Table) -> pa.Table:
     """Of one bucket: the parts of its stretches that an earlier document has, back to their blocks."""
     through = table.filter(pc.is_null(table["data"]))
@@ -187,7 +189,6 @@ def _match(length: int, table: pa.Table) -> pa.Table:
     to, spans = block[which][order], spans[order]
     cuts = np.flatnonzero(np.r_[True, to[1:] != to[:-1]]) if len(to) else []
     rows = [{"bucket": 0, "block": int(to[i]), "starts": spans[i:j].tobytes()} for i, j in zip(cuts, [*cuts[1:], len(to)], strict=True)]
-    pa.default_memory_pool().release_unused()
     return pa.concat_tables([through, _rows(_STRETCHES, rows)])
 
 
@@ -199,6 +200,7 @@ def union(spans: np.ndarray) -> np.ndarray:
     return np.stack([spans[new, 0], reach[np.r_[np.flatnonzero(new)[1:], len(spans)] - 1]], 1)
 
 
+@texts.frugal
 def _cut(docs: pa.Table, answers: pa.Table) -> pa.Table:
     gone = np.frombuffer(b"".join(answers["starts"].to_pylist()), np.int64).reshape(-1, 3)
     gone = gone[np.argsort(gone[:, 0], kind="stable")]
@@ -236,4 +238,4 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id
     blocks = rows.groupBy("block")
     sent = blocks.cogroup(shared.groupBy("block")).applyInArrow(lambda a, b: _send(length, buckets, a, b), _STRETCHES)
     answers = sent.groupBy("bucket").applyInArrow(lambda t: _match(length, t), _STRETCHES)
-    return blocks.cogroup(answers.select("block", "starts").groupBy("block")).applyInArrow(_cut, _KEPT).withColumnRenamed("id", id_column)
+    return blocks.cogroup(answers.select("block", "starts").groupBy("block")).applyInArrow(lambda a, b: _cut(a, b), _KEPT).withColumnRenamed("id", id_column)

@@ -7,7 +7,9 @@ Hashes are polynomials modulo 2**64, finished with a bit mixer.
 
 from __future__ import annotations
 
-from functools import lru_cache
+import ctypes
+from collections.abc import Callable
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,22 @@ ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[48:58] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
 
 
+def frugal(work: Callable) -> Callable:
+    """Give the memory that a call has freed back to the system, so that Python workers stay small between calls."""
+
+    @wraps(work)
+    def run(*args):
+        try:
+            return work(*args)
+        finally:
+            pa.default_memory_pool().release_unused()
+            system = ctypes.CDLL(None)
+            if hasattr(system, "malloc_trim"):  # only the GNU library keeps freed memory for long
+                system.malloc_trim(0)
+
+    return run
+
+
 def buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes and its n + 1 offsets; a null counts as an empty text."""
     if isinstance(column, pa.ChunkedArray):
