@@ -1,9 +1,9 @@
 """Connected components with DataFrames.
 
-Min-label propagation: every vertex starts with its own id as label and
-repeatedly takes the smallest label among itself and its neighbours until no
-label changes.  Each round is one join and one aggregate; lineage is cut
-every round with a reliable checkpoint so long chains do not grow the plan.
+Every linked vertex starts with the smallest id next to it as its label.  Each
+round it takes the smallest among its own label, its neighbours' labels and the
+label of the vertex that its label names, so that long chains shrink by more
+than one step a round.  A reliable checkpoint each round keeps the plan short.
 """
 
 from __future__ import annotations
@@ -15,28 +15,20 @@ from pyspark.sql import functions as F
 def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Label each ``id`` in ``vertices`` with the smallest id of its component.
 
-    ``edges`` has ``src`` and ``dst`` and is treated as undirected.  Returns
-    ``id`` and ``component``.  Rounds continue until no label changes, which
-    takes at most the longest shortest path of any component plus one.
+    ``edges`` has ``src`` and ``dst``, both ids of vertices, and is treated as
+    undirected.  Returns ``id`` and ``component``; a vertex without edges is
+    its own component.
     """
-    both = edges.select("src", "dst").unionByName(
+    store = lambda frame: frame.checkpoint() if checkpoint else frame.cache()
+    both = store(edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct()
-    if checkpoint:
-        both = both.checkpoint(eager=True)
-    labels = vertices.select("id", F.col("id").alias("component"))
+    ).where(F.col("src") != F.col("dst")).distinct())
+    labels = both.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("component")).select("id", F.least("id", "component").alias("component"))
     while True:
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), F.col("component").alias("offer")
-        )
-        best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
-        nxt = labels.join(best, "id", "left").select(
-            "id", F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("_changed"),
-        )
-        nxt = nxt.checkpoint(eager=True) if checkpoint else nxt.cache()
-        changed = nxt.where("_changed").limit(1).count() > 0
-        labels = nxt.select("id", "component")
-        if not changed:
-            break
-    return labels
+        offered = both.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(F.min("component").alias("offer"))
+        named = labels.select(F.col("id").alias("component"), F.col("component").alias("next"))
+        lowest = F.least("component", "offer", "next")
+        moved = store(labels.join(offered, "id").join(named, "component").select("id", lowest.alias("component"), (lowest < F.col("component")).alias("moved")))
+        labels = moved.select("id", "component")
+        if moved.where("moved").isEmpty():
+            return vertices.select("id").join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))

@@ -5,6 +5,7 @@ import re
 import pyarrow.parquet as pq
 
 from salesmart.jobs.common import snapshot_from
+from salesmart.operators.graph import connected_components
 from salesmart.plans.analytics import email_identity_clusters
 
 
@@ -47,3 +48,11 @@ def test_clusters_match_union_find(spark, data_dir):
            for r in email_identity_clusters(snapshot_from(spark, folder)).collect()}
     assert got == want
     assert any(size > 1 for _, size in got.values())
+
+
+def test_components_of_chains_stars_and_single_ids(spark):
+    chain, star = list(range(100, 140)), [(7, i) for i in range(8, 30)]
+    edges = spark.createDataFrame([*zip(chain, reversed(chain)), *zip(chain, chain[1:]), *star, (7, 7)], "src long, dst long")
+    vertices = spark.createDataFrame([(i,) for i in [*chain, *range(7, 30), 3]], "id long")
+    got = {r.id: r.component for r in connected_components(vertices, edges).collect()}
+    assert got == {3: 3} | dict.fromkeys(range(7, 30), 7) | dict.fromkeys(chain, 100)
