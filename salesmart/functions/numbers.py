@@ -21,19 +21,27 @@ class NumberStatus:
     OK = "ok"
 
 
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+# What separates words in Unicode, line ends included.
+WHITE_SPACE = " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 # Wide exact decimal used before the final cast; anything wider overflows every target.
 _WIDE = DecimalType(38, 18)
 
 
+def _trimmed(c: Column) -> Column:
+    return F.trim(c, F.lit(WHITE_SPACE))
+
+
 def _wide(c: Column) -> Column:
-    t = F.trim(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(_WIDE))
+    """The number, its digits past the 18th place cut: rounding them here would round twice."""
+    t = _trimmed(c)
+    return F.when(t.rlike(NUMBER_PATTERN), F.regexp_replace(t, r"(\.[0-9]{18})[0-9]+$", "$1").try_cast(_WIDE))
 
 
 def _status(c: Column, value: Column) -> Column:
-    t = F.trim(c)
+    t = _trimmed(c)
     return (
         F.when(c.isNull() | (t == F.lit("")), F.lit(NumberStatus.MISSING))
         .when(~t.rlike(NUMBER_PATTERN), F.lit(NumberStatus.NOT_NUMBER))
@@ -44,7 +52,8 @@ def _status(c: Column, value: Column) -> Column:
 
 def to_int(c: Column) -> tuple[Column, Column]:
     """``(value, status)``: the number truncated toward zero as a 32-bit int."""
-    value = _wide(c).try_cast("int")
+    wide = _wide(c)
+    value = (wide - wide % 1).try_cast("int")  # a cast alone goes through a double, which may round up
     status = _status(c, value)
     return F.when(status == NumberStatus.OK, value), status
 

@@ -12,6 +12,7 @@ sales) is reduced map-side and never skews a join.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,9 @@ ROW_COUNT_LABELS: tuple[tuple[str, str], ...] = (
 )
 
 
+logger = logging.getLogger(__name__)
+
+
 def per_key(fact: DataFrame, key: str) -> DataFrame:
     """Partial fact measures per foreign key: rows, units, revenue and priced rows."""
     return fact.where(F.col(key).isNotNull()).groupBy(key).agg(
@@ -209,9 +213,12 @@ def run_reports(
     spark: SparkSession,
     load_tables: Callable[[], Tables],
     output: str | None = None,
-    reports: tuple[tuple[str, Callable[[Tables], DataFrame]], ...] = DEFAULT_REPORTS,
+    reports: tuple[tuple[str, Callable[[Tables], DataFrame] | str], ...] = DEFAULT_REPORTS,
 ) -> DataFrame:
-    """Run each report inside its own error guard.
+    """Run each report inside its own error guard; what went wrong is logged.
+
+    A report is a function of the tables or SQL text with their names in
+    braces, such as ``SELECT count(*) FROM {dim_stores}``.
 
     With ``output``, each successful report's rows are written in their
     stated order (one sorted file) under ``output/<report_name>``.  Returns
@@ -222,7 +229,8 @@ def run_reports(
     status = []
     for name, report in reports:
         try:
-            df = report(load_tables())
+            tables = load_tables()
+            df = spark.sql(report, **tables) if isinstance(report, str) else report(tables)
             if output is not None:
                 path = f"{output.rstrip('/')}/{name}"
                 df.coalesce(1).write.mode("overwrite").parquet(path)
@@ -230,6 +238,7 @@ def run_reports(
             else:
                 n = df.count()
         except Exception:
+            logger.exception("report %s failed", name)
             status.append((name, "error", None))
             continue
         status.append((name, "ok", int(n)))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -25,8 +26,8 @@ from salesmart.operators.partitioning import spread_if_narrow
 
 FEED_FILE_GLOB = "MOCK_DATA*.csv"
 
-# Widest header the CSV scan binds; longer lines keep their first columns only.
-MAX_CSV_COLUMNS = 128
+# Widest header that a stream binds, whose schema must be known before its files arrive.
+STREAM_COLUMNS = 128
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,13 @@ def read_feed_tables(spark: SparkSession, rows_path: str, files_path: str) -> Fe
     return Feed(rows, files)
 
 
-CSV_SCHEMA = StructType([StructField(f"_c{i}", StringType(), True) for i in range(MAX_CSV_COLUMNS)])
+
+def csv_schema(width: int) -> StructType:
+    """``width`` text columns, named by position."""
+    return StructType([StructField(f"_c{i}", StringType(), True) for i in range(width)])
+
+
+CSV_SCHEMA = csv_schema(STREAM_COLUMNS)
 
 # Reader options that keep every field exactly as written; an empty field stays empty.
 CSV_OPTIONS = {
@@ -64,26 +71,28 @@ def scan_csv_feed(
 
     All files are read in one scan without a header, so each file's header
     line arrives as its first record, and then bound by name per file (see
-    :func:`bind_csv_records`).  With ``multiline`` (needed when quoted values
+    :func:`bind_csv_records`).  The line with the most commas sets how many
+    columns are read, so no header is too wide.  With ``multiline`` (needed when quoted values
     hold newlines) each file is read by one task, which keeps a file's
     records in order.  Raises when no file matches.
     """
     path = folder.rstrip("/") + "/" + pattern
     try:
-        raw = (
-            spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS)
-            .option("multiLine", multiline).csv(path)
-        )
-        raw.schema
-    except Exception as exc:
+        lines = spark.read.text(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise FileNotFoundError(f"no feed file matches {path}") from exc
+    commas = F.length("value") - F.length(F.translate("value", ",", ""))
+    width = 1 + (lines.agg(F.max(commas)).first()[0] or 0)
+    raw = spark.read.schema(csv_schema(width)).options(**CSV_OPTIONS).option("multiLine", multiline).csv(path)
     return bind_csv_records(raw.select(F.col("_metadata.file_name").alias("_file"), *raw.columns))
 
 
 def bind_csv_records(raw: DataFrame) -> Feed:
     """Bind header-less CSV records to the loader columns by each file's header.
 
-    ``raw`` holds ``_file`` and the positional columns of :data:`CSV_SCHEMA`,
+    ``raw`` holds ``_file`` and the positional columns of :func:`csv_schema`,
     records of one file in order within one task.  The record number comes
     from ``monotonically_increasing_id``, consecutive within a task; a file's
     smallest number is its header.  The header array is joined back to the
@@ -92,7 +101,7 @@ def bind_csv_records(raw: DataFrame) -> Feed:
     columns are ignored and an absent one is null.  ``src_row`` is the
     1-based record number after the header.
     """
-    cols = [F.col(f"_c{i}") for i in range(MAX_CSV_COLUMNS)]
+    cols = [F.col(c) for c in raw.columns if c != "_file"]
     lines = raw.select(
         F.col("_file"),
         F.monotonically_increasing_id().alias("_pos"),
@@ -113,7 +122,7 @@ def bind_csv_records(raw: DataFrame) -> Feed:
     for name in LOADER_COLUMNS:
         at = F.array_position(F.col("_head"), F.lit(name)).cast("int")
         # The reader returns an empty unquoted field as null; within a header column it is "".
-        value = F.coalesce(F.element_at(F.col("_values"), at), F.lit(""))
+        value = F.coalesce(F.get(F.col("_values"), at - 1), F.lit(""))
         picked.append(F.when(at > 0, value).alias(name))
     rows = data.select(
         F.url_decode(F.col("_file")).alias(SRC_FILE),

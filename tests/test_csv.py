@@ -44,3 +44,11 @@ def test_scan_binds_by_header_and_keeps_values(spark, scratch):
 def test_scan_raises_without_files(spark, scratch):
     with pytest.raises(FileNotFoundError):
         scan_csv_feed(spark, scratch)
+
+
+def test_scan_binds_columns_behind_hundreds_of_others(spark, scratch):
+    wide = [f"extra_{i}" for i in range(200)] + list(LOADER_COLUMNS)
+    _write(os.path.join(scratch, "MOCK_DATA.csv"), wide, [BASE])
+    _write(os.path.join(scratch, "MOCK_DATA (1).csv"), LOADER_COLUMNS, [BASE])
+    rows = scan_csv_feed(spark, scratch).rows.collect()
+    assert len(rows) == 2 and all(r[c] == BASE[c] for r in rows for c in LOADER_COLUMNS)

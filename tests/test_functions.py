@@ -65,3 +65,13 @@ def test_average_rounds_once_half_away_from_zero(spark):
     assert got == Decimal("-0.02")
     got6 = neg.agg(round_half_away(F.sum("x"), F.count("x"), 6, DecimalType(14, 6))).first()[0]
     assert got6 == Decimal("-0.015000")
+
+
+def test_numbers_round_once_and_trim_all_white_space(spark):
+    values = ["1.0049999999999999999999", "2.9999999999999999999", "\t5\n", "\n", "\u00a07.5 ", "-2.9999999999999999999"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    q, qs = to_int(F.col("v"))
+    rows = df.select(q, to_decimal(F.col("v"), 10, 2)[0], qs).collect()
+    assert [r[0] for r in rows] == [1, 2, 5, None, 7, -2]
+    assert [r[1] for r in rows] == [Decimal("1.00"), Decimal("3.00"), Decimal("5.00"), None, Decimal("7.50"), Decimal("-3.00")]
+    assert rows[3][2] == "missing"
