@@ -1,8 +1,8 @@
 """Screening and cleaning of the delivered feed.
 
 Screening decides per file whether it can be loaded: a file whose header
-lacks a loader column, or that holds a date in none of the accepted layouts,
-is skipped whole.  Staging keeps the rows of usable files, turns missing
+lacks a loader column, that has a line with more fields than its header, or
+that holds a date in none of the accepted layouts, is skipped whole.  Staging keeps the rows of usable files, turns missing
 tokens into nulls, parses the three dates and converts the two sale measures
 once, so every build reads the same cleaned rows.
 """
@@ -48,7 +48,9 @@ def screen_feed_files(feed: Feed, cleaned: DataFrame | None = None) -> DataFrame
     """One row per delivered file: ``file_name``, ``usable``, ``reason``, ``rows``.
 
     ``reason`` is ``missing_column:<name>`` for the first absent loader column
-    in code-point order, else ``bad_date`` when a row has an unparseable date.
+    in code-point order, else ``malformed_line`` when a CSV line has more fields
+    than the header (its values may be shifted), else ``bad_date`` when a row
+    has an unparseable date.
     ``cleaned`` (the output of :func:`clean_rows` over all rows) saves
     parsing the dates a second time.
     """
@@ -65,8 +67,11 @@ def screen_feed_files(feed: Feed, cleaned: DataFrame | None = None) -> DataFrame
     joined = feed.files.join(
         per_file, feed.files["file_name"] == per_file[SRC_FILE], "left"
     )
+    # A stored copy of a feed has no lines, so none of them is malformed.
+    malformed = F.col("malformed_lines") > 0 if "malformed_lines" in feed.files.columns else F.lit(False)
     reason = (
         F.when(F.size(missing) > 0, F.concat(F.lit("missing_column:"), missing_first))
+        .when(malformed, F.lit("malformed_line"))
         .when(F.coalesce(F.col("_bad"), F.lit(0)) > 0, F.lit("bad_date"))
     )
     return joined.select(
@@ -77,6 +82,18 @@ def screen_feed_files(feed: Feed, cleaned: DataFrame | None = None) -> DataFrame
     )
 
 
+def screen_malformed_files(files: DataFrame) -> DataFrame:
+    """Per scanned CSV file: its data lines, those with too many fields, and the lines left to load.
+
+    One malformed line makes the whole file unusable, since nothing tells
+    which of its values moved.
+    """
+    return files.select(
+        "file_name", "data_lines", "malformed_lines", "first_malformed",
+        F.when(F.col("malformed_lines") > 0, F.lit(0).cast("long")).otherwise(F.col("data_lines")).alias("loaded_rows"),
+    )
+
+
 def usable_rows(rows: DataFrame, screen: DataFrame) -> DataFrame:
     """Rows of usable files only (the screen has one small row per file)."""
     usable = screen.where("usable").select(F.col("file_name").alias(SRC_FILE))

@@ -6,7 +6,9 @@ A feed is two DataFrames:
   loader columns as text exactly as written (null only when the file's header
   lacks the column);
 * ``files``: one row per delivered file, ``file_name``, ``header`` (the
-  header line as an array of names) and ``arrived_at``.
+  header line as an array of names), ``arrived_at``, and for CSV files
+  ``data_lines``, ``malformed_lines`` (lines with more fields than the
+  header) and ``first_malformed`` (the first such line's ``src_row``).
 
 Feeds come either from CSV files (:func:`scan_csv_feed`) or from a stored copy
 in Parquet (:func:`read_feed_tables`).
@@ -17,7 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -26,10 +28,6 @@ from salesmart.operators.partitioning import spread_if_narrow
 
 FEED_FILE_GLOB = "MOCK_DATA*.csv"
 
-# Widest header that a stream binds, whose schema must be known before its files arrive.
-STREAM_COLUMNS = 128
-
-
 @dataclass(frozen=True)
 class Feed:
     rows: DataFrame
@@ -44,14 +42,7 @@ def read_feed_tables(spark: SparkSession, rows_path: str, files_path: str) -> Fe
 
 
 
-def csv_schema(width: int) -> StructType:
-    """``width`` text columns, named by position."""
-    return StructType([StructField(f"_c{i}", StringType(), True) for i in range(width)])
-
-
-CSV_SCHEMA = csv_schema(STREAM_COLUMNS)
-
-# Reader options that keep every field exactly as written; an empty field stays empty.
+# Reader options that keep every field exactly as written; records may span lines.
 CSV_OPTIONS = {
     "header": "false",
     "quote": '"',
@@ -61,63 +52,87 @@ CSV_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+    "columnNameOfCorruptRecord": "_record",
 }
 
+# A quoted field with the comma before it; quotes inside it are doubled.
+QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+"'
+
 
-def scan_csv_feed(
-    spark: SparkSession, folder: str, pattern: str = FEED_FILE_GLOB, multiline: bool = True
-) -> Feed:
-    """Read every CSV file in ``folder`` matching ``pattern`` as text.
+def scan_csv_feed(spark: SparkSession, folder: str, pattern: str = FEED_FILE_GLOB) -> Feed:
+    """Read every CSV file in ``folder`` matching ``pattern``; raises when none does."""
+    return scan_csv_files(spark, [folder.rstrip("/") + "/" + pattern])
+
+
+def scan_csv_files(spark: SparkSession, paths: list[str]) -> Feed:
+    """Read CSV files (paths or patterns) as text, each bound by its own header.
 
     All files are read in one scan without a header, so each file's header
-    line arrives as its first record, and then bound by name per file (see
-    :func:`bind_csv_records`).  The line with the most commas sets how many
-    columns are read, so no header is too wide.  With ``multiline`` (needed when quoted values
-    hold newlines) each file is read by one task, which keeps a file's
-    records in order.  Raises when no file matches.
+    line arrives as its first record (see :func:`bind_csv_records`).  The line
+    with the most commas sets how many columns are read, so no header is too
+    wide.  Quoted values may hold newlines, so a file can only be read from
+    its start: one task reads it, record by record.
     """
-    path = folder.rstrip("/") + "/" + pattern
     try:
-        lines = spark.read.text(path)
+        lines = spark.read.text(paths)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        raise FileNotFoundError(f"no feed file matches {path}") from exc
+        raise FileNotFoundError(f"no feed file matches {paths}") from exc
     commas = F.length("value") - F.length(F.translate("value", ",", ""))
-    width = 1 + (lines.agg(F.max(commas)).first()[0] or 0)
-    raw = spark.read.schema(csv_schema(width)).options(**CSV_OPTIONS).option("multiLine", multiline).csv(path)
+    # One column more than any line can fill: the reader then keeps every record's own text.
+    width = 2 + (lines.agg(F.max(commas)).first()[0] or 0)
+    schema = StructType([StructField(c, StringType()) for c in [*(f"_c{i}" for i in range(width)), "_record"]])
+    raw = spark.read.schema(schema).options(**CSV_OPTIONS).csv(paths)
     return bind_csv_records(raw.select(F.col("_metadata.file_name").alias("_file"), *raw.columns))
 
 
 def bind_csv_records(raw: DataFrame) -> Feed:
     """Bind header-less CSV records to the loader columns by each file's header.
 
-    ``raw`` holds ``_file`` and the positional columns of :func:`csv_schema`,
-    records of one file in order within one task.  The record number comes
-    from ``monotonically_increasing_id``, consecutive within a task; a file's
-    smallest number is its header.  The header array is joined back to the
-    records (one small row per file) and every loader column is picked at
-    its own position, so column order may differ between files, extra
-    columns are ignored and an absent one is null.  ``src_row`` is the
+    ``raw`` holds ``_file``, the positional columns and the record's own text
+    ``_record``, records of one file in order within one task.  The record
+    number comes from ``monotonically_increasing_id``, consecutive within a
+    task; a file's smallest number is its header.  The header array is joined
+    back to the records (one small row per file) and every loader column is
+    picked at its own position, so column order may differ between files,
+    extra columns are ignored and an absent one is null.  ``src_row`` is the
     1-based record number after the header.
     """
-    cols = [F.col(c) for c in raw.columns if c != "_file"]
+    cols = [F.col(c) for c in raw.columns if c not in ("_file", "_record")]
+    # Spark reads the record's text only together with a field of it.
+    unquoted = F.regexp_replace(F.coalesce("_record", cols[0]), QUOTED_FIELD, "$1")
     lines = raw.select(
         F.col("_file"),
         F.monotonically_increasing_id().alias("_pos"),
         F.array(*cols).alias("_values"),
+        (F.length(unquoted) - F.length(F.translate(unquoted, ",", "")) + 1).alias("_fields"),
+    )
+    # A file has few different field counts, so a file's list of them stays short.
+    shapes = lines.groupBy("_file", "_fields").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"), F.min_by("_values", "_pos").alias("_values"),
     )
-    heads = lines.groupBy("_file").agg(
-        F.min("_pos").alias("_head_pos"),
-        F.min_by("_values", "_pos").alias("_head"),
+    heads = shapes.groupBy("_file").agg(
+        F.min("_first").alias("_head_pos"),
+        F.min_by("_values", "_first").alias("_head"),
+        F.min_by("_fields", "_first").alias("_head_fields"),
+        F.collect_list(F.struct("_fields", "_n", "_first")).alias("_shapes"),
     )
-    header = F.filter(F.col("_head"), lambda x: x.isNotNull())
+    long = F.filter("_shapes", lambda s: s["_fields"] > F.col("_head_fields"))
+
+    def total(shapes: Column) -> Column:
+        return F.aggregate(shapes, F.lit(0).cast("long"), lambda n, s: n + s["_n"])
+
     files = heads.select(
         F.url_decode(F.col("_file")).alias("file_name"),
-        header.alias("header"),
+        F.filter("_head", lambda x: x.isNotNull()).alias("header"),
         F.lit(None).cast("timestamp").alias("arrived_at"),
+        (total(F.col("_shapes")) - 1).alias("data_lines"),
+        total(long).alias("malformed_lines"),
+        (F.array_min(F.transform(long, lambda s: s["_first"])) - F.col("_head_pos")).alias("first_malformed"),
     )
-    data = lines.join(heads, "_file").where(F.col("_pos") > F.col("_head_pos"))
+    data = lines.join(heads.select("_file", "_head_pos", "_head"), "_file").where(F.col("_pos") > F.col("_head_pos"))
     picked = []
     for name in LOADER_COLUMNS:
         at = F.array_position(F.col("_head"), F.lit(name)).cast("int")

@@ -6,7 +6,9 @@ import os
 import pytest
 
 from salesmart.model import LOADER_COLUMNS
+from salesmart.plans.staging import screen_feed_files, screen_malformed_files
 from salesmart.sources.feed import scan_csv_feed
+from salesmart.streaming.feed_stream import run_stream
 from tests.feedkit import BASE
 
 
@@ -52,3 +54,40 @@ def test_scan_binds_columns_behind_hundreds_of_others(spark, scratch):
     _write(os.path.join(scratch, "MOCK_DATA (1).csv"), LOADER_COLUMNS, [BASE])
     rows = scan_csv_feed(spark, scratch).rows.collect()
     assert len(rows) == 2 and all(r[c] == BASE[c] for r in rows for c in LOADER_COLUMNS)
+
+
+def test_lines_with_too_many_fields_make_their_file_unusable(spark, scratch):
+    odd = dict(BASE, product_description='a, ""quoted"", text\nwith, a "second" line', customer_country="")
+    _write(os.path.join(scratch, "MOCK_DATA.csv"), LOADER_COLUMNS, [odd, BASE, odd])
+    good, bad = os.path.join(scratch, "MOCK_DATA.csv"), os.path.join(scratch, "MOCK_DATA (1).csv")
+    lines = open(good, encoding="utf-8", newline="").read()
+    short = ",".join(["x"] * 5)
+    with open(bad, "w", encoding="utf-8", newline="") as fh:  # made-up damage: an empty extra field, then a surplus value
+        fh.write(lines + short + "\n" + ",".join(["1"] * len(LOADER_COLUMNS) + [""]) + "\n"
+                 + ",".join(["1"] * (len(LOADER_COLUMNS) + 3)) + "\n")
+    feed = scan_csv_feed(spark, scratch)
+    got = {r.file_name: tuple(r)[1:] for r in screen_malformed_files(feed.files).collect()}
+    assert got == {"MOCK_DATA.csv": (3, 0, None, 3), "MOCK_DATA (1).csv": (6, 2, 5, 0)}
+    reasons = {r.file_name: r.reason for r in screen_feed_files(feed).collect()}
+    assert reasons == {"MOCK_DATA.csv": None, "MOCK_DATA (1).csv": "malformed_line"}
+
+
+def test_stream_scans_wide_files_in_arrival_order_and_continues_after_a_restart(spark, scratch):
+    drop, state = os.path.join(scratch, "drop"), os.path.join(scratch, "state")
+    os.mkdir(drop)
+    wide, seen = [f"extra_{i}" for i in range(200)] + list(LOADER_COLUMNS), []
+
+    def handler(feed, batch_id):
+        seen.extend((r.src_file, r.customer_email) for r in feed.rows.collect())
+
+    def arrive(name, stamp):
+        _write(os.path.join(drop, name), wide, [dict(BASE, customer_email=f"{stamp}@example.com")])
+        os.utime(os.path.join(drop, name), (stamp, stamp))
+
+    arrive("MOCK_DATA (2).csv", 1000)
+    arrive("MOCK_DATA [1].csv", 2000)
+    run_stream(spark, drop, state, handler, "first_run")
+    assert seen == [("MOCK_DATA (2).csv", "1000@example.com"), ("MOCK_DATA [1].csv", "2000@example.com")]
+    arrive("MOCK_DATA.csv", 3000)
+    run_stream(spark, drop, state, handler, "second_run")
+    assert seen[2:] == [("MOCK_DATA.csv", "3000@example.com")]
