@@ -1,38 +1,44 @@
 """Feed date parsing.
 
-Files write dates as ``M/d/yyyy`` (month first), ``yyyy-MM-dd`` or
-``yyyy-MM-dd HH:mm:ss``.  A value is trimmed, its layout is checked with a
-regular expression so that the parser's leniency (five-digit years, one-digit
-ISO months) cannot sneak through, and then parsed strictly so that an
-impossible day such as 2/30/2025 fails.  The time of day is dropped.
+Dates are read by a list of layouts, by default ``M/d/yyyy`` (month first),
+``yyyy-MM-dd`` and ``yyyy-MM-dd HH:mm:ss``.  A value is trimmed, its layout is
+checked with a regular expression so that the parser's leniency (five-digit
+years, one-digit ISO months) cannot sneak through, and then parsed strictly so
+that an impossible day such as 2/30/2025 fails.  The time of day is dropped.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-US_LAYOUT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-ISO_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_TIME_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATE_LAYOUTS = ("M/d/yyyy", "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
+
 
+def layout_pattern(layout: str) -> str:
+    """What a text in ``layout`` looks like: a single letter takes one or two digits, more take as many."""
+    parts = re.findall(r"([A-Za-z])(\1*)|([^A-Za-z])", layout)
+    return "^" + "".join(
+        re.escape(other) if other else f"[0-9]{{{1 + len(more)}}}" if more else "[0-9]{1,2}"
+        for _, more, other in parts
+    ) + "$"
 
-def parse_feed_date(c: Column) -> tuple[Column, Column]:
+
+def day_in_layout(c: Column, layout: str) -> Column:
+    """The calendar day that ``c`` names in ``layout``, else null."""
+    t = F.trim(c)
+    return F.when(t.rlike(layout_pattern(layout)), F.to_date(F.try_to_timestamp(t, F.lit(layout))))
+
+
+def parse_feed_date(c: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> tuple[Column, Column]:
     """Return ``(day, bad)`` for a text column.
 
-    ``day`` is the calendar day or null; ``bad`` is true when the value is
-    present and non-blank but is not a real day in one of the three layouts.
+    ``day`` is the calendar day by the first layout that fits, or null;
+    ``bad`` is true when the value is present and non-blank but is not a real
+    day in any layout.
     """
-    t = F.trim(c)
-    present = c.isNotNull() & (t != F.lit(""))
-    day = (
-        F.when(t.rlike(US_LAYOUT), F.try_to_date(t, "M/d/yyyy"))
-        .when(t.rlike(ISO_LAYOUT), F.try_to_date(t, "yyyy-MM-dd"))
-        .when(
-            t.rlike(ISO_TIME_LAYOUT),
-            F.to_date(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))),
-        )
-    )
-    day = F.when(present, day)
-    bad = present & day.isNull()
-    return day, bad
+    day = F.coalesce(*[day_in_layout(c, layout) for layout in layouts])
+    return day, c.isNotNull() & (F.trim(c) != F.lit("")) & day.isNull()

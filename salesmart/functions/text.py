@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def lower_letters(c: Column) -> Column:
+    """Lower case letter by letter: the two capitals that otherwise depend on context or grow map plainly."""
+    return F.lower(F.translate(c, "\u03a3\u0130", "\u03c3i"))
+
+
 def too_long(c: Column, limit: int | None) -> Column:
     """True when ``c`` holds more than ``limit`` characters, trailing spaces not counted."""
     if limit is None:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.missing import normalize_missing as _normalize_missing
 from salesmart.functions.numbers import to_decimal, to_int
-from salesmart.jobs.common import feed_from, staged_from
-from salesmart.model import CUSTOMERS, FACT_TABLE, LOADER_COLUMNS, SRC_FILE, SRC_ROW, WAREHOUSE_TABLES
+from salesmart.jobs.common import feed_from, snapshot_from, staged_from
+from salesmart.model import CUSTOMERS, DIMENSIONS, LOADER_COLUMNS, SRC_FILE, SRC_ROW
 from salesmart.plans import dimensions as dims
 from salesmart.plans import facts, profiles
-from salesmart.plans.load import plan_load
+from salesmart.plans.load import LINEAGE_SCHEMA, plan_dimensions, stored_state
 from salesmart.plans.staging import normalized_dates, screen_feed_files as _screen, stage_feed
+from salesmart.session import scratch_path
 
 
 def normalize_missing(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,15 +60,9 @@ def product_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return dims.product_rejects(staged_from(spark, folder))
 
 
-def _empty_warehouse(spark: SparkSession) -> dict[str, DataFrame]:
-    from salesmart.model import table_schema
-    return {t: spark.createDataFrame([], table_schema(t)) for t in WAREHOUSE_TABLES}
-
-
 def sale_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct sales a full load from empty cannot store, with the first reason."""
     from salesmart.jobs.load import built_warehouse
-    from salesmart.plans.load import LINEAGE_SCHEMA
 
     lineage = built_warehouse(spark, folder).read_extra("sale_lineage", LINEAGE_SCHEMA)
     return lineage.where(F.col("reason").isNotNull()).select(SRC_FILE, SRC_ROW, "reason", "key_value")
@@ -73,7 +71,6 @@ def sale_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: skipped, repeated, stored and rejected rows of a full load from empty."""
     from salesmart.jobs.load import built_warehouse
-    from salesmart.plans.load import LINEAGE_SCHEMA
 
     screen = _screen(feed_from(spark, folder))
     lineage = built_warehouse(spark, folder).read_extra("sale_lineage", LINEAGE_SCHEMA)
@@ -100,41 +97,26 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def new_members(spark: SparkSession, folder: str) -> DataFrame:
     """Feed members the stored warehouse lacks, with the ids an incremental load gives them.
 
-    New ids start after the stored maximum, so the members an incremental
-    load appended are exactly the rows above the stored maximum id.
+    The cleaned feed is written once and serves all seven dimensions.
     """
-    from salesmart.jobs.common import snapshot_from
-    from salesmart.jobs.load import incremental_warehouse
-    from salesmart.model import DIMENSIONS
-
+    path = scratch_path(spark, "staged")
+    staged_from(spark, folder).write.parquet(path)
     stored = snapshot_from(spark, folder)
-    wh, _ = incremental_warehouse(spark, folder)
-    maxes = stored_max_ids(stored)
-    parts = []
-    for spec in DIMENSIONS:
-        second = F.col(spec.key[1]) if len(spec.key) > 1 else F.lit(None).cast("string")
-        parts.append(
-            wh.read(spec.table).where(F.col(spec.id_col) > F.lit(maxes[spec.table])).select(
-                F.lit(spec.table).alias("table_name"), F.col(spec.key[0]).alias("natural_key"),
-                second.alias("natural_key2"), F.col(spec.id_col).alias("new_id"),
-            )
+    max_ids = {t: m for t, (_, m) in stored_state(spark, stored).items()}
+    new, _ = plan_dimensions(spark.read.parquet(path), stored, max_ids)
+    parts = [
+        new[spec.table].select(
+            F.lit(spec.table).alias("table_name"), F.col(spec.key[0]).alias("natural_key"),
+            (F.col(spec.key[1]) if len(spec.key) > 1 else F.lit(None).cast("string")).alias("natural_key2"),
+            F.col(spec.id_col).alias("new_id"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def stored_max_ids(stored: dict[str, DataFrame]) -> dict[str, int]:
-    from salesmart.plans.load import stored_state
-
-    spark = next(iter(stored.values())).sparkSession
-    return {t: m for t, (_, m) in stored_state(spark, stored).items()}
+        for spec in DIMENSIONS
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def ignored_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Stored customers whose feed data differs from what the warehouse keeps."""
-    from salesmart.jobs.common import snapshot_from
     staged = staged_from(spark, folder)
     feed_dim = dims.dimension_winners(staged, CUSTOMERS)
     stored = snapshot_from(spark, folder)["dim_customers"]
@@ -196,6 +178,21 @@ def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def sale_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct sale of a full load: its first feed line, copies and why it was not stored."""
     from salesmart.jobs.load import built_warehouse
-    from salesmart.plans.load import LINEAGE_SCHEMA
 
     return built_warehouse(spark, folder).read_extra("sale_lineage", LINEAGE_SCHEMA)
+
+
+def supplier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Products, sales, revenue and rejected rows per supplier named in the feed, after a full load."""
+    from salesmart.jobs.load import built_warehouse, feed_rejects
+
+    lineage = built_warehouse(spark, folder).read_extra("sale_lineage", LINEAGE_SCHEMA)
+    return profiles.supplier_scorecard(staged_from(spark, folder), lineage, feed_rejects(spark, folder))
+
+
+def detect_date_layouts(
+    spark: SparkSession, folder: str,
+    layouts: Sequence[str] = ("M/d/yyyy", "d/M/yyyy", "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss"),
+) -> DataFrame:
+    """Which of the ``layouts`` each file writes its dates in, and what doesn't fit it."""
+    return profiles.date_layouts(feed_from(spark, folder), layouts)

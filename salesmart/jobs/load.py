@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.jobs.common import feed_from
+from salesmart.jobs.common import feed_from, staged_from
 from salesmart.model import (
     CATEGORIES,
     CUSTOMERS,
@@ -16,9 +16,11 @@ from salesmart.model import (
     STORES,
     SUPPLIERS,
     WAREHOUSE_TABLES,
+    DimensionSpec,
 )
 from salesmart.plans import load as loads
 from salesmart.plans import reports
+from salesmart.plans.dimensions import build_dimension
 from salesmart.session import scratch_path
 from salesmart.sources.feed import Feed, scan_csv_feed
 from salesmart.sources.warehouse import Warehouse
@@ -98,41 +100,41 @@ def built_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return _built(spark, folder)
 
 
-def build_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Load the feed into a new, empty warehouse and read back one table."""
-    return _built(spark, folder).read(table)
+def build_table(spark: SparkSession, folder: str, spec: DimensionSpec) -> DataFrame:
+    """The dimension that a full load of the feed writes, without the rest of the load."""
+    return build_dimension(staged_from(spark, folder), spec)
 
 
 def build_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return build_table(spark, folder, CATEGORIES.table)
+    return build_table(spark, folder, CATEGORIES)
 
 
 def build_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return build_table(spark, folder, CUSTOMERS.table)
+    return build_table(spark, folder, CUSTOMERS)
 
 
 def build_sellers(spark: SparkSession, folder: str) -> DataFrame:
-    return build_table(spark, folder, SELLERS.table)
+    return build_table(spark, folder, SELLERS)
 
 
 def build_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    return build_table(spark, folder, SUPPLIERS.table)
+    return build_table(spark, folder, SUPPLIERS)
 
 
 def build_stores(spark: SparkSession, folder: str) -> DataFrame:
-    return build_table(spark, folder, STORES.table)
+    return build_table(spark, folder, STORES)
 
 
 def build_pets(spark: SparkSession, folder: str) -> DataFrame:
-    return build_table(spark, folder, PETS.table)
+    return build_table(spark, folder, PETS)
 
 
 def build_products(spark: SparkSession, folder: str) -> DataFrame:
-    return build_table(spark, folder, PRODUCTS.table)
+    return build_table(spark, folder, PRODUCTS)
 
 
 def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return build_table(spark, folder, FACT_TABLE)
+    return _built(spark, folder).read(FACT_TABLE)
 
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,24 +181,9 @@ def _incremental(spark: SparkSession, folder: str, replay: str, stop_after: int
                           replay, stop_after)
 
 
-_INCREMENTAL: dict[tuple, tuple[Warehouse, list]] = {}
-
-
-def incremental_warehouse(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
-    """A copy of the stored warehouse after one incremental load of the feed (once per session)."""
-    key = (spark.sparkContext.applicationId, folder, _input_version(spark, folder))
-    if key not in _INCREMENTAL:
-        wh, summary = _incremental(spark, folder, "skip")
-        _INCREMENTAL[key] = (wh, summary.collect())
-    wh, rows = _INCREMENTAL[key]
-    return wh, spark.createDataFrame(
-        rows, "table_name string, inserted bigint, rejected bigint, skipped bigint"
-    )
-
-
 def load_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Load the feed into a copy of the stored warehouse, skipping sales already stored."""
-    _, summary = incremental_warehouse(spark, folder)
+    _, summary = _incremental(spark, folder, "skip")
     return summary
 
 

@@ -134,3 +134,11 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def demand_forecast_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.demand_forecast_by_category(_t(spark, folder))
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_lifetime_value(_t(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cohort_retention(_t(spark, folder))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from salesmart.functions.numbers import WHITE_SPACE
+from salesmart.functions.text import lower_letters
 from salesmart.model import FACT_TABLE
 from salesmart.operators.graph import connected_components
 
@@ -257,10 +259,10 @@ def email_identity_clusters(t: Tables, checkpoint: bool = True) -> DataFrame:
     """Connected components of customers linked by folded e-mail or name plus postal code."""
     c = t["dim_customers"].select(
         F.col("customer_id").cast("long").alias("id"),
-        F.lower(F.regexp_replace("email", r"^\s+|\s+$", "")).alias("_email"),
+        lower_letters(F.trim("email", F.lit(WHITE_SPACE))).alias("_email"),
         F.when(
             F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & F.col("postal_code").isNotNull(),
-            F.concat_ws("\u0001", F.lower("first_name"), F.lower("last_name"), "postal_code"),
+            F.concat_ws("\u0001", lower_letters(F.col("first_name")), lower_letters(F.col("last_name")), "postal_code"),
         ).alias("_person"),
     )
     # Each group links its members to the group's smallest id: a star, never all pairs.
@@ -309,37 +311,86 @@ def customer_segments(t: Tables) -> DataFrame:
 
 
 def demand_forecast_by_category(t: Tables, horizon: int = 3) -> DataFrame:
-    """Linear-trend forecast of monthly units and revenue per category.
+    """Forecast of monthly units and revenue per category: linear trend times the usual level of the month.
 
-    Each category's monthly history is fitted by least squares
-    (``regr_slope``/``regr_intercept``, distributed aggregates) against a
-    month index; the next ``horizon`` months are projected from the fit.
+    A category's history runs from its first sale to the latest month of all
+    sales, months without sales counting as zero, and the ``horizon`` months
+    after that latest month are projected.  The level of a calendar month, such
+    as a December peak, is what it sold in relation to the trend; a month that
+    the history lacks has level 1.
     """
+    latest = F.lit(t[FACT_TABLE].agg(F.max("sale_date")).first()[0]).cast("date")
+    last = F.year(latest) * 12 + F.month(latest) - 1
     per = t[FACT_TABLE].groupBy(
-        "product_id", F.year("sale_date").alias("y"), F.month("sale_date").alias("m")
+        "product_id", (F.year("sale_date") * 12 + F.month("sale_date") - 1).alias("idx")
     ).agg(F.sum("quantity").alias("_q"), F.sum("total_price").alias("_r"))
-    joined = (
+    monthly = (
         per.join(t["dim_products"].select("product_id", "category_id"), "product_id")
         .join(t["dim_product_categories"].select("category_id", "category_name"), "category_id")
-    )
-    monthly = joined.groupBy("category_name", "y", "m").agg(
-        F.sum("_q").cast("double").alias("units"), F.sum("_r").cast("double").alias("revenue")
-    ).withColumn("idx", F.col("y") * 12 + F.col("m") - 1)
-    fit = monthly.groupBy("category_name").agg(
-        F.regr_slope("units", "idx").alias("u_slope"), F.regr_intercept("units", "idx").alias("u_icpt"),
-        F.regr_slope("revenue", "idx").alias("r_slope"), F.regr_intercept("revenue", "idx").alias("r_icpt"),
-        F.avg("units").alias("u_avg"), F.avg("revenue").alias("r_avg"),
-        F.max("idx").alias("last_idx"), F.count(F.lit(1)).alias("history_months"),
-    )
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    out = fit.select("*", steps).withColumn("idx", F.col("last_idx") + F.col("step"))
-    units = F.coalesce(F.col("u_icpt") + F.col("u_slope") * F.col("idx"), F.col("u_avg"))
-    revenue = F.coalesce(F.col("r_icpt") + F.col("r_slope") * F.col("idx"), F.col("r_avg"))
-    return out.select(
+        .groupBy("category_name", "idx")
+        .agg(F.sum("_q").cast("double").alias("units"), F.sum("_r").cast("double").alias("revenue"))
+    )
+    months = monthly.groupBy("category_name").agg(F.min("idx").alias("_from")).select(
+        "category_name", F.explode(F.sequence("_from", last)).alias("idx"))
+    history = months.join(monthly, ["category_name", "idx"], "left").fillna(0.0, ["units", "revenue"])
+    measures = ("units", "revenue")
+    trend = history.groupBy("category_name").agg(
+        F.count(F.lit(1)).alias("history_months"),
+        *[f(m, "idx").alias(f"{m}_{name}") for m in measures
+          for name, f in (("slope", F.regr_slope), ("start", F.regr_intercept))],
+        *[F.avg(m).alias(f"{m}_avg") for m in measures],
+    )
+
+    def on_trend(m: str) -> F.Column:
+        line = F.col(f"{m}_start") + F.col(f"{m}_slope") * F.col("idx")
+        return F.greatest(F.coalesce(line, F.col(f"{m}_avg")), F.lit(0.0))
+
+    level = history.join(trend, "category_name").groupBy("category_name", (F.col("idx") % 12).alias("_month")).agg(
+        *[(F.sum(m) / F.nullif(F.sum(on_trend(m)), F.lit(0.0))).alias(f"{m}_level") for m in measures])
+    ahead = trend.select("*", F.explode(F.sequence(last + 1, last + horizon)).alias("idx")).withColumn(
+        "_month", F.col("idx") % 12)
+    return ahead.join(level, ["category_name", "_month"], "left").select(
         "category_name",
         F.floor(F.col("idx") / 12).cast("int").alias("year"),
-        (F.col("idx") % 12 + 1).cast("int").alias("month"),
-        F.greatest(units, F.lit(0.0)).alias("forecast_units"),
-        F.greatest(revenue, F.lit(0.0)).alias("forecast_revenue"),
+        (F.col("_month") + 1).cast("int").alias("month"),
+        *[F.greatest(on_trend(m) * F.coalesce(f"{m}_level", F.lit(1.0)), F.lit(0.0)).alias(f"forecast_{m}")
+          for m in measures],
         "history_months",
     )
+
+
+def customer_lifetime_value(t: Tables, horizon: int = 365) -> DataFrame:
+    """Projected spend per customer over the next ``horizon`` days: purchase rate times average check.
+
+    The rate is taken over the days since the customer's first sale, at least
+    ``horizon`` of them, so that one recent purchase isn't taken for a habit.
+    """
+    latest = t[FACT_TABLE].agg(F.max("sale_date")).first()[0]
+    per = t[FACT_TABLE].groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("sale_count"), F.min("sale_date").alias("_first"),
+        (F.sum("total_price").cast("double") / F.nullif(F.count("total_price"), F.lit(0))).alias("average_check"),
+    )
+    observed = F.greatest(F.datediff(F.lit(latest).cast("date"), "_first") + 1, F.lit(horizon))
+    return (
+        per.join(t["dim_customers"].select("customer_id"), "customer_id", "left_semi")
+        .select(F.col("customer_id").cast("long"), "sale_count", "average_check", observed.alias("observed_days"))
+        .withColumn("projected_sales", F.col("sale_count") / F.col("observed_days") * horizon)
+        .withColumn("projected_spend", F.col("projected_sales") * F.col("average_check"))
+    )
+
+
+def cohort_retention(t: Tables) -> DataFrame:
+    """Share of the customers new in a month who buy in each month from then to the latest sale."""
+    latest = F.trunc(F.lit(t[FACT_TABLE].agg(F.max("sale_date")).first()[0]).cast("date"), "month")
+    # A customer's set of months is as short as the calendar.
+    bought = t[FACT_TABLE].where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.collect_set(F.trunc("sale_date", "month")).alias("_months"))
+    active = bought.select(F.array_min("_months").alias("cohort_month"), F.explode("_months").alias("_month")).groupBy(
+        "cohort_month", "_month").agg(F.count(F.lit(1)).alias("active"))
+    cohorts = active.where("_month = cohort_month").select("cohort_month", F.col("active").alias("customers"))
+    months = cohorts.select("*", F.explode(F.sequence("cohort_month", latest, F.expr("interval 1 month"))).alias("_month"))
+    filled = months.join(active, ["cohort_month", "_month"], "left").fillna(0, ["active"])
+    return filled.select(
+        "cohort_month", F.months_between("_month", "cohort_month").cast("int").alias("months_later"),
+        "customers", "active", (F.col("active") / F.col("customers")).alias("retention"),
+    )

@@ -80,11 +80,12 @@ def key_map(dim: DataFrame, id_col: str, key: tuple[str, ...], sources: tuple[st
     )
 
 
-def resolve_sales(occurrences: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+def resolve_sales(occurrences: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join each occurrence to the five dimensions and classify it.
 
-    ``dims`` maps a dimension table name to a DataFrame holding its id and
-    natural key.  Adds the five ids, ``reason`` (first failure, null when the
+    ``keys`` maps a dimension table name to its :func:`key_map`.  Given as
+    stored tables, their shuffles lie directly under the joins, where adaptive
+    execution splits the partition of a hot product.  Adds the five ids, ``reason`` (first failure, null when the
     sale is stored) and ``key_value`` (failing key text for lookup misses).
     """
     # Only keys, measures and statuses travel through the lookups; the other
@@ -95,8 +96,7 @@ def resolve_sales(occurrences: DataFrame, dims: Mapping[str, DataFrame]) -> Data
         "total_price", "total_status", *key_columns,
     )
     for id_col, spec, sources in FACT_LOOKUPS:
-        mapping = key_map(dims[spec.table], id_col, spec.key, sources)
-        out = out.join(mapping, list(sources), "left")
+        out = out.join(keys[spec.table], list(sources), "left")
     checks = []
     for (id_col, spec, sources), reason in zip(FACT_LOOKUPS, REJECT_REASONS):
         if len(sources) == 1:

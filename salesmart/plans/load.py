@@ -23,7 +23,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -68,7 +68,17 @@ class NoUsableFile(RuntimeError):
 
 
 class RejectedRows(RuntimeError):
-    """Raised in ``on_error="fail"`` mode when any row breaks a rule; nothing is written."""
+    """Raised in ``on_error="fail"`` mode when a row breaks a table's rule; nothing is written."""
+
+
+def ordinary_reject() -> Column:
+    """Quarantine rows that no load stores or fails on.
+
+    These are product rows with a number that can't be read or without a
+    review count, and sales of which a dimension member is missing.
+    """
+    no_number = (F.col("rule") == "number") | ((F.col("column_name") == "reviews") & (F.col("rule") == "required"))
+    return ((F.col("table_name") == PRODUCTS.table) & no_number) | (F.col("rule") == "lookup")
 
 
 def stored_state(
@@ -211,11 +221,16 @@ def plan_sales(
     staged: DataFrame, stored: dict[str, DataFrame], members: dict[str, DataFrame]
 ) -> DataFrame:
     """Distinct-sale occurrences resolved against stored plus new members."""
-    lookups = {
-        spec.table: _id_and_key(stored[spec.table], members[spec.table], spec)
-        for _, spec, _ in FACT_LOOKUPS
+    return facts.resolve_sales(facts.sale_occurrences(staged), lookup_keys(stored, members))
+
+
+def lookup_keys(stored: dict[str, DataFrame], members: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each dimension that a sale refers to, the id of every stored or new natural key."""
+    return {
+        spec.table: facts.key_map(
+            _id_and_key(stored[spec.table], members[spec.table], spec), id_col, spec.key, sources)
+        for id_col, spec, sources in FACT_LOOKUPS
     }
-    return facts.resolve_sales(facts.sale_occurrences(staged), lookups)
 
 
 def plan_facts(
@@ -330,8 +345,13 @@ def execute_load(
     built = _in_parallel({s.table: (lambda s=s: build(s)) for s in DIMENSIONS})
     plan.new_rows = {t: b[0] for t, b in built.items()}
     rejected_named = [(f"rejected:{t}", b[1]) for t, b in built.items()]
+    keys = _in_parallel({
+        t: (lambda t=t, df=df: warehouse.stage(batch, f"_keys_{t}", df))
+        for t, df in lookup_keys(stored, plan.new_rows).items()
+    })
     first = _in_parallel({
-        "_resolved": lambda: warehouse.stage(batch, "_resolved", plan_sales(staged, stored, plan.new_rows)),
+        "_resolved": lambda: warehouse.stage(
+            batch, "_resolved", facts.resolve_sales(facts.sale_occurrences(staged), keys)),
         "_rejected": lambda: _count_all(spark, rejected_named),
     })
     plan.resolved = first["_resolved"]
@@ -345,7 +365,7 @@ def execute_load(
     })
     plan.new_rows[FACT_TABLE] = outputs[FACT_TABLE]
     rejects = outputs["quarantine"]
-    if on_error == "fail" and rejects.limit(1).count() > 0:
+    if on_error == "fail" and rejects.where(~ordinary_reject()).limit(1).count() > 0:
         warehouse.drop_work(batch)
         raise RejectedRows("rows break warehouse rules; nothing was written")
     named = [(f"inserted:{t}", df) for t, df in plan.new_rows.items()]

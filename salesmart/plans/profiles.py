@@ -7,11 +7,14 @@ by column, so every column is profiled in the same shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import day_in_layout
 from salesmart.functions.missing import normalize_missing
-from salesmart.model import FEED_COLUMN_LIMITS, LOADER_COLUMNS, PRODUCTS, SRC_FILE, SRC_ROW
+from salesmart.model import DATE_COLUMNS, FEED_COLUMN_LIMITS, LOADER_COLUMNS, PRODUCTS, SRC_FILE, SRC_ROW
 from salesmart.plans import dimensions as dims
 from salesmart.plans.facts import sale_occurrences
 from salesmart.plans.staging import DAY_COLUMNS, clean_rows
@@ -230,3 +233,67 @@ def key_conflicts(staged: DataFrame) -> DataFrame:
         "entity", "natural_key", "column_name", F.col("distinct_values").cast("long"),
         F.col("_first.value").alias("first_value"),
     )
+
+
+def supplier_scorecard(staged: DataFrame, lineage: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per supplier named in the feed: products, rows, stored sales, their revenue and rejected rows.
+
+    ``lineage`` and ``rejects`` are the ``sale_lineage`` and ``quarantine``
+    tables of the load; a repeated sale counts for the supplier of its first row.
+    """
+    fate = (
+        lineage.where(F.col("reason").isNull()).select(SRC_FILE, SRC_ROW, F.lit(1).alias("_stored"), F.lit(0).alias("_rejected"))
+        .unionByName(rejects.select(SRC_FILE, SRC_ROW, F.lit(0).alias("_stored"), F.lit(1).alias("_rejected")))
+        .groupBy(SRC_FILE, SRC_ROW).agg(F.max("_stored").alias("_stored"), F.max("_rejected").alias("_rejected"))
+    )
+    rows = staged.where(F.col("supplier_email").isNotNull()).select(
+        SRC_FILE, SRC_ROW, "supplier_email", "product_name", "total_price")
+    # Grouping by product first lets a supplier's distinct products be counted without a second shuffle of its rows.
+    per_product = rows.join(fate, [SRC_FILE, SRC_ROW], "left").groupBy("supplier_email", "product_name").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_stored").alias("_s"), F.sum("_rejected").alias("_x"),
+        F.sum(F.when(F.col("_stored") == 1, F.col("total_price"))).alias("_r"),
+    )
+    zero = F.lit(0).cast("long")
+    return per_product.groupBy("supplier_email").agg(
+        F.count("product_name").alias("products"),
+        F.sum("_n").alias("feed_rows"),
+        F.coalesce(F.sum("_s"), zero).alias("sale_count"),
+        F.coalesce(F.sum("_r"), zero).cast("decimal(20,2)").alias("revenue"),
+        F.coalesce(F.sum("_x"), zero).alias("rejected_rows"),
+    ).withColumn("rejected_share", F.col("rejected_rows") / F.col("feed_rows"))
+
+
+def date_layouts(feed: Feed, layouts: Sequence[str]) -> DataFrame:
+    """Per file and date column, the layout that most values fit, and how the others read.
+
+    The earlier of ``layouts`` wins a tie.  A value that doesn't fit the
+    prevailing layout is read by the first that it fits.  All layouts are
+    tried in one pass; the prevailing one is chosen from the counts.
+    """
+    cells = normalize_missing(feed.rows.select(SRC_FILE, *DATE_COLUMNS), DATE_COLUMNS).select(
+        SRC_FILE, F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in DATE_COLUMNS])).alias("_c"),
+    ).select(SRC_FILE, "_c.*").where(F.trim("value") != "")
+    days = [F.col(f"_d{i}") for i in range(len(layouts))]
+    read = cells.select(SRC_FILE, "column_name", *[
+        day_in_layout(F.col("value"), layout).alias(f"_d{i}") for i, layout in enumerate(layouts)])
+    any_day = F.coalesce(*days)
+    per = read.groupBy(SRC_FILE, "column_name").agg(
+        F.count(F.lit(1)).alias("date_values"), F.count(any_day).alias("_read"),
+        F.array(*[
+            F.struct(F.count(d).alias("fits"), (-F.lit(i)).alias("order"), F.lit(layout).alias("layout"),
+                     F.min(F.coalesce(d, any_day)).alias("first_day"), F.max(F.coalesce(d, any_day)).alias("last_day"))
+            for i, (d, layout) in enumerate(zip(days, layouts))]).alias("_by"),
+    ).withColumn("_best", F.array_max("_by"))
+    fits = F.col("_best.fits")
+    wanted = feed.files.select(F.col("file_name"), F.explode(F.array(*map(F.lit, DATE_COLUMNS))).alias("column_name"))
+    zero = F.lit(0).cast("long")
+    return wanted.join(per.withColumnRenamed(SRC_FILE, "file_name"), ["file_name", "column_name"], "left").select(
+        "file_name", "column_name",
+        F.coalesce("date_values", zero).alias("date_values"),
+        F.when(fits > 0, F.col("_best.layout")).alias("layout"),
+        F.coalesce((fits > 0) & (F.size(F.filter("_by", lambda b: b["fits"] == F.col("_best.fits"))) > 1), F.lit(False)).alias("ambiguous"),
+        F.coalesce(F.col("_read") - fits, zero).alias("other_values"),
+        F.coalesce(F.col("date_values") - F.col("_read"), zero).alias("bad_values"),
+        "_best.first_day", "_best.last_day",
+    )

@@ -260,7 +260,37 @@ FROM fact_sales
 GROUP BY sale_date, customer_id, seller_id, product_id, store_id, pet_id, quantity, total_price
 """
 
+CUSTOMER_LIFETIME_VALUE = """
+WITH per AS (
+  SELECT customer_id, COUNT(*) AS sale_count, CAST(AVG(CAST(total_price AS DOUBLE)) AS DOUBLE) AS average_check,
+         GREATEST((SELECT MAX(sale_date) FROM fact_sales) - MIN(sale_date) + 1, 365) AS observed_days
+  FROM fact_sales JOIN dim_customers USING (customer_id) GROUP BY customer_id)
+SELECT customer_id, sale_count, average_check, observed_days,
+       sale_count / observed_days * 365 AS projected_sales,
+       sale_count / observed_days * 365 * average_check AS projected_spend
+FROM per
+"""
+
+COHORT_RETENTION = """
+WITH firsts AS (
+  SELECT customer_id, date_trunc('month', MIN(sale_date)) AS cohort FROM fact_sales
+  WHERE customer_id IS NOT NULL GROUP BY customer_id),
+months AS (
+  SELECT DISTINCT date_trunc('month', sale_date) AS month, customer_id FROM fact_sales WHERE customer_id IS NOT NULL),
+grid AS (
+  SELECT cohort, COUNT(*) AS customers,
+         UNNEST(generate_series(cohort, (SELECT date_trunc('month', MAX(sale_date)) FROM fact_sales), INTERVAL 1 MONTH)) AS month
+  FROM firsts GROUP BY cohort)
+SELECT CAST(g.cohort AS DATE) AS cohort_month, CAST(date_diff('month', g.cohort, g.month) AS INTEGER) AS months_later,
+       g.customers, COUNT(m.customer_id) AS active, COUNT(m.customer_id) / g.customers AS retention
+FROM grid g LEFT JOIN (SELECT cohort, month, customer_id FROM months JOIN firsts USING (customer_id)) m
+  ON m.cohort = g.cohort AND m.month = g.month
+GROUP BY g.cohort, g.month, g.customers
+"""
+
 REPORT_SQL: dict[str, str] = {
+    "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE,
+    "cohort_retention": COHORT_RETENTION,
     "table_row_counts": TABLE_ROW_COUNTS,
     "sales_by_category": SALES_BY_CATEGORY,
     "revenue_by_category": REVENUE_BY_CATEGORY,

@@ -89,6 +89,40 @@ def test_fail_mode_writes_nothing(spark, scratch):
         _load(spark, scratch, feed, on_error="fail")
 
 
+def test_fail_mode_leaves_out_unreadable_products_and_sales_without_members(spark, scratch):
+    feed = make_feed(spark, {"MOCK_DATA.csv": [row(), row(product_name="Leash", product_price="abc")]})
+    wh, summary = _load(spark, scratch, feed, on_error="fail")
+    assert [p.product_name for p in wh.read("dim_products").collect()] == ["Kibble"]
+    assert (summary["fact_sales"].inserted, summary["fact_sales"].rejected) == (1, 1)
+
+
+def test_dimensions_built_alone_equal_those_of_a_full_load(spark, data_dir):
+    from salesmart.jobs import load
+    from salesmart.model import DIMENSIONS
+
+    folder = f"{data_dir}/sf0.001"
+    wh = load.built_warehouse(spark, folder)
+    for spec in DIMENSIONS:
+        got = load.build_table(spark, folder, spec)
+        assert got.schema.simpleString() == wh.read(spec.table).schema.simpleString()
+        assert sorted(map(str, got.collect())) == sorted(map(str, wh.read(spec.table).collect())), spec.table
+
+
+def test_supplier_scorecard(spark, scratch):
+    from salesmart.plans.profiles import supplier_scorecard
+    from salesmart.plans.load import LINEAGE_SCHEMA
+    from salesmart.plans.staging import stage_feed
+
+    feed = make_feed(spark, {"MOCK_DATA.csv": [
+        row(), row(), row(product_name="Leash", sale_total_price="7.25"), row(customer_email="b@example.com", sale_total_price="x"),
+        row(supplier_email="other@example.com", product_name=None), row(supplier_email="NA")]})
+    wh, _ = _load(spark, scratch, feed)
+    card = supplier_scorecard(stage_feed(feed), wh.read_extra("sale_lineage", LINEAGE_SCHEMA), wh.read_extra("quarantine", _qs()))
+    assert sorted(tuple(r) for r in card.collect()) == [
+        ("other@example.com", 0, 1, 0, Decimal("0.00"), 1, 1.0),
+        ("sup@example.com", 2, 4, 2, Decimal("12.25"), 1, 0.25)]
+
+
 def test_replay_skip_append_and_resume(spark, scratch):
     feed = make_feed(spark, {
         "MOCK_DATA.csv": [row(), row(customer_email="b@example.com", sale_date="2021-05-05")],
