@@ -4,8 +4,8 @@ Input order is data: every feed row carries ``src_file`` and ``src_row`` and
 "first" means smallest ``(src_file, src_row)``.  Both operators here avoid a
 single-partition window over data rows:
 
-* :func:`first_per_key` keeps the first whole row per key with a hash
-  aggregate of ``min(struct(src_file, src_row, ...))``.  The aggregate is
+* :func:`first_per_key` keeps the first whole row per key with an
+  aggregate (sorted, as its values are text) of ``min(struct(src_file, src_row, ...))``.  The aggregate is
   combined map-side, so a key that holds a third of all rows is reduced to one
   row per input partition before the shuffle.
 * :func:`assign_ids` numbers rows 1, 2, ... in feed order.  Rows are numbered

@@ -240,8 +240,8 @@ def plan_facts(
     sales = facts.stored_sales(resolved)
     if replay == "skip":
         measures = [c for c in FACT_COLUMNS if c != "sale_id"]
-        # Only stored facts on the incoming sales' days can match; the day set is at most
-        # one row per calendar day, so this semi-join prunes the stored history cheaply.
+        # Only stored facts on the incoming sales' days can match.  The stored history is
+        # still read once, but the rest of it is gone before the wide comparison shuffles.
         days = sales.select("sale_date").distinct()
         candidates = stored_facts.join(days, "sale_date", "left_semi")
         seen = candidates.select(*[F.col(c).alias(f"_stored_{c}") for c in measures]).distinct()
