@@ -36,6 +36,11 @@ def label(bucket: np.ndarray, key: np.ndarray) -> np.ndarray:
     return texts.mix((bucket.astype(np.uint64) << np.uint64(32)) | key.astype(np.uint64)) >> np.uint64(8)
 
 
+def commonness(holders: np.ndarray | int) -> np.ndarray:
+    """The top byte of a key's label: it rises with the number of texts that hold the key, up to 60,000."""
+    return np.minimum(255, 16 * np.log2(holders)).astype(np.uint8)
+
+
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
 
@@ -118,7 +123,7 @@ def _answer(table: pa.Table) -> pa.Table:
     total = np.add.reduceat(held, first)
     counts = np.empty(len(every), np.int64)
     counts[order] = np.repeat(total, np.diff(np.r_[first, len(every)]))
-    common = np.minimum(255, 16 * np.log2(counts)).astype(np.uint8)
+    common = commonness(counts)
     at, out = 0, []
     for row, k, t in zip(rows, keys, said, strict=True):
         own = slice(at, at + len(k))

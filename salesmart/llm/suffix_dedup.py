@@ -7,6 +7,11 @@ in the bucket of its anchor.  There the suffixes that start in the stretches
 are sorted by their first `length` bytes.  Neighbours in suffix order with
 that long a common prefix are copies, and the one in the document with the
 smallest id is the longest previous factor's source: it stays, the others go.
+
+At the edges of a passage the stretches also hold the text beside it, so they
+differ in every document and would all fill the bucket of their anchor.  The
+strings of anchors that many documents hold are therefore matched one by one,
+by hash, each in a bucket of its own hash.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm import texts
-from salesmart.llm.shared import bucket_count, bucket_of, label, shared_keys, slices
+from salesmart.llm.shared import bucket_count, bucket_of, commonness, label, shared_keys, slices
 
 LENGTH = 50
 GRAM = 20
@@ -29,8 +34,11 @@ BLOCK_ROWS = 512
 #: Bytes of text behind one bucket, whose suffixes are sorted in memory.
 BUCKET_BYTES = 2 << 20
 PARTS = 5
+#: Texts that must hold an anchor for its strings to be matched one by one.
+HOLDERS = 4096
 
-_STRETCHES = "bucket int, block long, texts binary, ids binary, starts binary, sizes binary, data binary"
+#: Strings matched one by one have `anchors`, and hashes as `data`; spans that are already found have no `data`.
+_STRETCHES = "bucket int, block long, texts binary, ids binary, starts binary, sizes binary, anchors binary, data binary"
 _KEPT = "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept_sha256 string, text string, row long"
 
 
@@ -78,14 +86,41 @@ def from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+def first_holders(ids: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order by keys (the last one first) and id, where in it new keys begin, and in it the smallest id with the same keys."""
+    order = np.lexsort((ids, *keys))
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[order][1:] != key[order][:-1]
+    return order, new, ids[order][new][np.cumsum(new) - 1]
+
+
+def joined(text: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """Text, start and end of each run of strings that start at consecutive bytes."""
+    order = np.lexsort((start, text))
+    text, start = text[order], start[order]
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1)
+    return np.stack([text[new], start[new], start[np.roll(new, -1)] + length], 1)
+
+
+def _runs(x: np.ndarray) -> list[tuple[int, int]]:
+    """Bounds of the runs of equal values."""
+    cuts = [0, *(np.flatnonzero(x[1:] != x[:-1]) + 1).tolist(), len(x)]
+    return list(zip(cuts[:-1], cuts[1:], strict=True)) if len(x) else []
+
+
 @texts.frugal
 def _send(length: int, buckets: int, docs: pa.Table, shared: pa.Table) -> pa.Table:
-    """Of one block: stretches that may repeat, each once with its smallest document id, to their buckets."""
+    """Of one block: what may repeat, each stretch or string once with its smallest document id, to its bucket."""
     out = []
     if not len(docs):
         return _rows(_STRETCHES, out)
     known, _ = texts.buffer(shared["shared"])
-    known = np.unique(known.view(np.uint64) & np.uint64((1 << 56) - 1)) if len(known) else np.zeros(0, np.uint64)
+    known = np.unique(known.view(np.uint64)) if len(known) else np.zeros(0, np.uint64)
+    many = (known >> np.uint64(56)) >= commonness(HOLDERS)
+    few, many = (known[x] & np.uint64((1 << 56) - 1) for x in (~many, many))
     block = docs["block"][0].as_py()
     place, names = docs["row"].to_numpy() % BLOCK_ROWS, docs["id"].to_numpy()
     column = docs["text"].combine_chunks()
@@ -95,22 +130,38 @@ def _send(length: int, buckets: int, docs: pa.Table, shared: pa.Table) -> pa.Tab
         data, offsets = texts.buffer(part)
         anchor, text, first, last = stretches(part, length)
         bucket = bucket_of(anchor, buckets)
-        keep = np.isin(label(bucket, anchor & np.uint64(0xFFFFFFFF)), known)
+        labels = label(bucket, anchor & np.uint64(0xFFFFFFFF))
+        prefix = texts.prefix_hashes(data)
+
+        spread = np.isin(labels, many)
+        n = (last - first + 1)[spread]
+        start = np.repeat(first[spread] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        holder, under = np.repeat(text[spread], n), np.repeat(anchor[spread].astype(np.uint32), n)
+        at = offsets[holder] + start
+        same = texts.span_hashes(prefix, at, at + length)
+        ids, own = names[a:b][holder], place[a:b][holder]
+        order, _, lowest = first_holders(ids, under, same)
+        repeats = ids[order] > lowest
+        done.append(joined(own[order[repeats]], start[order[repeats]], length))
+        order = order[~repeats]
+        to = bucket_of(same[order], buckets)
+        for i, j in _runs(to):
+            sent = order[i:j]
+            out.append({"bucket": int(to[i]), "block": block, "texts": planes(own[sent].astype(np.uint16)), "ids": planes(ids[sent]),
+                        "starts": planes(start[sent]), "anchors": planes(under[sent]), "data": planes(same[sent])})
+
+        keep = np.isin(labels, few)
         bucket, text, first, size = bucket[keep], text[keep], first[keep], (last - first)[keep] + length
         at = offsets[text] + first
-        same = texts.span_hashes(texts.prefix_hashes(data), at, at + size) if len(at) else np.zeros(0, np.uint64)
+        same = texts.span_hashes(prefix, at, at + size)
         ids, own = names[a:b][text], place[a:b][text]
-        order = np.lexsort((ids, same, bucket))
-        new = np.ones(len(order), bool)
-        new[1:] = (same[order][1:] != same[order][:-1]) | (bucket[order][1:] != bucket[order][:-1])
-        lowest = ids[order][new][np.cumsum(new) - 1] if len(order) else ids
+        order, _, lowest = first_holders(ids, same, bucket)
         repeats = ids[order] > lowest  # an earlier document of the block has the same stretch
         gone = order[repeats]
         done.append(np.stack([own[gone], first[gone], first[gone] + size[gone]], 1))
         order = order[~repeats]
         to = bucket[order]
-        cuts = np.flatnonzero(np.r_[True, to[1:] != to[:-1]]) if len(to) else []
-        for i, j in zip(cuts, [*cuts[1:], len(to)], strict=True):
+        for i, j in _runs(to):
             sent = order[i:j]
             n = size[sent]
             held = data[np.repeat(at[sent] - np.cumsum(n) + n, n) + np.arange(n.sum())]
@@ -145,23 +196,32 @@ def earliest(data: np.ndarray, starts: np.ndarray, ids: np.ndarray, length: int)
     return out
 
 
-@texts.frugal
-def _match(length: int, table: pa.Table) -> pa.Table:
-    """Of one bucket: the parts of its stretches that an earlier document has, back to their blocks."""
-    through = table.filter(pc.is_null(table["data"]))
-    asked = table.filter(pc.is_valid(table["data"]))
-    if not len(asked):
-        return through
-    join = lambda name, kind: np.concatenate([from_planes(x, kind) for x in asked[name].to_pylist()])
-    own, ids, first, size = join("texts", np.uint16), join("ids", np.int64), join("starts", np.int64), join("sizes", np.int64)
+def _column(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([from_planes(x, kind) for x in table[name].to_pylist()])
+
+
+def _blocks(table: pa.Table) -> np.ndarray:
+    return np.repeat(table["block"].to_numpy(), [len(x) // 2 for x in table["texts"].to_pylist()])
+
+
+def _match_strings(length: int, asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Block and span of each string that an earlier document has, by hash and anchor."""
+    ids = _column(asked, "ids", np.int64)
+    order, _, lowest = first_holders(ids, _column(asked, "anchors", np.uint32), _column(asked, "data", np.uint64))
+    gone = order[ids[order] > lowest]
+    start = _column(asked, "starts", np.int64)[gone]
+    return _blocks(asked)[gone], np.stack([_column(asked, "texts", np.uint16)[gone].astype(np.int64), start, start + length], 1)
+
+
+def _match_stretches(length: int, asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Block and span of each part of a stretch that an earlier document has."""
+    own, ids, first, size = (_column(asked, *c) for c in (("texts", np.uint16), ("ids", np.int64), ("starts", np.int64), ("sizes", np.int64)))
     data = np.frombuffer(b"".join(asked["data"].to_pylist()), np.uint8)
-    block = np.repeat(asked["block"].to_numpy(), [len(x) // 2 for x in asked["texts"].to_pylist()])
     at = np.cumsum(size) - size
     same = texts.span_hashes(texts.prefix_hashes(data), at, at + size)
-    order = np.lexsort((ids, same))
-    new = np.r_[True, same[order][1:] != same[order][:-1]]
+    order, new, low = first_holders(ids, same)
     lowest = np.empty(len(ids), np.int64)
-    lowest[order] = ids[order][new][np.cumsum(new) - 1]
+    lowest[order] = low
     whole = ids > lowest
     # Equal stretches are sorted once; their first holder may still repeat parts of other stretches.
     once = order[new]
@@ -184,12 +244,22 @@ def _match(length: int, table: pa.Table) -> pa.Table:
     which = np.concatenate([np.flatnonzero(whole), *(h[0] for h in held)])
     low = np.concatenate([np.zeros(whole.sum(), np.int64), *(h[1] for h in held)])
     high = np.concatenate([size[whole], *(h[2] for h in held)])
-    spans = np.stack([own[which].astype(np.int64), first[which] + low, first[which] + high], 1)
-    order = np.argsort(block[which], kind="stable")
-    to, spans = block[which][order], spans[order]
-    cuts = np.flatnonzero(np.r_[True, to[1:] != to[:-1]]) if len(to) else []
-    rows = [{"bucket": 0, "block": int(to[i]), "starts": spans[i:j].tobytes()} for i, j in zip(cuts, [*cuts[1:], len(to)], strict=True)]
-    return pa.concat_tables([through, _rows(_STRETCHES, rows)])
+    return _blocks(asked)[which], np.stack([own[which].astype(np.int64), first[which] + low, first[which] + high], 1)
+
+
+@texts.frugal
+def _match(length: int, table: pa.Table) -> pa.Table:
+    """Of one bucket: the parts of its stretches and strings that an earlier document has, back to their blocks."""
+    out = [table.filter(pc.is_null(table["data"]))]
+    asked = table.filter(pc.is_valid(table["data"]))
+    alone = pc.is_valid(asked["anchors"])
+    for match, part in ((_match_strings, asked.filter(alone)), (_match_stretches, asked.filter(pc.invert(alone)))):
+        if len(part):
+            block, spans = match(length, part)
+            order = np.argsort(block, kind="stable")
+            block, spans = block[order], spans[order]
+            out.append(_rows(_STRETCHES, [{"bucket": 0, "block": int(block[i]), "starts": spans[i:j].tobytes()} for i, j in _runs(block)]))
+    return pa.concat_tables(out)
 
 
 def union(spans: np.ndarray) -> np.ndarray:

@@ -6,10 +6,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, fingerprints, packing, quality_classifier, sharding, suffix_dedup, toxicity
+from salesmart.llm import decontamination, fingerprints, packing, quality_classifier, sharding, shared, suffix_dedup, toxicity
 
 SCHEMA = "doc_id long, text string, start string, size string"
 
@@ -46,6 +47,36 @@ def test_repeats_equal_a_search_for_every_string(spark, rows):
     assert suffix_dedup.drop_repeats(frame(spark, [])).collect() == []
 
 
+def around_one_passage(n):
+    """Invented texts that differ in all but one passage, as bytes beside it do in real ones."""
+    rng = np.random.default_rng(4)
+    word = lambda size: "".join(rng.choice(list("abcdefghij "), size))
+    passage = word(120)
+    return [(i, word(60) + passage[i % 3 :] + word(60)) for i in rng.permutation(n).tolist()]
+
+
+def test_a_passage_of_many_documents_is_cut_from_all_but_the_first(spark):
+    rows = around_one_passage(suffix_dedup.HOLDERS + 500)
+    got = {r.doc_id: r.removed for r in suffix_dedup.drop_repeats(frame(spark, rows)).collect()}
+    seen: set[str] = set()
+    for i, text in sorted(rows):
+        strings = [text[a : a + 50] for a in range(len(text) - 49)]
+        assert {b for s in got[i] for b in range(s.start, s.end)} == {b for a, s in enumerate(strings) if s in seen for b in range(a, a + 50)}
+        seen.update(strings)
+
+
+def test_edges_of_a_common_passage_spread_over_all_buckets():
+    rows, buckets = around_one_passage(500), 64
+    texts = pa.array([t for _, t in rows])
+    anchors, text, *_ = suffix_dedup.stretches(texts, 50)
+    anchors = np.array([a for a in np.unique(anchors) if len(np.unique(text[anchors == a])) > 1])
+    labels = shared.label(shared.bucket_of(anchors, buckets), anchors & np.uint64(0xFFFFFFFF)) | np.uint64(255 << 56)  # held by 60,000 texts or more
+    docs = pa.table({"row": range(500), "block": [0] * 500, "id": [i for i, _ in rows], "text": texts})
+    sent = suffix_dedup._send(50, buckets, docs, pa.table({"shared": [labels.tobytes()]})).to_pandas().dropna(subset="data")
+    sizes = sent["data"].map(len).groupby(sent["bucket"]).sum()
+    assert len(sizes) == buckets and sizes.max() < 3 * sizes.mean()
+
+
 def test_rows_of_one_id_do_not_remove_each_other(spark):
     text = "0123456789" * 3 + "abcdefghijklmnopqrstuvwxyz"
     got = suffix_dedup.drop_repeats(frame(spark, [(1, text), (1, text), (2, text)])).orderBy("doc_id").collect()
