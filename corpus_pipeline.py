@@ -17,6 +17,8 @@ from salesmart.llm.jaccard_join import jaccard_join
 from salesmart.session import scratch_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+#: Words of the shortest benchmark item that gives a document away; fewer are often common wording.
+TELLING_WORDS = 8
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,9 +42,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents with ten words in a row of a benchmark item; shorter items prove nothing here."""
-    found = decontamination.find_phrases(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    leaks = found.where(F.exists("matches", lambda m: m["end"] - m["start"] >= decontamination.WORDS)).select("doc_id")
+    """Drop documents with ten words in a row of a benchmark item, or all of an item of eight or nine."""
+    words = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet").where(words >= TELLING_WORDS)
+    leaks = decontamination.find_phrases(docs, benchmark).where(F.size("matches") > 0).select("doc_id")
     return docs.select(COLUMNS).join(leaks, "doc_id", "left_anti")
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from salesmart.llm import decontamination, fingerprints, packing, quality_classifier, sharding, shared, suffix_dedup, toxicity
 
 SCHEMA = "doc_id long, text string, start string, size string"
@@ -105,6 +106,15 @@ def test_phrases_equal_a_search_word_by_word(spark, monkeypatch, rows, query_byt
         assert got[i] == (len(words), len(hit), sorted(found))
 
 
+def test_pipeline_drops_documents_with_a_short_item_whole(spark, scratch):
+    """Invented items of 8, 7, 2 and 12 words."""
+    items = ["Which Émile wrote the 3 books named here?", "one two three four five six seven", "no no", "a b c d e f g h i j k l"]
+    spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = [f"so: {items[0]} yes", "which Émile wrote the 3 books named", items[1], "no " * 12, "x b c d e f g h i j k", "a b c d e f g h i", None]
+    docs = spark.createDataFrame([(i, t, "en", "web", 1) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()) == [1, 2, 3, 5, 6]
+
+
 def test_proximity_finds_words_in_any_order(spark):
     docs = frame(spark, [(1, "one red two green three blue"), (2, "blue then green and red"), (3, "red " + "far " * 20 + "green blue"), (4, "red green"), (5, "blue")])
     benchmark = spark.createDataFrame([("x", "Red green blue")], "item_id string, text string")
