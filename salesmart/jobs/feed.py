@@ -64,7 +64,7 @@ def sale_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct sales a full load from empty cannot store, with the first reason."""
     from salesmart.jobs.load import built_warehouse
 
-    lineage = built_warehouse(spark, folder).read_extra("sale_lineage", LINEAGE_SCHEMA)
+    lineage = built_warehouse(spark, folder).read("sale_lineage", LINEAGE_SCHEMA)
     return lineage.where(F.col("reason").isNotNull()).select(SRC_FILE, SRC_ROW, "reason", "key_value")
 
 
@@ -73,7 +73,7 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     from salesmart.jobs.load import built_warehouse
 
     screen = _screen(feed_from(spark, folder))
-    lineage = built_warehouse(spark, folder).read_extra("sale_lineage", LINEAGE_SCHEMA)
+    lineage = built_warehouse(spark, folder).read("sale_lineage", LINEAGE_SCHEMA)
     occ = lineage.groupBy(F.col(SRC_FILE).alias("file_name")).agg(
         F.count(F.lit(1)).alias("first_occurrences"),
         F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("facts"),
@@ -179,14 +179,14 @@ def sale_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct sale of a full load: its first feed line, copies and why it was not stored."""
     from salesmart.jobs.load import built_warehouse
 
-    return built_warehouse(spark, folder).read_extra("sale_lineage", LINEAGE_SCHEMA)
+    return built_warehouse(spark, folder).read("sale_lineage", LINEAGE_SCHEMA)
 
 
 def supplier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Products, sales, revenue and rejected rows per supplier named in the feed, after a full load."""
     from salesmart.jobs.load import built_warehouse, feed_rejects
 
-    lineage = built_warehouse(spark, folder).read_extra("sale_lineage", LINEAGE_SCHEMA)
+    lineage = built_warehouse(spark, folder).read("sale_lineage", LINEAGE_SCHEMA)
     return profiles.supplier_scorecard(staged_from(spark, folder), lineage, feed_rejects(spark, folder))
 
 

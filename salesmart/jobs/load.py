@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.jobs.common import feed_from, staged_from
+from salesmart.jobs.common import feed_from, snapshot_from, staged_from
 from salesmart.model import (
     CATEGORIES,
     CUSTOMERS,
@@ -28,16 +28,11 @@ from salesmart.sources.warehouse import Warehouse
 
 def load_feed(
     spark: SparkSession, feed: Feed, root: str, replay: str = "skip", on_error: str = "quarantine",
-    require_empty: bool = False, stop_after: int | None = None,
+    require_empty: bool = False,
 ) -> tuple[Warehouse, DataFrame]:
     """Load ``feed`` into the warehouse at ``root``; returns it and the load summary."""
     wh = Warehouse(spark, root)
-    wh.create()
-    summary = loads.execute_load(
-        spark, feed, wh, replay=replay, on_error=on_error,
-        require_empty=require_empty, stop_after=stop_after,
-    )
-    return wh, summary
+    return wh, loads.execute_load(spark, feed, wh, replay=replay, on_error=on_error, require_empty=require_empty)
 
 
 def load_warehouse_from_csv(
@@ -53,21 +48,20 @@ def load_warehouse_from_csv(
 
 
 def load_into_copy(
-    spark: SparkSession, feed: Feed, snapshot: dict[str, DataFrame], root: str, replay: str,
-    stop_after: int | None = None,
+    spark: SparkSession, feed: Feed, snapshot: dict[str, DataFrame], root: str, replay: str
 ) -> tuple[Warehouse, DataFrame]:
     """Start a warehouse at ``root`` from ``snapshot`` tables, then load ``feed`` into it."""
     start_from_snapshot(spark, snapshot, root)
-    return load_feed(spark, feed, root, replay=replay, stop_after=stop_after)
+    return load_feed(spark, feed, root, replay=replay)
 
 
 def start_from_snapshot(spark: SparkSession, snapshot: dict[str, DataFrame], root: str) -> Warehouse:
-    """Create a warehouse at ``root`` holding the ``snapshot`` tables (empty tables only)."""
+    """The warehouse at ``root``, which starts with the ``snapshot`` tables if nothing is stored there yet."""
     wh = Warehouse(spark, root)
-    wh.create()
-    for table in WAREHOUSE_TABLES:
-        if wh.read(table).limit(1).count() == 0:
-            wh.append(table, snapshot[table], "snapshot")
+    if not wh.batches():
+        for table in WAREHOUSE_TABLES:
+            wh.stage("snapshot", table, snapshot[table])
+        wh.commit(dict.fromkeys(WAREHOUSE_TABLES, "snapshot"))
     return wh
 
 
@@ -140,7 +134,7 @@ def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine a full load writes: one row per broken (row, table, column)."""
     wh = _built(spark, folder)
-    return wh.read_extra("quarantine", loads.QUARANTINE_SCHEMA).select(
+    return wh.read("quarantine", loads.QUARANTINE_SCHEMA).select(
         "src_file", "src_row", "table_name", "column_name", "rule"
     )
 
@@ -172,13 +166,9 @@ def row_counts(wh: Warehouse) -> DataFrame:
     return out
 
 
-def _incremental(spark: SparkSession, folder: str, replay: str, stop_after: int | None = None,
-                 root: str | None = None) -> tuple[Warehouse, DataFrame]:
-    from salesmart.jobs.common import snapshot_from
-
-    root = root or scratch_path(spark, "warehouse")
-    return load_into_copy(spark, feed_from(spark, folder), snapshot_from(spark, folder), root,
-                          replay, stop_after)
+def _incremental(spark: SparkSession, folder: str, replay: str) -> tuple[Warehouse, DataFrame]:
+    root = scratch_path(spark, "warehouse")
+    return load_into_copy(spark, feed_from(spark, folder), snapshot_from(spark, folder), root, replay)
 
 
 def load_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,14 +182,3 @@ def load_replay_append(spark: SparkSession, folder: str) -> DataFrame:
     _, summary = _incremental(spark, folder, "append")
     return summary.select("table_name", "inserted", "rejected")
 
-
-def resume_load(spark: SparkSession, folder: str, stop_after: int) -> DataFrame:
-    """Run an incremental load that stops after ``stop_after`` table writes, then rerun it.
-
-    Returns the final row count of every table, which equals that of one
-    uninterrupted load.
-    """
-    root = scratch_path(spark, "warehouse")
-    _incremental(spark, folder, "skip", stop_after=stop_after, root=root)
-    wh, _ = _incremental(spark, folder, "skip", root=root)
-    return row_counts(wh)

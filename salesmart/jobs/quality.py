@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,20 +51,16 @@ def dedupe_facts(fact: DataFrame) -> DataFrame:
 
 def repair_doubled_facts(warehouse: Warehouse) -> int:
     """Replace the warehouse's fact table by its deduplicated rows; returns the removed count."""
-    import uuid
-
     batch = uuid.uuid4().hex[:16]
     before = warehouse.read(FACT_TABLE)
-    n_before = before.count()
-    warehouse.replace(FACT_TABLE, dedupe_facts(before), batch)
-    warehouse.drop_work(batch)
-    return int(n_before - warehouse.read(FACT_TABLE).count())
+    after = warehouse.stage(batch, FACT_TABLE, dedupe_facts(before))
+    warehouse.commit(replaced={FACT_TABLE: batch})
+    return before.count() - after.count()
 
 
 def dedupe_doubled_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the stored fact table into a warehouse, repair it in place and return the result."""
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
-    wh.create()
     wh.append(FACT_TABLE, snapshot_from(spark, folder)[FACT_TABLE], "snapshot")
     removed = repair_doubled_facts(wh)
     log.info("removed %d doubled fact rows", removed)

@@ -217,6 +217,9 @@ FACT_SCHEMA = StructType([
 
 FACT_COLUMNS: tuple[str, ...] = tuple(f.name for f in FACT_SCHEMA.fields)
 
+# Facts are stored by month of sale, written as 2024-05.
+MONTH = "sale_month"
+
 # Feed columns that identify one sale; two rows equal on all of them are one sale.
 SALE_IDENTITY: tuple[str, ...] = (
     "sale_date", "customer_email", "seller_email", "product_name", "store_email",

@@ -11,12 +11,14 @@ occurrence whose five dimension keys resolve and whose measures are valid.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import NumberStatus
-from salesmart.model import FACT_LOOKUPS, FACT_SCHEMA, SRC_FILE, SRC_ROW
+from salesmart.model import FACT_COLUMNS, FACT_LOOKUPS, FACT_SCHEMA, MONTH, SRC_FILE, SRC_ROW
 from salesmart.operators.ordering import assign_ids, first_per_key
 
 IDENTITY_COLUMNS: tuple[str, ...] = (
@@ -88,13 +90,7 @@ def resolve_sales(occurrences: DataFrame, keys: Mapping[str, DataFrame]) -> Data
     execution splits the partition of a hot product.  Adds the five ids, ``reason`` (first failure, null when the
     sale is stored) and ``key_value`` (failing key text for lookup misses).
     """
-    # Only keys, measures and statuses travel through the lookups; the other
-    # identity fields have done their work once the sales are deduplicated.
-    key_columns = [c for _, _, sources in FACT_LOOKUPS for c in sources]
-    out = occurrences.select(
-        SRC_FILE, SRC_ROW, "copies", "sale_day", "quantity", "quantity_status",
-        "total_price", "total_status", *key_columns,
-    )
+    out = occurrences.drop("_qty_value", "_total_value", "product_category")
     for id_col, spec, sources in FACT_LOOKUPS:
         out = out.join(keys[spec.table], list(sources), "left")
     checks = []
@@ -133,6 +129,22 @@ def stored_sales(resolved: DataFrame) -> DataFrame:
     )
 
 
+def with_stored(sales: DataFrame, stored_facts: DataFrame) -> DataFrame:
+    """Add ``stored``: whether a stored fact equals the sale in all but its id, null equal to null.
+
+    If ``stored_facts`` have their month of sale, only the months of the
+    incoming sales are read.
+    """
+    if MONTH in stored_facts.columns:
+        months = [r[0] for r in sales.select(F.date_format("sale_date", "yyyy-MM")).distinct().collect()]
+        stored_facts = stored_facts.where(F.col(MONTH).isin(months))
+    measures = [c for c in FACT_COLUMNS if c != "sale_id"]
+    seen = stored_facts.select(*[F.col(c).alias(f"_seen_{c}") for c in measures]).distinct().withColumn("stored", F.lit(True))
+    equal = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_seen_{c}")) for c in measures))
+    joined = sales.join(seen, equal, "left").drop(*(f"_seen_{c}" for c in measures))
+    return joined.withColumn("stored", F.coalesce("stored", F.lit(False)))
+
+
 def number_facts(sales: DataFrame, start: int | Column = 0) -> DataFrame:
     """Give fact rows ``sale_id`` = ``start`` + 1, 2, ... in feed order, typed as the table."""
     numbered = assign_ids(sales, "sale_id", start)

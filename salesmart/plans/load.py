@@ -10,10 +10,9 @@ One plan serves every load.  Given the staged feed and the stored tables:
 * with ``replay="skip"`` a resolved sale equal to a stored fact is skipped,
   with ``replay="append"`` it is appended again.
 
-Every new row is computed and checkpointed before the first write, then the
-tables are appended parents first, each append all or nothing.  A load that
-stops between table writes is finished by running it again: the rerun sees
-the stored rows and adds only what is missing.
+Every new row is written before any of them counts; one commit then adds them
+to all tables at once.  A load that stops earlier has changed nothing and is
+simply run again.
 """
 
 from __future__ import annotations
@@ -25,17 +24,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
 from salesmart.functions.numbers import NumberStatus
 from salesmart.model import (
     CATEGORIES,
     DIMENSIONS,
-    FACT_COLUMNS,
     FACT_LOOKUPS,
     FACT_TABLE,
     PRODUCTS,
-    SPEC_BY_TABLE,
     SRC_FILE,
     SRC_ROW,
     DimensionSpec,
@@ -54,6 +51,18 @@ LINEAGE_SCHEMA = StructType([
     StructField("key_value", StringType(), True),
 ])
 
+# Sales that a load couldn't store, with all that identifies them and what they need to be tried again.
+REJECTED_SALES = "rejected_sales"
+REJECTED_SCHEMA = StructType([
+    StructField("load", LongType()), StructField(SRC_FILE, StringType()), StructField(SRC_ROW, LongType()),
+    StructField("copies", LongType()), StructField("sale_day", DateType()),
+    StructField("quantity", IntegerType()), StructField("quantity_status", StringType()), StructField("_qty_text", StringType()),
+    StructField("total_price", DecimalType(10, 2)), StructField("total_status", StringType()), StructField("_total_text", StringType()),
+    *(StructField(c, StringType()) for _, _, sources in FACT_LOOKUPS for c in sources),
+    *(StructField(f"seller_{c}", StringType()) for c in ("first_name", "last_name", "country", "postal_code")),
+    StructField("reason", StringType()),
+])
+
 QUARANTINE_SCHEMA = StructType([
     StructField(SRC_FILE, StringType(), False),
     StructField(SRC_ROW, LongType(), False),
@@ -179,10 +188,6 @@ class LoadPlan:
     def feed_rejects(self) -> DataFrame:
         return dimension_rejects(self.staged).unionByName(fact_rejects(self.resolved))
 
-    def rejected_keys(self, table: str) -> DataFrame:
-        spec = SPEC_BY_TABLE[table]
-        return dims.rejected_keys(self.staged, spec)
-
 
 def plan_dimension(
     staged: DataFrame, spec: DimensionSpec, stored: dict[str, DataFrame], max_ids: dict[str, int],
@@ -237,23 +242,14 @@ def plan_facts(
     resolved: DataFrame, stored_facts: DataFrame, max_id: int, replay: str
 ) -> tuple[DataFrame, DataFrame]:
     """``(new fact rows with ids, resolved sales skipped as already stored)``."""
+    sales = judged_sales(resolved, stored_facts, replay)
+    return facts.number_facts(sales.where(~F.col("stored")), max_id), sales.where("stored")
+
+
+def judged_sales(resolved: DataFrame, stored_facts: DataFrame, replay: str) -> DataFrame:
+    """Resolved sales with ``stored``: whether this load skips them, which ``replay="append"`` never does."""
     sales = facts.stored_sales(resolved)
-    if replay == "skip":
-        measures = [c for c in FACT_COLUMNS if c != "sale_id"]
-        # Only stored facts on the incoming sales' days can match.  The stored history is
-        # still read once, but the rest of it is gone before the wide comparison shuffles.
-        days = sales.select("sale_date").distinct()
-        candidates = stored_facts.join(days, "sale_date", "left_semi")
-        seen = candidates.select(*[F.col(c).alias(f"_stored_{c}") for c in measures]).distinct()
-        cond = None
-        for c in measures:
-            m = F.col(c).eqNullSafe(F.col(f"_stored_{c}"))
-            cond = m if cond is None else cond & m
-        kept = sales.join(seen, cond, "left_anti")
-        skipped = sales.join(seen, cond, "left_semi")
-    else:
-        kept, skipped = sales, sales.limit(0)
-    return facts.number_facts(kept, max_id), skipped
+    return facts.with_stored(sales, stored_facts) if replay == "skip" else sales.withColumn("stored", F.lit(False))
 
 
 def plan_load(
@@ -306,24 +302,21 @@ def execute_load(
     warehouse: Warehouse,
     replay: str = "skip",
     on_error: str = "quarantine",
-    stop_after: int | None = None,
     require_empty: bool = False,
 ) -> DataFrame:
     """Run a load into ``warehouse`` and return its summary.
 
     Summary columns: ``table_name``, ``inserted``, ``rejected``, ``skipped``.
-    Every result is computed and staged in the run's work folder first; only
-    then are the tables published, parents first, one atomic rename each.
-    ``stop_after`` ends the run after that many table publications, as an
-    interruption would; running the load again completes it.
+    Every table's new rows are written first, dimensions before facts; one
+    commit then makes all of them count, together with the quarantine, the
+    sales' lineage and the rejected sales that later loads may rescue.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     batch = uuid.uuid4().hex[:16]
-    stored = warehouse.tables()
-    state = stored_state(
-        spark, stored, frozenset(t for t in stored if warehouse.is_empty(t))
-    )
+    stored = warehouse.tables(months=True)
+    now = warehouse.batches()
+    state = stored_state(spark, stored, frozenset(t for t in stored if not now.get(t)))
     if require_empty:
         full = [t for t, (n, _) in state.items() if n > 0]
         if full:
@@ -355,9 +348,19 @@ def execute_load(
         "_rejected": lambda: _count_all(spark, rejected_named),
     })
     plan.resolved = first["_resolved"]
-    new_facts, plan.skipped = plan_facts(plan.resolved, stored[FACT_TABLE], max_ids[FACT_TABLE], replay)
+    if not now.get(FACT_TABLE):
+        replay = "append"  # nothing is stored that a sale could equal
+
+    def store_sales() -> DataFrame:
+        sales = warehouse.stage(batch, "_sales", judged_sales(plan.resolved, stored[FACT_TABLE], replay))
+        plan.skipped = sales.where("stored")
+        return warehouse.stage(batch, FACT_TABLE, facts.number_facts(sales.where(~F.col("stored")), max_ids[FACT_TABLE]))
+
+    this_load = F.lit(warehouse.version() + 1)
     outputs = _in_parallel({
-        FACT_TABLE: lambda: warehouse.stage(batch, FACT_TABLE, new_facts),
+        FACT_TABLE: store_sales,
+        REJECTED_SALES: lambda: warehouse.stage(batch, REJECTED_SALES, _typed(
+            plan.resolved.where("reason is not null").withColumn("load", this_load), REJECTED_SCHEMA)),
         "quarantine": lambda: warehouse.stage(
             batch, "quarantine", _typed(plan.feed_rejects(), QUARANTINE_SCHEMA)),
         "sale_lineage": lambda: warehouse.stage(
@@ -376,17 +379,9 @@ def execute_load(
         (t, counts[f"inserted:{t}"], counts[f"rejected:{t}"], counts["skipped"] if t == FACT_TABLE else 0)
         for t in plan.new_rows
     ]
-    warehouse.publish("quarantine", batch)
-    warehouse.publish("sale_lineage", batch)
-    done = 0
-    for table in plan.new_rows:
-        if stop_after is not None and done >= stop_after:
-            break
-        if counts[f"inserted:{table}"] > 0:
-            warehouse.publish(table, batch)
-        done += 1
-    if stop_after is None:
-        warehouse.drop_work(batch)
+    filled = [t for t in plan.new_rows if counts[f"inserted:{t}"] > 0]
+    warehouse.commit(dict.fromkeys([*filled, "quarantine", "sale_lineage", REJECTED_SALES], batch))
+    warehouse.drop_work(batch)
     return spark.createDataFrame(
         summary, "table_name string, inserted bigint, rejected bigint, skipped bigint"
     )

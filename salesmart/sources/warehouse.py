@@ -1,158 +1,143 @@
-"""The warehouse: one Parquet folder per table, written append-only.
+"""The warehouse: batches of Parquet files, and commits that say which of them count.
 
-Each append is written to a hidden folder inside the table folder and made
-visible by one rename once the write job has committed, so a table never
-shows half of an append.  Readers list the table folder recursively and skip
-hidden folders.  Appends are named by the caller, so re-running a named
-append that already landed is a no-op.
+Every write fills a new folder that no reader looks into.  A commit then lists
+the batches that make up each table from now on.  It is one small file, which is
+complete or doesn't count, so any number of tables change at once, nothing is
+renamed, and a run that stops leaves all tables as they were, on object stores
+too.  One run may write at a time; a second one fails at its commit.
+
+Facts are stored by the month of sale, so that a load reads only the months it
+brings sales for.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from salesmart.model import WAREHOUSE_TABLES, table_schema
+from salesmart.model import FACT_TABLE, MONTH, WAREHOUSE_TABLES, table_schema
 
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._staged: dict[str, set[str]] = {}
 
     # Hadoop file system access through the session's JVM gateway.
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, p
-
-    def exists(self, path: str) -> bool:
-        fs, p = self._fs_path(path)
-        return bool(fs.exists(p))
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _commits(self) -> list[int]:
+        """Numbers of all commit files, newest first, incomplete ones too."""
+        fs, folder = self._fs_path(f"{self.root}/_commits")
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        return sorted((int(n) for n in names if n.isdigit()), reverse=True)
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:012d}"
+
+    def batches(self) -> dict[str, list[str]]:
+        """The batches of every table, by the newest complete commit."""
+        for number in self._commits():
+            fs, path = self._fs_path(self._commit_path(number))
+            stream = fs.open(path)
+            try:
+                text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            try:
+                return json.loads(text)
+            except ValueError:  # being written, or left by a run that stopped
+                continue
+        return {}
+
+    def version(self) -> int:
+        """The number of the newest commit; it rises with every change."""
+        return next(iter(self._commits()), 0)
+
+    def commit(self, added: Mapping[str, str] | None = None, replaced: Mapping[str, str] | None = None) -> None:
+        """Make staged batches count, all at once: as further rows of a table, or in place of all its rows."""
+        now = self.batches()
+        for table, batch in (added or {}).items():
+            now[table] = [*(b for b in now.get(table, []) if b != batch), batch]
+        for table, batch in (replaced or {}).items():
+            now[table] = [batch]
+        fs, path = self._fs_path(self._commit_path(self.version() + 1))
+        out = fs.create(path, False)  # fails if another run has just written this number
+        try:
+            out.write(bytearray(json.dumps(now, indent=1), "utf-8"))
+        finally:
+            out.close()
 
     def table_path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def is_empty(self, table: str) -> bool:
-        """True when ``table`` has no published batch (checked on the file system only)."""
-        path = self.table_path(table)
-        return not self.exists(path) or not self._has_data(path)
-
-    def read(self, table: str) -> DataFrame:
-        """The stored rows of ``table``; an absent table reads as empty."""
-        schema = table_schema(table)
-        path = self.table_path(table)
-        if self.is_empty(table):
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
-        return df.select(*[F.col(f.name) for f in schema.fields])
-
-    def _has_data(self, path: str) -> bool:
-        fs, p = self._fs_path(path)
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if not name.startswith(("_", ".")):
-                return True
-        return False
+        """Whether no batch makes up ``table``."""
+        return not self.batches().get(table)
 
-    def append(self, table: str, df: DataFrame, batch: str) -> bool:
-        """Append ``df`` to ``table`` as batch ``batch``, all or nothing.
+    def read(self, table: str, schema: StructType | None = None, months: bool = False) -> DataFrame:
+        """The stored rows of a table, or of a side table with its ``schema``; none if it was never written.
 
-        Returns False when the batch already landed (a resumed run).
+        With ``months``, facts have their month of sale too; a filter on it
+        skips the files of other months.
         """
-        final = f"{self.table_path(table)}/batch={batch}"
-        if self.exists(final):
-            return False
-        pending = f"{self.table_path(table)}/_pending-{batch}"
-        schema = table_schema(table)
-        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        typed.write.mode("overwrite").parquet(pending)
-        fs, src = self._fs_path(pending)
-        _, dst = self._fs_path(final)
-        if not fs.rename(src, dst):
-            raise OSError(f"could not publish {pending} as {final}")
-        return True
-
-    def append_extra(self, name: str, df: DataFrame, batch: str, schema) -> bool:
-        """Append to a side table (such as the quarantine) that is not a warehouse table."""
-        final = f"{self.root}/{name}/batch={batch}"
-        if self.exists(final):
-            return False
-        pending = f"{self.root}/{name}/_pending-{batch}"
-        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode(
-            "overwrite"
-        ).parquet(pending)
-        fs, src = self._fs_path(pending)
-        _, dst = self._fs_path(final)
-        if not fs.rename(src, dst):
-            raise OSError(f"could not publish {pending} as {final}")
-        return True
-
-    def read_extra(self, name: str, schema) -> DataFrame:
-        path = f"{self.root}/{name}"
-        if not self.exists(path) or not self._has_data(path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
-
-    def work_path(self, batch: str, name: str) -> str:
-        return f"{self.root}/_work/{batch}/{name}"
+        return self._read(table, self.batches().get(table, []), schema or table_schema(table), months)
+
+    def _read(self, table: str, batches: list[str], schema: StructType, months: bool = False) -> DataFrame:
+        month = [StructField(MONTH, StringType())] if table == FACT_TABLE else []
+        names = [*schema.names, *([MONTH] if months else [])]
+        if not batches:
+            return self.spark.createDataFrame([], StructType([*schema.fields, *month])).select(names)
+        stored = StructType([*schema.fields, StructField("batch", StringType()), *month])
+        reader = self.spark.read.schema(stored).option("basePath", self.table_path(table))
+        return reader.parquet(*(f"{self.table_path(table)}/batch={b}" for b in batches)).select(names)
+
+    def tables(self, months: bool = False) -> dict[str, DataFrame]:
+        """All warehouse tables as of one commit."""
+        now = self.batches()
+        return {t: self._read(t, now.get(t, []), table_schema(t), months and t == FACT_TABLE) for t in WAREHOUSE_TABLES}
 
     def stage(self, batch: str, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` into this run's hidden work folder and read it back.
+        """Write ``df`` as a batch that doesn't count yet, and read it back.
 
-        Cuts the lineage of an intermediate result that several outputs
-        share, and is what :meth:`publish` later moves into a table.
+        This also cuts the lineage of results that several outputs share.
+        Names that start with an underscore are for the run alone.
         """
-        path = self.work_path(batch, name)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        if name.startswith("_"):
+            path = f"{self.root}/_work/{batch}/{name}"
+            df.write.mode("overwrite").parquet(path)
+            return self.spark.read.parquet(path)
+        self._staged.setdefault(batch, set()).add(name)
+        path = f"{self.table_path(name)}/batch={batch}"
+        if name in WAREHOUSE_TABLES:
+            df = df.select(*[F.col(f.name).cast(f.dataType) for f in table_schema(name).fields])
+        if name == FACT_TABLE:
+            by_month = df.withColumn(MONTH, F.date_format("sale_date", "yyyy-MM")).hint("rebalance", F.col(MONTH))
+            by_month.write.mode("overwrite").partitionBy(MONTH).parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
+        return self._read(name, [batch], df.schema)
 
-    def publish(self, table: str, batch: str, name: str | None = None) -> bool:
-        """Move staged rows ``name`` (default ``table``) into ``table`` with one rename.
-
-        The rows become visible all at once.  Returns False when the batch is
-        already in the table.
-        """
-        final = f"{self.table_path(table)}/batch={batch}"
-        if self.exists(final):
+    def append(self, table: str, df: DataFrame, batch: str) -> bool:
+        """Append ``df`` as batch ``batch``; False if that batch is in the table already."""
+        if batch in self.batches().get(table, []):
             return False
-        fs, src = self._fs_path(self.work_path(batch, name or table))
-        _, dst = self._fs_path(final)
-        fs.mkdirs(dst.getParent())
-        if not fs.rename(src, dst):
-            raise OSError(f"could not publish {src} as {final}")
+        self.stage(batch, table, df)
+        self.commit({table: batch})
         return True
 
-    def replace(self, table: str, df: DataFrame, batch: str) -> str:
-        """Replace ``table`` by ``df``; returns the folder the previous version was moved to.
-
-        The new rows are written completely first; then the old table folder
-        is moved aside (kept, never deleted) and the new rows are published
-        in its place, each step one rename.
-        """
-        schema = table_schema(table)
-        self.stage(batch, table, df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
-        previous = f"{self.root}/_previous/{table}-{batch}"
-        fs, cur = self._fs_path(self.table_path(table))
-        _, prev = self._fs_path(previous)
-        fs.mkdirs(prev.getParent())
-        if fs.exists(cur) and not fs.rename(cur, prev):
-            raise OSError(f"could not move {cur} aside")
-        fs.mkdirs(cur)
-        self.publish(table, batch)
-        return previous
-
     def drop_work(self, batch: str) -> None:
-        """Remove this run's own work folder."""
-        fs, p = self._fs_path(f"{self.root}/_work/{batch}")
-        fs.delete(p, True)
-
-    def create(self) -> None:
-        """Create the empty table folders."""
-        for table in WAREHOUSE_TABLES:
-            fs, p = self._fs_path(self.table_path(table))
-            fs.mkdirs(p)
-
-    def tables(self) -> dict[str, DataFrame]:
-        return {t: self.read(t) for t in WAREHOUSE_TABLES}
+        """Remove what this run wrote for itself, and its batches that no commit names."""
+        now = self.batches()
+        unused = [f"{self.table_path(t)}/batch={batch}" for t in self._staged.pop(batch, set()) if batch not in now.get(t, [])]
+        for path in [f"{self.root}/_work/{batch}", *unused]:
+            fs, p = self._fs_path(path)
+            fs.delete(p, True)

@@ -5,7 +5,9 @@ import pytest
 from salesmart.jobs.load import load_feed
 from salesmart.model import LOADER_COLUMNS
 from salesmart.plans import reports
-from salesmart.plans.load import NoUsableFile, RejectedRows
+from salesmart.plans.facts import with_stored
+from salesmart.plans.load import QUARANTINE_SCHEMA, NoUsableFile, RejectedRows, execute_load
+from salesmart.sources.warehouse import Warehouse
 from tests.feedkit import make_feed, row
 
 
@@ -53,7 +55,7 @@ def test_product_rules_duplicates_and_rejects(spark, scratch):
     assert len(wh.read("dim_sellers").collect()) == 1
     by_cat = {r.category_name: r.total_sales for r in reports.sales_by_category(wh.tables()).collect()}
     assert by_cat == {"Treats": 4}
-    q = {(r.table_name, r.column_name, r.rule) for r in wh.read_extra("quarantine", _qs()).collect()}
+    q = {(r.table_name, r.column_name, r.rule) for r in wh.read("quarantine", QUARANTINE_SCHEMA).collect()}
     assert ("dim_products", "price", "number") in q
     assert ("dim_products", "reviews", "required") in q
     assert ("dim_customers", "first_name", "length") in q
@@ -61,11 +63,6 @@ def test_product_rules_duplicates_and_rejects(spark, scratch):
     assert ("fact_sales", "product_name", "lookup") in q
 
 
-def _qs():
-    from salesmart.plans.load import QUARANTINE_SCHEMA
-    return QUARANTINE_SCHEMA
-
-
 def test_unusable_files_are_skipped_whole(spark, scratch):
     header = [c for c in LOADER_COLUMNS if c != "store_email"]
     feed = make_feed(spark, {
@@ -117,7 +114,7 @@ def test_supplier_scorecard(spark, scratch):
         row(), row(), row(product_name="Leash", sale_total_price="7.25"), row(customer_email="b@example.com", sale_total_price="x"),
         row(supplier_email="other@example.com", product_name=None), row(supplier_email="NA")]})
     wh, _ = _load(spark, scratch, feed)
-    card = supplier_scorecard(stage_feed(feed), wh.read_extra("sale_lineage", LINEAGE_SCHEMA), wh.read_extra("quarantine", _qs()))
+    card = supplier_scorecard(stage_feed(feed), wh.read("sale_lineage", LINEAGE_SCHEMA), wh.read("quarantine", QUARANTINE_SCHEMA))
     assert sorted(tuple(r) for r in card.collect()) == [
         ("other@example.com", 0, 1, 0, Decimal("0.00"), 1, 1.0),
         ("sup@example.com", 2, 4, 2, Decimal("12.25"), 1, 0.25)]
@@ -137,20 +134,63 @@ def test_replay_skip_append_and_resume(spark, scratch):
     assert wh.read("fact_sales").count() == 4
     assert wh.read("dim_customers").count() == 2
 
-    more = make_feed(spark, {"MOCK_DATA (4).csv": [row(customer_email="c@example.com"),
-                                                   row(store_email="s2@example.com")]})
-    load_feed(spark, more, f"{scratch}/a")
-    load_feed(spark, more, f"{scratch}/b", stop_after=2)
-    load_feed(spark, more, f"{scratch}/b")
-    from salesmart.sources.warehouse import Warehouse
-    a, b = Warehouse(spark, f"{scratch}/a"), Warehouse(spark, f"{scratch}/b")
-    for t in a.tables():
-        assert sorted(a.read(t).collect()) == sorted(b.read(t).collect()), t
+
+class Stopping(Warehouse):
+    """Fails before the write or commit with a given number."""
+
+    def __init__(self, spark, root, step):
+        super().__init__(spark, root)
+        self.left = step
+
+    def step(self):
+        if self.left == 0:
+            raise ConnectionAbortedError
+        self.left -= 1
+
+    def stage(self, batch, name, df):
+        if not name.startswith("_"):
+            self.step()
+        return super().stage(batch, name, df)
+
+    def commit(self, *args, **kwargs):
+        self.step()
+        return super().commit(*args, **kwargs)
+
+
+def contents(wh):
+    return {t: sorted(df.collect(), key=str) for t, df in wh.tables().items()}
+
+
+def test_a_load_that_stops_anywhere_changes_nothing_and_can_be_repeated(spark, scratch):
+    first = make_feed(spark, {"MOCK_DATA.csv": [row()]})
+    more = make_feed(spark, {"MOCK_DATA (4).csv": [row(customer_email="c@example.com"), row(store_email="s2@example.com", product_name="NA")]})
+    wh, _ = _load(spark, scratch, first)
+    before = contents(wh)
+    for step in (0, 8, 11):  # the first table, the first side table, the commit
+        with pytest.raises(ConnectionAbortedError):
+            execute_load(spark, more, Stopping(spark, wh.root, step))
+        assert contents(wh) == before
+    with open(f"{wh.root}/_commits/{wh.version() + 1:012d}", "w") as half:
+        half.write('{"fact_sales": [')  # what a commit leaves that stopped while writing
+    assert contents(wh) == before
+    _, summary = load_feed(spark, more, wh.root)
+    other, _ = load_feed(spark, first, f"{scratch}/other")
+    load_feed(spark, more, other.root)
+    assert contents(wh) == contents(other) != before
+    assert wh.read("quarantine", QUARANTINE_SCHEMA).count() == other.read("quarantine", QUARANTINE_SCHEMA).count()
+
+
+def test_a_replay_check_reads_only_the_months_of_its_sales(spark, scratch):
+    wh, _ = _load(spark, scratch, make_feed(spark, {"MOCK_DATA.csv": [row(sale_date=f"2021-0{m}-04") for m in range(1, 8)]}))
+    sales = wh.read("fact_sales").where("month(sale_date) = 3")
+    judged = with_stored(sales, wh.read("fact_sales", months=True))
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(sale_month" in plan or "PartitionFilters: [(sale_month" in plan, plan
+    assert [r.stored for r in judged.collect()] == [True]
 
 
 def test_repair_doubled_facts_replaces_table(spark, scratch):
     from salesmart.jobs.quality import repair_doubled_facts
-    from salesmart.sources.warehouse import Warehouse
 
     feed = make_feed(spark, {"MOCK_DATA.csv": [row(), row(customer_email="b@example.com")]})
     wh, _ = _load(spark, scratch, feed)
