@@ -21,6 +21,8 @@ from salesmart.model import (
 from salesmart.plans import load as loads
 from salesmart.plans import reports
 from salesmart.plans.dimensions import build_dimension
+from salesmart.plans.history import read_history, update_history
+from salesmart.plans.rescue import retry_rejected_sales
 from salesmart.session import scratch_path
 from salesmart.sources.feed import Feed, scan_csv_feed
 from salesmart.sources.warehouse import Warehouse
@@ -182,3 +184,27 @@ def load_replay_append(spark: SparkSession, folder: str) -> DataFrame:
     _, summary = _incremental(spark, folder, "append")
     return summary.select("table_name", "inserted", "rejected")
 
+
+def load_file_by_file(spark: SparkSession, feed: Feed, wh: Warehouse) -> None:
+    """Load each usable file on its own, in order of arrival, ties by name."""
+    files = feed.files.orderBy("arrived_at", "file_name").select("file_name").collect()
+    for name in (F.lit(r.file_name) for r in files):
+        one = Feed(feed.rows.where(F.col("src_file") == name), feed.files.where(F.col("file_name") == name))
+        try:
+            loads.execute_load(spark, one, wh)
+        except loads.NoUsableFile:
+            continue
+
+
+def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed file by file into an empty warehouse, then retry all sales that were rejected on the way."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    load_file_by_file(spark, feed_from(spark, folder), wh)
+    return retry_rejected_sales(wh)
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every customer that the feed's usable files show."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    update_history(wh, feed_from(spark, folder))
+    return read_history(wh)

@@ -11,7 +11,9 @@ from pyspark.sql.types import DecimalType
 
 from salesmart.jobs.common import snapshot_from
 from salesmart.model import FACT_COLUMNS, FACT_TABLE
+from salesmart.jobs.load import start_from_snapshot
 from salesmart.operators import quality
+from salesmart.plans.repair import repair
 from salesmart.session import scratch_path
 from salesmart.sources.warehouse import Warehouse
 
@@ -86,3 +88,8 @@ def export_by_month(fact: DataFrame, path: str) -> DataFrame:
 
 def export_facts_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return export_by_month(snapshot_from(spark, folder)[FACT_TABLE], scratch_path(spark, "facts_by_month"))
+
+
+def repair_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Start a warehouse from the stored tables and repair it; what was done to each table."""
+    return repair(start_from_snapshot(spark, snapshot_from(spark, folder), scratch_path(spark, "warehouse")))

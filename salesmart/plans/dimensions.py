@@ -42,12 +42,8 @@ def _violation(column: str, rule: str, cond: Column) -> Column:
     return F.when(cond, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
 
 
-def assess(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Per staged row: typed table columns, ``_candidate`` and ``_violations``.
-
-    ``_candidate`` says the row's natural key is present.  ``_violations`` is
-    an array of ``(column_name, rule)`` the row breaks for this table.
-    """
+def _typed_and_broken(spec: DimensionSpec) -> tuple[list[Column], Column]:
+    """The table's columns of a staged row, and an array of ``(column_name, rule)`` that the row breaks."""
     values, checks = [], []
     for col in spec.columns:
         if col.source is None:
@@ -72,14 +68,28 @@ def assess(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
             checks.append(_violation(col.name, "range", status == NumberStatus.OUT_OF_RANGE))
         elif col.kind == "date":
             values.append(F.col(DAY_COLUMNS[col.source]).alias(col.name))
+    return values, F.filter(F.array(*checks), lambda v: v.isNotNull())
+
+
+def violations(spec: DimensionSpec) -> Column:
+    """The ``(column_name, rule)`` pairs that a staged row breaks for a dimension."""
+    return _typed_and_broken(spec)[1]
+
+
+def assess(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Per staged row: typed table columns, ``_candidate`` and ``_violations``.
+
+    ``_candidate`` says the row's natural key is present.  ``_violations`` is
+    an array of ``(column_name, rule)`` the row breaks for this table.
+    """
+    values, broken = _typed_and_broken(spec)
     candidate = F.lit(True)
     for k in spec.key_sources:
         candidate = candidate & F.col(k).isNotNull()
     extra = [F.col("product_category")] if spec is PRODUCTS else []
-    violations = F.filter(F.array(*checks), lambda v: v.isNotNull())
     return staged.select(
         SRC_FILE, SRC_ROW, *values, *extra,
-        candidate.alias("_candidate"), violations.alias("_violations"),
+        candidate.alias("_candidate"), broken.alias("_violations"),
     )
 
 

@@ -131,20 +131,12 @@ def new_dimension_rows(
 
 
 def dimension_rejects(staged: DataFrame) -> DataFrame:
-    """Every (row, table, column, rule) a staged row breaks for a dimension."""
-    parts = []
-    for spec in DIMENSIONS:
-        assessed = dims.assess(staged, spec)
-        parts.append(
-            assessed.select(SRC_FILE, SRC_ROW, F.explode("_violations").alias("v")).select(
-                SRC_FILE, SRC_ROW, F.lit(spec.table).alias("table_name"),
-                F.col("v.column_name").alias("column_name"), F.col("v.rule").alias("rule"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every (row, table, column, rule) a staged row breaks for a dimension, found in one pass over the feed."""
+    def labelled(spec: DimensionSpec) -> Column:
+        named = lambda v: F.struct(F.lit(spec.table).alias("table_name"), v["column_name"].alias("column_name"), v["rule"].alias("rule"))
+        return F.transform(dims.violations(spec), named)
+
+    return staged.select(SRC_FILE, SRC_ROW, F.inline(F.concat(*map(labelled, DIMENSIONS))))
 
 
 def fact_rejects(resolved: DataFrame) -> DataFrame:
@@ -229,11 +221,12 @@ def plan_sales(
     return facts.resolve_sales(facts.sale_occurrences(staged), lookup_keys(stored, members))
 
 
-def lookup_keys(stored: dict[str, DataFrame], members: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def lookup_keys(stored: dict[str, DataFrame], members: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """For each dimension that a sale refers to, the id of every stored or new natural key."""
+    members = members or {}
     return {
         spec.table: facts.key_map(
-            _id_and_key(stored[spec.table], members[spec.table], spec), id_col, spec.key, sources)
+            _id_and_key(stored[spec.table], members.get(spec.table), spec), id_col, spec.key, sources)
         for id_col, spec, sources in FACT_LOOKUPS
     }
 
@@ -282,9 +275,9 @@ def _in_parallel(jobs: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFram
         return {name: f.result() for name, f in futures.items()}
 
 
-def _id_and_key(stored: DataFrame, new: DataFrame, spec: DimensionSpec) -> DataFrame:
+def _id_and_key(stored: DataFrame, new: DataFrame | None, spec: DimensionSpec) -> DataFrame:
     cols = [spec.id_col, *spec.key]
-    return stored.select(*cols).unionByName(new.select(*cols))
+    return stored.select(*cols).unionByName(new.select(*cols)) if new is not None else stored.select(*cols)
 
 
 def _count_all(spark: SparkSession, named: list[tuple[str, DataFrame]]) -> dict[str, int]:
