@@ -4,7 +4,6 @@ from salesmart.functions.dates import parse_feed_date
 from salesmart.functions.missing import is_missing_token, normalize_missing
 from salesmart.functions.numbers import (
     NumberStatus,
-    measure_status,
     money,
     round_half_away,
     to_decimal,
@@ -15,7 +14,6 @@ from salesmart.functions.text import too_long
 __all__ = [
     "NumberStatus",
     "is_missing_token",
-    "measure_status",
     "money",
     "normalize_missing",
     "parse_feed_date",

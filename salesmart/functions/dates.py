@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from salesmart.functions.numbers import WHITE_SPACE
+
 DATE_LAYOUTS = ("M/d/yyyy", "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
 
 
@@ -29,7 +31,7 @@ def layout_pattern(layout: str) -> str:
 
 def day_in_layout(c: Column, layout: str) -> Column:
     """The calendar day that ``c`` names in ``layout``, else null."""
-    t = F.trim(c)
+    t = F.trim(c, F.lit(WHITE_SPACE))
     return F.when(t.rlike(layout_pattern(layout)), F.to_date(F.try_to_timestamp(t, F.lit(layout))))
 
 
@@ -41,4 +43,4 @@ def parse_feed_date(c: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> tuple[C
     day in any layout.
     """
     day = F.coalesce(*[day_in_layout(c, layout) for layout in layouts])
-    return day, c.isNotNull() & (F.trim(c) != F.lit("")) & day.isNull()
+    return day, c.isNotNull() & (F.trim(c, F.lit(WHITE_SPACE)) != F.lit("")) & day.isNull()

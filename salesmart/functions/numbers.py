@@ -34,10 +34,26 @@ def _trimmed(c: Column) -> Column:
     return F.trim(c, F.lit(WHITE_SPACE))
 
 
+def _plain(t: Column) -> Column:
+    """A number in exponent notation written out, so that no digit is lost before it is cut or rounded once."""
+    fraction = F.regexp_extract(t, r"\.([0-9]*)", 1)
+    written = F.concat(F.regexp_extract(t, r"^[+-]?([0-9]*)", 1), fraction)
+    digits = F.ltrim(written, F.lit("0"))
+    power = F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1)
+    power = F.coalesce(power.try_cast("int"), F.when(power.startswith("-"), -(1 << 30)).otherwise(1 << 30))
+    # Where the point stands in the digits; beyond these places every target overflows, or nothing is left.
+    point = F.greatest(F.lit(-40), F.least(F.lit(60), F.length(digits) - F.length(fraction) + power.cast("long"))).cast("int")
+    padded = F.rpad(digits, F.greatest(point, F.length(digits)), F.lit("0"))
+    inside = F.concat(F.substring(padded, F.lit(1), point), F.lit("."), F.substring(padded, point + 1, F.length(padded)))
+    number = F.when(digits == "", "0").when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)).otherwise(inside)
+    return F.concat(F.when(t.startswith("-"), "-").otherwise(""), number)
+
+
 def _wide(c: Column) -> Column:
     """The number, its digits past the 18th place cut: rounding them here would round twice."""
     t = _trimmed(c)
-    return F.when(t.rlike(NUMBER_PATTERN), F.regexp_replace(t, r"(\.[0-9]{18})[0-9]+$", "$1").try_cast(_WIDE))
+    plain = F.when(t.rlike("[eE]"), _plain(t)).otherwise(t)
+    return F.when(t.rlike(NUMBER_PATTERN), F.regexp_replace(plain, r"(\.[0-9]{18})[0-9]+$", "$1").try_cast(_WIDE))
 
 
 def _status(c: Column, value: Column) -> Column:
@@ -65,13 +81,6 @@ def to_decimal(c: Column, precision: int, scale: int) -> tuple[Column, Column]:
     return F.when(status == NumberStatus.OK, value), status
 
 
-def measure_status(c: Column, kind: str, precision: int = 10, scale: int = 2) -> Column:
-    """Status only, for rules that do not need the value."""
-    if kind == "int":
-        return to_int(c)[1]
-    return to_decimal(c, precision, scale)[1]
-
-
 def round_half_away(total: Column, count: Column, scale: int, out: DecimalType) -> Column:
     """Exact ``total / count`` rounded once, half away from zero, to ``scale`` places.
 

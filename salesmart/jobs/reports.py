@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.jobs.common import snapshot_from
-from salesmart.plans import analytics, reports
+from salesmart.model import FACT_TABLE
+from salesmart.plans import analytics, baskets, reports
+from salesmart.plans.scripts import run_script
 from salesmart.session import scratch_path
 
 
@@ -142,3 +146,17 @@ def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.cohort_retention(_t(spark, folder))
+
+
+def category_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_price_drift(_t(spark, folder))
+
+
+def also_bought(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the five others that most of its buyers also bought."""
+    return baskets.also_bought(_t(spark, folder)[FACT_TABLE])
+
+
+def run_sql_script(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows and errors of the statements in ``sales_reports.sql``."""
+    return run_script(_t(spark, folder), files(__package__).joinpath("sales_reports.sql").read_text())

@@ -75,3 +75,17 @@ def assign_ids(
         id_col, (start_col + F.col("_offset") + F.col("_rn")).cast("long")
     )
     return out.drop("_bucket", "_rn", "_offset")
+
+
+def row_numbers(stored: DataFrame, at: str, name: str) -> DataFrame:
+    """Replace the column ``at`` by ``name`` = 1, 2, ... in the same order.
+
+    ``at`` is what ``monotonically_increasing_id`` gave to ordered rows before
+    they were stored: the number of the task, then that of the row in it.
+    """
+    task = F.shiftright(at, 33).alias("_task")
+    counts = stored.groupBy(task).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per task that wrote rows.
+    before = counts.select("_task", (F.sum("_n").over(Window.orderBy("_task")) - F.col("_n")).alias("_before"))
+    own = F.col(at).bitwiseAND((1 << 33) - 1)
+    return stored.withColumn("_task", task).join(before, "_task").withColumn(name, own + F.col("_before") + 1).drop("_task", "_before", at)

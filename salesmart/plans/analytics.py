@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from salesmart.functions.numbers import WHITE_SPACE
+from salesmart.functions.numbers import WHITE_SPACE, round_half_away
 from salesmart.functions.text import lower_letters
 from salesmart.model import FACT_TABLE
 from salesmart.operators.graph import connected_components
@@ -394,3 +394,19 @@ def cohort_retention(t: Tables) -> DataFrame:
         "cohort_month", F.months_between("_month", "cohort_month").cast("int").alias("months_later"),
         "customers", "active", (F.col("active") / F.col("customers")).alias("retention"),
     )
+
+
+def category_price_drift(t: Tables) -> DataFrame:
+    """Average price paid for a unit, per category and month, and its change from the category's last month with sales.
+
+    Every unit weighs the same.  Sales without a total or a positive quantity have no unit price and are left out.
+    """
+    priced = t[FACT_TABLE].where("total_price is not null and quantity > 0")
+    per = priced.groupBy("product_id", F.trunc("sale_date", "month").alias("month")).agg(F.sum("quantity").alias("_u"), F.sum("total_price").alias("_r"))
+    joined = per.join(t["dim_products"].select("product_id", "category_id"), "product_id").join(
+        t["dim_product_categories"].select("category_id", "category_name"), "category_id")
+    price = DecimalType(14, 2)
+    monthly = joined.groupBy("category_name", "month").agg(
+        F.sum("_u").alias("units"), F.sum("_r").cast(DecimalType(20, 2)).alias("revenue"), round_half_away(F.sum("_r"), F.sum("_u"), 2, price).alias("avg_unit_price"))
+    last = F.lag("avg_unit_price").over(Window.partitionBy("category_name").orderBy("month"))
+    return monthly.withColumn("price_change", (F.col("avg_unit_price") - last).cast(price))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.numbers import WHITE_SPACE
 from salesmart.functions.dates import day_in_layout
 from salesmart.functions.missing import normalize_missing
 from salesmart.model import DATE_COLUMNS, FEED_COLUMN_LIMITS, LOADER_COLUMNS, PRODUCTS, SRC_FILE, SRC_ROW
@@ -110,7 +111,7 @@ def product_category_conflicts(staged: DataFrame) -> DataFrame:
 def email_case_variants(staged: DataFrame) -> DataFrame:
     """E-mails that differ only by case or surrounding white space."""
     rows = staged.where(F.col("customer_email").isNotNull())
-    folded = F.lower(F.regexp_replace("customer_email", r"^\s+|\s+$", ""))
+    folded = F.lower(F.trim(F.col("customer_email"), F.lit(WHITE_SPACE)))
     per = rows.groupBy(folded.alias("folded_email"), "customer_email").agg(
         F.count(F.lit(1)).alias("_n")
     )

@@ -60,6 +60,12 @@ CSV_OPTIONS = {
 QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+"'
 
 
+def _fields(record: Column) -> Column:
+    """How many fields a record's text has; commas inside quotes don't part them."""
+    unquoted = F.regexp_replace(record, QUOTED_FIELD, "$1")
+    return F.length(unquoted) - F.length(F.translate(unquoted, ",", "")) + 1
+
+
 def scan_csv_feed(spark: SparkSession, folder: str, pattern: str = FEED_FILE_GLOB) -> Feed:
     """Read every CSV file in ``folder`` matching ``pattern``; raises when none does."""
     return scan_csv_files(spark, [folder.rstrip("/") + "/" + pattern])
@@ -69,9 +75,8 @@ def scan_csv_files(spark: SparkSession, paths: list[str]) -> Feed:
     """Read CSV files (paths or patterns) as text, each bound by its own header.
 
     All files are read in one scan without a header, so each file's header
-    line arrives as its first record (see :func:`bind_csv_records`).  The line
-    with the most commas sets how many columns are read, so no header is too
-    wide.  Quoted values may hold newlines, so a file can only be read from
+    line arrives as its first record (see :func:`bind_csv_records`).  The
+    widest header sets how many columns are read.  Quoted values may hold newlines, so a file can only be read from
     its start: one task reads it, record by record.
     """
     try:
@@ -80,9 +85,10 @@ def scan_csv_files(spark: SparkSession, paths: list[str]) -> Feed:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         raise FileNotFoundError(f"no feed file matches {paths}") from exc
-    commas = F.length("value") - F.length(F.translate("value", ",", ""))
-    # One column more than any line can fill: the reader then keeps every record's own text.
-    width = 2 + (lines.agg(F.max(commas)).first()[0] or 0)
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    heads = lines.select("value", F.col("_metadata.file_path").alias("file"), place.alias("place")).groupBy("file").agg(F.min_by("value", "place").alias("head"))
+    # One column more than any header: the reader then keeps the own text of every record that doesn't fill them.
+    width = 1 + (heads.agg(F.max(_fields(F.col("head")))).first()[0] or 1)
     schema = StructType([StructField(c, StringType()) for c in [*(f"_c{i}" for i in range(width)), "_record"]])
     raw = spark.read.schema(schema).options(**CSV_OPTIONS).csv(paths)
     return bind_csv_records(raw.select(F.col("_metadata.file_name").alias("_file"), *raw.columns))
@@ -101,13 +107,12 @@ def bind_csv_records(raw: DataFrame) -> Feed:
     1-based record number after the header.
     """
     cols = [F.col(c) for c in raw.columns if c not in ("_file", "_record")]
-    # Spark reads the record's text only together with a field of it.
-    unquoted = F.regexp_replace(F.coalesce("_record", cols[0]), QUOTED_FIELD, "$1")
     lines = raw.select(
         F.col("_file"),
         F.monotonically_increasing_id().alias("_pos"),
         F.array(*cols).alias("_values"),
-        (F.length(unquoted) - F.length(F.translate(unquoted, ",", "")) + 1).alias("_fields"),
+        # A record without its own text fills all columns exactly.  Spark reads that text only together with a field.
+        F.coalesce(_fields(F.col("_record")), F.when(cols[-1].isNotNull(), len(cols)), F.lit(len(cols))).alias("_fields"),
     )
     # A file has few different field counts, so a file's list of them stays short.
     shapes = lines.groupBy("_file", "_fields").agg(

@@ -31,9 +31,9 @@ def norm(v):
 def parse_date(v):
     """(day, bad)"""
     v = norm(v)
-    if v is None or v.strip(" ") == "":
+    if v is None or v.strip() == "":
         return None, False
-    t = v.strip(" ")
+    t = v.strip()
     try:
         if m := US.fullmatch(t):
             return dt.date(int(m[3]), int(m[1]), int(m[2])), False
@@ -50,9 +50,9 @@ def parse_date(v):
 def number(v, kind, precision=10, scale=2):
     """(value, status)"""
     v = norm(v)
-    if v is None or v.strip(" ") == "":
+    if v is None or v.strip() == "":
         return None, "missing"
-    t = v.strip(" ")
+    t = v.strip()
     if not NUM.fullmatch(t):
         return None, "not_number"
     try:

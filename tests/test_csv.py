@@ -91,3 +91,13 @@ def test_stream_scans_wide_files_in_arrival_order_and_continues_after_a_restart(
     arrive("MOCK_DATA.csv", 3000)
     run_stream(spark, drop, state, handler, "second_run")
     assert seen[2:] == [("MOCK_DATA.csv", "3000@example.com")]
+
+
+def test_commas_in_quotes_do_not_widen_the_table(spark, scratch):
+    rows = [dict(BASE, product_description="," * 50_000), dict(BASE, product_description='","' * 9)]
+    _write(os.path.join(scratch, "MOCK_DATA.csv"), LOADER_COLUMNS, rows)
+    feed = scan_csv_feed(spark, scratch)
+    assert sorted(r.product_description for r in feed.rows.collect()) == sorted(r["product_description"] for r in rows)
+    scanned = feed.rows._jdf.queryExecution().analyzed().collectLeaves().apply(0).output().size()
+    assert scanned < len(LOADER_COLUMNS) + 5
+    assert [r.malformed_lines for r in feed.files.collect()] == [0]

@@ -75,3 +75,19 @@ def test_numbers_round_once_and_trim_all_white_space(spark):
     assert [r[0] for r in rows] == [1, 2, 5, None, 7, -2]
     assert [r[1] for r in rows] == [Decimal("1.00"), Decimal("3.00"), Decimal("5.00"), None, Decimal("7.50"), Decimal("-3.00")]
     assert rows[3][2] == "missing"
+
+
+def test_numbers_with_exponents_are_written_out_before_rounding(spark):
+    want = {
+        "1.0049999999999999999999e0": ("1.00", 1), "2.9999999999999999999e0": ("3.00", 2), "0.00010049999999999999999999E+4": ("1.00", 1),
+        "123456789012345678901234567890e-28": ("12.35", 12), "-1005e-3": ("-1.01", -1), "5.e0": ("5.00", 5), ".5e1": ("5.00", 5),
+        "0e999999999999": ("0.00", 0), "1e-999999999999": ("0.00", 0), "1e999999999999": (None, None), "000012e1": ("120.00", 120), "1e3": ("1000.00", 1000)}
+    df = spark.createDataFrame([(v,) for v in want], "v string")
+    rows = df.select("v", to_decimal(F.col("v"), 10, 2)[0].alias("d"), to_int(F.col("v"))[0].alias("i")).collect()
+    assert {r.v: (r.d, r.i) for r in rows} == {k: (d and Decimal(d), i) for k, (d, i) in want.items()}
+
+
+def test_any_white_space_around_a_date_is_trimmed(spark):
+    df = spark.createDataFrame([("\t",), ("\t2021-05-04\u00a0",), ("\u2003 5/4/2021\n",)], "d string")
+    day, bad = parse_feed_date(F.col("d"))
+    assert [(str(r[0]), r[1]) for r in df.select(day, bad).collect()] == [("None", False), ("2021-05-04", False), ("2021-05-04", False)]
