@@ -25,8 +25,8 @@ from salesmart.session import checkpoint_root
 #: Words of a phrase, and free positions between documents, which proximity can't cross.
 WORDS = 10
 GAP = 64
-#: Bytes of benchmark text that are sent to every task at once.
-QUERY_BYTES = 16 << 20
+#: Bytes of benchmark text that are sent to every task at once; as phrases they take some 13 times as much.
+QUERY_BYTES = 4 << 20
 _SEGMENT = "segment long, ids array<bigint>, starts binary, terms binary, firsts binary, positions binary"
 _FOUND = "row long, id long, n_words long, matches array<struct<item:string,start:long,end:long>>"
 
@@ -161,15 +161,20 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, with
     overlapping ones of an item are joined.  With `within`, matches are places
     where all words of a phrase stand close together in any order.  `benchmark`
     has `item_id` and `text` and is searched in blocks of bounded size.  Null
-    texts have no words.  `docs` should be a stored table.
+    texts have no words; repeated rows are searched each.  `docs` should be a
+    stored table.
     """
+    return search(positional_index(docs, id_column, text_column), benchmark, words, within).withColumnRenamed("id", id_column)
+
+
+def search(index: DataFrame, benchmark: DataFrame, words: int = WORDS, within: int | None = None) -> DataFrame:
+    """What :func:`find_phrases` finds, from a `positional_index` that may have been stored; the document's id is `id`."""
     if within is not None and within >= GAP:
         raise ValueError(f"within must be less than {GAP}")
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.coalesce("text", F.lit("")).alias("text")).distinct()
     parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // QUERY_BYTES
-    index = positional_index(docs, id_column, text_column)
     if parts > 1:
-        checkpoint_root(docs.sparkSession)
+        checkpoint_root(index.sparkSession)
         index = index.checkpoint()
     found = None
     for part in range(parts):
@@ -179,7 +184,7 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, with
         found = matched if found is None else found.unionByName(matched)
     if parts > 1:
         found = found.groupBy("row").agg(F.first("id").alias("id"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
-    return found.select(F.col("id").alias(id_column), "n_words", "matches")
+    return found.select("id", "n_words", "matches")
 
 
 def covered(matches: Column) -> Column:

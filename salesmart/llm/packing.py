@@ -28,6 +28,8 @@ from salesmart.llm.shared import slices
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = 0
+#: The one special string of these vocabularies; its id follows those of the ranks.
+END_OF_TEXT = "<|endoftext|>"
 PIECE = 192
 #: Windows that are balanced against each other, and tokens they leave free on average.
 GROUP = 64
@@ -39,7 +41,7 @@ COLUMNS = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id
 def encoder(path: str) -> tiktoken.Encoding:
     with open(path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def difference(sizes: list[int], k: int) -> list[list[int]]:
@@ -118,7 +120,7 @@ class Packer:
 
 
 def _pack(tokenizer: str, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encode = encoder(tokenizer).encode_ordinary
+    encode = encoder(tokenizer).encode
     packer = Packer(window, TaskContext.get().partitionId() << 40)
     ids_kept, tokens_kept = [], []
 
@@ -134,7 +136,7 @@ def _pack(tokenizer: str, window: int, batches: Iterator[pa.RecordBatch]) -> Ite
         for start, end in slices(batch.column(1)):
             ids_kept.append(batch.column(0).slice(start, end - start))
             for text in batch.column(1).slice(start, end - start):
-                ids = np.array([*encode(text.as_py() or ""), END], "<u4")
+                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), END], "<u4")
                 packer.add(len(tokens_kept), ids)
                 tokens_kept.append(len(ids))
             if len(packer.rows) > 50_000:
@@ -148,7 +150,8 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 1024, id_column: str = "
     """Cut all documents into pieces and place the pieces in windows of at most `window` tokens.
 
     `tokenizer` is a byte-level BPE rank file that every executor can read.  A
-    document is the ids of its text, then id 0; a null text counts as empty.
+    document is the ids of its text, then id 0; a null text counts as empty,
+    and `<|endoftext|>` inside a text is one id.
     Returns a row per piece: the document's id, `start` and `length` in its
     ids, `ids_crc32`, the document's `doc_tokens`, the window's `sequence_id`
     and the piece's `offset` there.  Repeated rows are packed as often as they

@@ -135,7 +135,7 @@ def _answer(table: pa.Table) -> pa.Table:
 
 
 @texts.frugal
-def _gather(buckets: int, least: float, table: pa.Table) -> pa.Table:
+def _gather(buckets: int, percent: int, table: pa.Table) -> pa.Table:
     """Of one block: each text's shared keys, rare ones first."""
     info = table.filter(pc.is_valid(table["ids"])).to_pylist()[0]
     answers = table.filter(pc.is_null(table["ids"]))
@@ -151,7 +151,7 @@ def _gather(buckets: int, least: float, table: pa.Table) -> pa.Table:
     local = ranks[np.searchsorted(known, label(bucket_of(hashes, buckets), hashes & np.uint64(0xFFFFFFFF)))] if len(hashes) else np.zeros(0, np.uint64)
     labels, text = np.r_[labels[~many], local], np.r_[said[~many], text]
     shared = np.bincount(text, minlength=n)
-    keep = (shared >= least * sizes)[text]
+    keep = (100 * shared >= percent * sizes)[text]
     labels, text = labels[keep], text[keep]
     order = np.lexsort((labels, text))
     offsets = np.r_[0, np.cumsum(np.bincount(text, minlength=n))] * 8
@@ -159,7 +159,7 @@ def _gather(buckets: int, least: float, table: pa.Table) -> pa.Table:
     return pa.table({"id": pa.array(info["ids"], pa.int64()), "n_keys": pa.array(sizes), "signature": pa.array(np.frombuffer(info["signatures"], np.int64)), "shared": shared})
 
 
-def shared_keys(docs: DataFrame, id_column: str, text_column: str, keys: Keys, buckets: int, least: float = 0.0) -> DataFrame:
+def shared_keys(docs: DataFrame, id_column: str, text_column: str, keys: Keys, buckets: int, percent: int = 0) -> DataFrame:
     """For each row of `docs`: how many distinct keys its text has, and those that other rows have too.
 
     `keys` maps a column of texts to 64-bit hashes and the number of the text
@@ -167,8 +167,8 @@ def shared_keys(docs: DataFrame, id_column: str, text_column: str, keys: Keys, b
     so that a task that runs again sees the same rows.  Returns `id`,
     `n_keys`, `signature` (equal for equal sets of keys) and `shared`: 64-bit
     labels in rising order, whose top byte rises with the number of holders.
-    Texts with less than the share `least` of their keys shared get none.
+    Texts of whose keys less than `percent` are shared get none.
     """
     packed = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string")).mapInArrow(lambda b: _announce(keys, buckets, b), _PACKED)
     answered = packed.groupBy("bucket").applyInArrow(lambda t: _answer(t), _PACKED)
-    return answered.groupBy("block").applyInArrow(lambda t: _gather(buckets, least, t), _SHARED)
+    return answered.groupBy("block").applyInArrow(lambda t: _gather(buckets, percent, t), _SHARED)

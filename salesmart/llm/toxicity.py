@@ -2,7 +2,8 @@
 
 Folding undoes the usual disguises: capital and full-width letters,
 look-alike letters of other alphabets, digits and signs in place of letters,
-and invisible characters.  A term matches at the start of a word.  Matches
+and invisible characters.  A term matches at the start of a word, one of up to
+three letters only a whole word.  Matches
 inside an exception phrase don't count.  The score is the weight of all
 matches in relation to the number of words.
 """
@@ -40,7 +41,7 @@ def fold(text: str) -> str:
 
 @dataclass
 class Lexicon:
-    """`terms` are word beginnings with weights; a text scores 0.5 at `cut` weight per word."""
+    """`terms` are word beginnings, or whole words of up to three letters, with weights; a text scores 0.5 at `cut` weight per word."""
 
     terms: dict[str, float]
     cut: float = 0.02
@@ -51,9 +52,11 @@ class Lexicon:
         if self._machine is None:
             self._machine = ahocorasick.Automaton()
             for term, weight in self.terms.items():
-                self._machine.add_word(f" {fold(term)}", (len(fold(term)), weight))
+                n = len(fold(term))
+                end = " " if n < STEM.start else ""
+                self._machine.add_word(f" {fold(term)}{end}", (n, len(end), weight))
             for phrase in self.exceptions:
-                self._machine.add_word(f" {fold(phrase)}", (len(fold(phrase)), 0.0))
+                self._machine.add_word(f" {fold(phrase)}", (len(fold(phrase)), 0, 0.0))
             self._machine.make_automaton()
         return self._machine
 
@@ -62,8 +65,8 @@ class Lexicon:
 
     def density(self, text: str | None) -> float:
         """Weight of the matched terms per word."""
-        folded = " " + fold(text or "")
-        found = list(self.machine().iter(folded)) if self.terms else []
+        folded = f" {fold(text or '')} "
+        found = [(last - end, (n, weight)) for last, (n, end, weight) in self.machine().iter(folded)] if self.terms else []
         safe = [(end - n, end) for end, (n, weight) in found if not weight]
         total = sum(w for end, (n, w) in found if w and not any(a <= end - n and end <= b for a, b in safe))
         return total / max(1, len(folded.split())) if total else 0.0
@@ -84,7 +87,8 @@ def fit(texts: list[str], labels: np.ndarray, cover: int = 2) -> Lexicon:
     clean = Counter()
     held: list[set[str]] = []
     for text, label in zip(texts, labels, strict=True):
-        stems = {w[:n] for w in set(fold(text).split()) for n in STEM if len(w) >= n}
+        words = set(fold(text).split())
+        stems = {w[:n] for w in words for n in STEM if len(w) >= n} | {w for w in words if len(w) < STEM.start}
         (toxic if label else clean).update(stems)
         if label:
             held.append(stems)
@@ -107,7 +111,8 @@ def fit(texts: list[str], labels: np.ndarray, cover: int = 2) -> Lexicon:
             continue
         if gain < max(3, 0.002 * positive):
             break
-        if not any(best.startswith(t) or t.startswith(best) for t in terms):
+        nested = lambda a, b: len(a) >= STEM.start and b.startswith(a)
+        if not any(nested(best, t) or nested(t, best) for t in terms):
             terms[best] = weight[best]
             need[index[best]] -= 1
         del gains[best]

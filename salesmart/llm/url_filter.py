@@ -51,7 +51,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
     wanted = rules.select("*", F.explode(_tokens(F.col("rule_host"), F.col("rule_path"))).alias("token"))
     common = held.join(wanted.select("token").distinct(), "token").groupBy("token").count()
     index = wanted.join(common, "token", "left").groupBy("rule_host", "rule_path", "rule_verdict").agg(F.min_by("token", F.struct(F.coalesce("count", F.lit(0)), "token")).alias("token"))
-    pattern = F.concat(F.lit(r"^(?:[^/]*\.)?"), _literal(F.concat("rule_host", "rule_path")))
+    pattern = F.concat(F.lit(r"^(?:[^/]*\.)?"), _literal(F.col("rule_host")), F.lit("(?![^/])"), _literal(F.col("rule_path")))  # the host ends there
     fits = held.join(index, "token").where(F.regexp(F.concat("_host", "_path"), pattern))
     rule = F.concat("rule_host", "rule_path")
     best = fits.groupBy("_url").agg(F.max(F.struct(F.length(rule).alias("n"), rule.alias("rule"), F.col("rule_verdict").alias("verdict"))).alias("_best"))

@@ -112,7 +112,8 @@ def test_pipeline_drops_documents_with_a_short_item_whole(spark, scratch):
     spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     texts = [f"so: {items[0]} yes", "which Émile wrote the 3 books named", items[1], "no " * 12, "x b c d e f g h i j k", "a b c d e f g h i", None]
     docs = spark.createDataFrame([(i, t, "en", "web", 1) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
-    assert sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()) == [1, 2, 3, 5, 6]
+    left = lambda **kw: sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, scratch, **kw).collect())
+    assert left() == [1, 5, 6] and left(least_words=8) == [1, 2, 3, 5, 6]
 
 
 def test_proximity_finds_words_in_any_order(spark):
@@ -136,6 +137,44 @@ def test_packing_round_trip(spark, rows):
     assert packing.pack(frame(spark, []), path).collect() == []
 
 
+def test_packed_ids_equal_those_of_the_json_tokenizer(rows):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    own, other = packing.encoder(f"{folder}/byte_bpe_50k.tiktoken"), Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    for text in [*(t for _, t in rows if t), "a <|endoftext|>b", "<|endoftext|><|endoftext|> <|endof", "  \n\n x<|endoftext|>  "]:
+        assert own.encode(text, allowed_special="all") == other.encode(text, add_special_tokens=False).ids
+
+
+def test_a_stored_index_answers_later_searches(spark, rows, scratch):
+    decontamination.positional_index(frame(spark, rows)).write.parquet(f"{scratch}/index")
+    benchmark = spark.createDataFrame([(1, rows[7][1][20:200])], "item_id long, text string")
+    found = decontamination.search(spark.read.parquet(f"{scratch}/index"), benchmark).collect()
+    assert sorted(map(str, found)) == sorted(str(r).replace("doc_id=", "id=") for r in decontamination.find_phrases(frame(spark, rows), benchmark).collect())
+    assert any(r.matches for r in found)
+
+
+def test_short_insults_count_as_whole_words(spark):
+    """Invented texts: toxic ones hold a made-up insult of three letters."""
+    rng = np.random.default_rng(6)
+    plain = lambda: " ".join("".join(rng.choice(list("abcdefgh"), 5)) for _ in range(20))
+    sample = [f"{plain()} {'Zyx!' if i % 2 else ''} {plain()}" for i in range(100)]
+    lexicon = toxicity.fit(sample, np.arange(100) % 2)
+    assert list(lexicon.terms) == ["zyx"]
+    assert [lexicon.score(t) >= 0.5 for t in ("so zyx zyx", "2yx ZYX", "zyxel", "azyx", "z y x")] == [True, True, False, False, False]
+
+
+def test_metadata_helps_where_texts_are_alike(spark):
+    """Invented rows whose quality depends on the source alone."""
+    rng = np.random.default_rng(7)
+    rows = [(i, " ".join("".join(rng.choice(list("abcd"), 4)) for _ in range(12)), ["shop", "wiki", None][i % 3]) for i in range(300)]
+    labels = np.array([r[2] == "wiki" for r in rows], int)
+    model = quality_classifier.fit([r[1] for r in rows], labels, metadata=[[r[2] for r in rows]])
+    docs = spark.createDataFrame(rows, "doc_id long, text string, origin string")
+    got = {r.doc_id: r.score for r in quality_classifier.quality(docs, model, metadata=("origin",)).collect()}
+    assert np.mean([(got[i] >= 0.5) == labels[i] for i in range(300)]) > 0.97
+
+
 def test_differencing_adds_a_window_when_one_overflows():
     parts = packing.balance([60, 60, 60], 100)  # 180 fit into two windows of 100 only by count
     assert sorted(map(sorted, parts)) == [[0], [1], [2]]

@@ -21,6 +21,14 @@ def test_longest_rule_wins(spark):
     assert url_filter.judge_urls(pages.where("false"), rules).collect() == []
 
 
+def test_a_rule_without_a_path_fits_its_own_hosts_only(spark):
+    rules = spark.createDataFrame([("example.com", "", "block")], "host string, path string, verdict string")
+    want = {"http://example.com": "block", "http://a.example.com/x": "block", "http://example.com/": "block", "http://example.com?x": "block",
+            "http://example.com.evil.org/": "allow", "http://example.community/": "allow", "http://example.com:80/": "allow"}
+    got = url_filter.judge_urls(spark.createDataFrame([(u,) for u in want], "url string"), rules).collect()
+    assert {r.url: r.verdict for r in got} == want
+
+
 RECORDS = "record_id string, url string, captured_at long, status int, headers map<string,string>, digest string, body string"
 
 
