@@ -17,8 +17,6 @@ from salesmart.llm.jaccard_join import jaccard_join
 from salesmart.session import scratch_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-#: Words of the shortest benchmark item that gives a document away; fewer are often common wording.
-TELLING_WORDS = 8
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,10 +39,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return rest.join(cut, "row").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(COLUMNS)
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents with ten words in a row of a benchmark item, or all of an item of eight or nine."""
+def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str, least_words: int = 1) -> DataFrame:
+    """Drop documents with ten words in a row of a benchmark item, or all of a shorter item; null texts stay.
+
+    Items of fewer than `least_words` words can be passed over, since a few words are often common wording.
+    """
     words = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
-    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet").where(words >= TELLING_WORDS)
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet").where(words >= least_words)
     leaks = decontamination.find_phrases(docs, benchmark).where(F.size("matches") > 0).select("doc_id")
     return docs.select(COLUMNS).join(leaks, "doc_id", "left_anti")
 
