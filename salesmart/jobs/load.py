@@ -23,6 +23,7 @@ from salesmart.plans import reports
 from salesmart.plans.dimensions import build_dimension
 from salesmart.plans.history import read_history, update_history
 from salesmart.plans.rescue import retry_rejected_sales
+from salesmart.plans.totals import SALE_TOTALS, TOTALS_SCHEMA, report_totals, sale_totals
 from salesmart.session import scratch_path
 from salesmart.sources.feed import Feed, scan_csv_feed
 from salesmart.sources.warehouse import Warehouse
@@ -63,7 +64,8 @@ def start_from_snapshot(spark: SparkSession, snapshot: dict[str, DataFrame], roo
     if not wh.batches():
         for table in WAREHOUSE_TABLES:
             wh.stage("snapshot", table, snapshot[table])
-        wh.commit(dict.fromkeys(WAREHOUSE_TABLES, "snapshot"))
+        wh.stage("snapshot", SALE_TOTALS, sale_totals(snapshot[FACT_TABLE]))
+        wh.commit(dict.fromkeys([*WAREHOUSE_TABLES, SALE_TOTALS], "snapshot"))
     return wh
 
 
@@ -208,3 +210,10 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
     update_history(wh, feed_from(spark, folder))
     return read_history(wh)
+
+
+def refresh_report_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed file by file into the stored warehouse; the totals of all report groups after the last file."""
+    wh = start_from_snapshot(spark, snapshot_from(spark, folder), scratch_path(spark, "warehouse"))
+    load_file_by_file(spark, feed_from(spark, folder), wh)
+    return report_totals(wh.read(SALE_TOTALS, TOTALS_SCHEMA), wh.tables())

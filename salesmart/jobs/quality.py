@@ -14,6 +14,7 @@ from salesmart.model import FACT_COLUMNS, FACT_TABLE
 from salesmart.jobs.load import start_from_snapshot
 from salesmart.operators import quality
 from salesmart.plans.repair import repair
+from salesmart.plans.totals import SALE_TOTALS, sale_totals
 from salesmart.session import scratch_path
 from salesmart.sources.warehouse import Warehouse
 
@@ -56,7 +57,8 @@ def repair_doubled_facts(warehouse: Warehouse) -> int:
     batch = uuid.uuid4().hex[:16]
     before = warehouse.read(FACT_TABLE)
     after = warehouse.stage(batch, FACT_TABLE, dedupe_facts(before))
-    warehouse.commit(replaced={FACT_TABLE: batch})
+    warehouse.stage(batch, SALE_TOTALS, sale_totals(after))
+    warehouse.commit(replaced={FACT_TABLE: batch, SALE_TOTALS: batch})
     return before.count() - after.count()
 
 

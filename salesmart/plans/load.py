@@ -39,6 +39,7 @@ from salesmart.model import (
 )
 from salesmart.plans import dimensions as dims
 from salesmart.plans import facts
+from salesmart.plans.totals import SALE_TOTALS, sale_totals
 from salesmart.plans.staging import clean_rows, screen_feed_files, stage_feed
 from salesmart.sources.feed import Feed
 from salesmart.sources.warehouse import Warehouse
@@ -345,9 +346,12 @@ def execute_load(
         replay = "append"  # nothing is stored that a sale could equal
 
     def store_sales() -> DataFrame:
+        """Write the sales and what they add to the stored totals."""
         sales = warehouse.stage(batch, "_sales", judged_sales(plan.resolved, stored[FACT_TABLE], replay))
         plan.skipped = sales.where("stored")
-        return warehouse.stage(batch, FACT_TABLE, facts.number_facts(sales.where(~F.col("stored")), max_ids[FACT_TABLE]))
+        new = warehouse.stage(batch, FACT_TABLE, facts.number_facts(sales.where(~F.col("stored")), max_ids[FACT_TABLE]))
+        warehouse.stage(batch, SALE_TOTALS, sale_totals(new))
+        return new
 
     this_load = F.lit(warehouse.version() + 1)
     outputs = _in_parallel({
@@ -373,7 +377,7 @@ def execute_load(
         for t in plan.new_rows
     ]
     filled = [t for t in plan.new_rows if counts[f"inserted:{t}"] > 0]
-    warehouse.commit(dict.fromkeys([*filled, "quarantine", "sale_lineage", REJECTED_SALES], batch))
+    warehouse.commit(dict.fromkeys([*filled, "quarantine", "sale_lineage", REJECTED_SALES, SALE_TOTALS], batch))
     warehouse.drop_work(batch)
     return spark.createDataFrame(
         summary, "table_name string, inserted bigint, rejected bigint, skipped bigint"

@@ -17,7 +17,7 @@ from salesmart.functions.dates import day_in_layout
 from salesmart.functions.missing import normalize_missing
 from salesmart.model import DATE_COLUMNS, FEED_COLUMN_LIMITS, LOADER_COLUMNS, PRODUCTS, SRC_FILE, SRC_ROW
 from salesmart.plans import dimensions as dims
-from salesmart.plans.facts import sale_occurrences
+from salesmart.plans.facts import IDENTITY_COLUMNS, sale_occurrences, with_identity
 from salesmart.plans.staging import DAY_COLUMNS, clean_rows
 from salesmart.sources.feed import Feed
 
@@ -64,18 +64,12 @@ def _day_or_text(c: str) -> F.Column:
 
 def staging_counts(staged: DataFrame) -> DataFrame:
     """Distinct staged rows of each entity the feed is split into."""
-    parts = [
-        staged.select(*[_day_or_text(c) for c in cols]).distinct()
-        .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("entity"), "row_count")
-        for name, cols in STAGING_ENTITIES
-    ]
-    sales = sale_occurrences(staged).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit("sales").alias("entity"), "row_count"
-    )
-    out = sales
-    for p in parts:
-        out = p.unionByName(out)
-    return out
+    entities = [*((name, [_day_or_text(c) for c in cols]) for name, cols in STAGING_ENTITIES), ("sales", [F.col(c) for c in IDENTITY_COLUMNS])]
+    # Of each row only a digest per entity is shuffled; a missing value has no field in the text behind it.
+    digests = [F.struct(F.lit(name).alias("entity"), F.sha2(F.to_json(F.struct(*cols)), 256).alias("digest")) for name, cols in entities]
+    rows = with_identity(staged).select(F.inline(F.array(*digests))).distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("found"))
+    names = staged.sparkSession.createDataFrame([(name,) for name, _ in entities], "entity string")
+    return names.join(rows, "entity", "left").select("entity", F.coalesce("found", F.lit(0)).cast("long").alias("row_count"))
 
 
 def duplicate_sales(staged: DataFrame) -> DataFrame:
@@ -211,21 +205,14 @@ def feed_column_profile(usable: DataFrame) -> DataFrame:
 
 def key_conflicts(staged: DataFrame) -> DataFrame:
     """Natural keys whose rows disagree on an attribute, with the value the first row gives."""
-    parts = []
+    cells = []
     for entity, key, columns, strip in CONFLICT_ENTITIES:
         prefix = key.split("_")[0] + "_"
-        names = {c: (c[len(prefix):] if strip and c.startswith(prefix) else c) for c in columns}
-        rows = staged.where(F.col(key).isNotNull()).select(
-            F.lit(entity).alias("entity"), F.col(key).alias("natural_key"), SRC_FILE, SRC_ROW,
-            F.explode(F.array(*[
-                F.struct(F.lit(names[c]).alias("column_name"), F.col(c).alias("value"))
-                for c in columns
-            ])).alias("_a"),
-        ).select("entity", "natural_key", SRC_FILE, SRC_ROW, "_a.column_name", "_a.value")
-        parts.append(rows)
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+        for c in columns:
+            name = c[len(prefix):] if strip and c.startswith(prefix) else c
+            cells.append(F.struct(
+                F.lit(entity).alias("entity"), F.col(key).alias("natural_key"), F.lit(name).alias("column_name"), F.col(c).alias("value")))
+    rows = staged.select(SRC_FILE, SRC_ROW, F.inline(F.array(*cells))).where(F.col("natural_key").isNotNull())
     out = rows.groupBy("entity", "natural_key", "column_name").agg(
         F.countDistinct("value").alias("distinct_values"),
         F.min(F.struct(SRC_FILE, SRC_ROW, "value")).alias("_first"),

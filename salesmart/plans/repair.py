@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.model import CATEGORIES, DIMENSIONS, FACT_COLUMNS, FACT_LOOKUPS, FACT_SCHEMA, FACT_TABLE, PRODUCTS, WAREHOUSE_TABLES, DimensionSpec
 from salesmart.plans.load import _count_all, _in_parallel
+from salesmart.plans.totals import SALE_TOTALS, sale_totals
 from salesmart.sources.warehouse import Warehouse
 
 #: Side table of sales whose references lead nowhere.
@@ -91,6 +92,9 @@ def repair(warehouse: Warehouse) -> DataFrame:
     _in_parallel({t: stage(t, repaired[t]) for t in replaced})
     if counts["lost"]:
         warehouse.stage(batch, ORPHANED_SALES, lost.select(FACT_SCHEMA.names))
+    if FACT_TABLE in replaced:
+        warehouse.stage(batch, SALE_TOTALS, sale_totals(repaired[FACT_TABLE]))
+        replaced[SALE_TOTALS] = batch
     if replaced:
         warehouse.commit(added={ORPHANED_SALES: batch} if counts["lost"] else {}, replaced=replaced)
     warehouse.drop_work(batch)
