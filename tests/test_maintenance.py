@@ -10,9 +10,11 @@ from salesmart.jobs.load import load_file_by_file
 from salesmart.model import CUSTOMERS, FACT_SCHEMA, SPEC_BY_TABLE, WAREHOUSE_TABLES, table_schema
 from salesmart.operators.quality import check_foreign_keys, check_unique
 from salesmart.plans.history import attributes, read_history, update_history
-from salesmart.plans.load import REJECTED_SALES, REJECTED_SCHEMA
+from salesmart.plans import reports
+from salesmart.plans.load import REJECTED_SALES, REJECTED_SCHEMA, execute_load
 from salesmart.plans.repair import ORPHANED_SALES, repair
 from salesmart.plans.rescue import retry_rejected_sales
+from salesmart.plans.totals import SALE_TOTALS, TOTALS_SCHEMA, report_totals, sale_totals
 from salesmart.sources.feed import Feed
 from salesmart.sources.warehouse import Warehouse
 from tests import bruteforce as bf
@@ -138,3 +140,21 @@ def test_rejected_sales_are_stored_once_their_customer_is_known(spark, scratch):
     assert facts[:2] == sorted(stored) and [(r.sale_id, str(r.sale_date)) for r in facts[2:]] == [(3, "2022-01-01")]
     assert [(r.src_file, r.outcome) for r in retry_rejected_sales(wh).collect()] == [("c.csv", "bad_total")]
     assert wh.read("fact_sales").count() == 3
+
+
+def test_report_totals_follow_loads_and_repairs(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    totals = lambda: sorted(map(tuple, report_totals(wh.read(SALE_TOTALS, TOTALS_SCHEMA), wh.tables()).collect()), key=str)
+    anew = lambda: sorted(map(tuple, report_totals(sale_totals(wh.read("fact_sales")), wh.tables()).collect()), key=str)
+    execute_load(spark, make_feed(spark, {"a.csv": [row(), row(sale_date="2021-06-04", customer_country="NA"), row(product_category=None, product_name="Leash")]}), wh)
+    more = make_feed(spark, {"b.csv": [row(), row(customer_email="b@example.com", customer_country="Peru", sale_total_price="7.25")]})
+    execute_load(spark, more, wh, replay="append")
+    got = totals()
+    assert got == anew()
+    by_category = {r.category_name: (r.total_sales, r.total_quantity, r.total_revenue) for r in reports.sales_by_category(wh.tables()).collect()}
+    assert {g[1]: (g[4], g[5], g[7]) for g in got if g[0] == "sales_by_category"} == by_category == {"Dog Food": (4, 8, Decimal("22.25"))}
+    assert [g[1:] for g in got if g[0] == "monthly_seasonality"] == [("5", None, None, 4, 8, 4, Decimal("22.25")), ("6", None, None, 1, 2, 1, Decimal("5.00"))]
+    execute_load(spark, more, wh)
+    assert totals() == got  # the same file again adds nothing
+    assert repair(wh).where("table_name = 'fact_sales'").first().removed_rows == 1
+    assert totals() == anew() != got
