@@ -43,16 +43,15 @@ def _plain(t: Column) -> Column:
     power = F.coalesce(power.try_cast("int"), F.when(power.startswith("-"), -(1 << 30)).otherwise(1 << 30))
     # Where the point stands in the digits; beyond these places every target overflows, or nothing is left.
     point = F.greatest(F.lit(-40), F.least(F.lit(60), F.length(digits) - F.length(fraction) + power.cast("long"))).cast("int")
-    padded = F.rpad(digits, F.greatest(point, F.length(digits)), F.lit("0"))
-    inside = F.concat(F.substring(padded, F.lit(1), point), F.lit("."), F.substring(padded, point + 1, F.length(padded)))
-    number = F.when(digits == "", "0").when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)).otherwise(inside)
-    return F.concat(F.when(t.startswith("-"), "-").otherwise(""), number)
+    zeros = F.concat(F.lit("0" * 40), digits, F.lit("0" * 60))
+    return F.concat(F.regexp_extract(t, "^-?", 0), F.substring(zeros, F.lit(1), point + 40), F.lit("."), F.substring(zeros, point + 41, F.lit(1 << 30)))
 
 
 def _wide(c: Column) -> Column:
     """The number, its digits past the 18th place cut: rounding them here would round twice."""
     t = _trimmed(c)
-    plain = F.when(t.rlike("[eE]"), _plain(t)).otherwise(t)
+    # The transform names the text once; written out in place, the expression outgrows what Spark can compile.
+    plain = F.when(t.rlike("[eE]"), F.get(F.transform(F.array(t), _plain), F.lit(0))).otherwise(t)
     return F.when(t.rlike(NUMBER_PATTERN), F.regexp_replace(plain, r"(\.[0-9]{18})[0-9]+$", "$1").try_cast(_WIDE))
 
 
