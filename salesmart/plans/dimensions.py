@@ -213,8 +213,3 @@ def product_rejects(staged: DataFrame) -> DataFrame:
     return rows.select(SRC_FILE, SRC_ROW, "product_name", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
-
-
-def rejected_keys(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Distinct present natural keys that got no member because every candidate broke a rule."""
-    return rejected_of(dimension_firsts(staged, spec), spec)

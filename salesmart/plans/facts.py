@@ -1,6 +1,6 @@
 """Sales deduplication and the sales fact build.
 
-A sale is identified by thirteen feed fields (see ``SALE_IDENTITY``): its
+A sale is identified by thirteen feed fields (see ``IDENTITY_COLUMNS``): its
 day, the customer, seller, product and store keys, the pet pair, quantity
 and total, and the seller's other attributes.  Quantity and total compare
 as converted values when they convert, else as their text.  The first row of

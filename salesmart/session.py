@@ -1,4 +1,4 @@
-"""Session settings the jobs rely on, and the shared scratch location."""
+"""The shared scratch location."""
 
 from __future__ import annotations
 
@@ -7,20 +7,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job expects; they only change physical plans, never results.
-RECOMMENDED_CONF: dict[str, str] = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
-def apply_recommended(spark: SparkSession) -> None:
-    for k, v in RECOMMENDED_CONF.items():
-        spark.conf.set(k, v)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
