@@ -4,14 +4,14 @@ Every string of `length` bytes has an anchor: the smallest hash of the short
 grams in it, which is the same wherever the string stands.  So only stretches
 whose anchor several documents hold can repeat, and all copies of a string meet
 in the bucket of its anchor.  There the suffixes that start in the stretches
-are sorted by their first `length` bytes.  Neighbours in suffix order with
-that long a common prefix are copies, and the one in the document with the
-smallest id is the longest previous factor's source: it stays, the others go.
+are sorted.  The longest earlier match of a suffix is with the nearest suffix
+before or after it, in this order, of a document with a smaller id.  Where that
+longest previous factor has `length` bytes, they go; the first copy stays.
 
 At the edges of a passage the stretches also hold the text beside it, so they
-differ in every document and would all fill the bucket of their anchor.  The
-strings of anchors that many documents hold are therefore matched one by one,
-by hash, each in a bucket of its own hash.
+differ in every document and would all fill the bucket of their anchor.  If many
+documents hold an anchor, its stretches are cut into single strings, which
+spread over all buckets by their own hashes and are matched there like others.
 """
 
 from __future__ import annotations
@@ -34,11 +34,11 @@ BLOCK_ROWS = 512
 #: Bytes of text behind one bucket, whose suffixes are sorted in memory.
 BUCKET_BYTES = 2 << 20
 PARTS = 5
-#: Texts that must hold an anchor for its strings to be matched one by one.
+#: Texts that must hold an anchor for its strings to be spread over all buckets.
 HOLDERS = 4096
 
-#: Strings matched one by one have `anchors`, and hashes as `data`; spans that are already found have no `data`.
-_STRETCHES = "bucket int, block long, texts binary, ids binary, starts binary, sizes binary, anchors binary, data binary"
+#: Spans that are already found have no `data`.
+_STRETCHES = "bucket int, block long, texts binary, ids binary, starts binary, sizes binary, data binary"
 _KEPT = "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept_sha256 string, text string, row long"
 
 
@@ -86,25 +86,14 @@ def from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def first_holders(ids: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An order by keys (the last one first) and id, where in it new keys begin, and in it the smallest id with the same keys."""
-    order = np.lexsort((ids, *keys))
-    new = np.zeros(len(order), bool)
-    new[:1] = True
-    for key in keys:
-        new[1:] |= key[order][1:] != key[order][:-1]
+def first_holders(ids: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order by key and id, where in it new keys begin, and in it the smallest id with the same key."""
+    order = np.lexsort((ids, key))
+    new = np.ones(len(order), bool)
+    new[1:] = key[order][1:] != key[order][:-1]
     return order, new, ids[order][new][np.cumsum(new) - 1]
 
 
-def joined(text: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
-    """Text, start and end of each run of strings that start at consecutive bytes."""
-    order = np.lexsort((start, text))
-    text, start = text[order], start[order]
-    new = np.ones(len(text), bool)
-    new[1:] = (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1)
-    return np.stack([text[new], start[new], start[np.roll(new, -1)] + length], 1)
-
-
 def _runs(x: np.ndarray) -> list[tuple[int, int]]:
     """Bounds of the runs of equal values."""
     cuts = [0, *(np.flatnonzero(x[1:] != x[:-1]) + 1).tolist(), len(x)]
@@ -133,66 +122,97 @@ def _send(length: int, buckets: int, docs: pa.Table, shared: pa.Table) -> pa.Tab
         labels = label(bucket, anchor & np.uint64(0xFFFFFFFF))
         prefix = texts.prefix_hashes(data)
 
-        spread = np.isin(labels, many)
+        size = last - first + length
+        whole, spread = np.flatnonzero(np.isin(labels, few)), np.flatnonzero(np.isin(labels, many))
         n = (last - first + 1)[spread]
-        start = np.repeat(first[spread] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        holder, under = np.repeat(text[spread], n), np.repeat(anchor[spread].astype(np.uint32), n)
-        at = offsets[holder] + start
-        same = texts.span_hashes(prefix, at, at + length)
-        ids, own = names[a:b][holder], place[a:b][holder]
-        order, _, lowest = first_holders(ids, under, same)
-        repeats = ids[order] > lowest
-        done.append(joined(own[order[repeats]], start[order[repeats]], length))
-        order = order[~repeats]
-        to = bucket_of(same[order], buckets)
-        for i, j in _runs(to):
-            sent = order[i:j]
-            out.append({"bucket": int(to[i]), "block": block, "texts": planes(own[sent].astype(np.uint16)), "ids": planes(ids[sent]),
-                        "starts": planes(start[sent]), "anchors": planes(under[sent]), "data": planes(same[sent])})
-
-        keep = np.isin(labels, few)
-        bucket, text, first, size = bucket[keep], text[keep], first[keep], (last - first)[keep] + length
+        inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        which = np.r_[whole, np.repeat(spread, n)]
+        text, first = text[which], first[which] + np.r_[np.zeros(len(whole), np.int64), inner]
+        size = np.r_[size[whole], np.full(len(inner), length)]
         at = offsets[text] + first
         same = texts.span_hashes(prefix, at, at + size)
+        to = np.r_[bucket[whole], bucket_of(same[len(whole) :], buckets)]
         ids, own = names[a:b][text], place[a:b][text]
-        order, _, lowest = first_holders(ids, same, bucket)
+        order, _, lowest = first_holders(ids, same)
         repeats = ids[order] > lowest  # an earlier document of the block has the same stretch
         gone = order[repeats]
         done.append(np.stack([own[gone], first[gone], first[gone] + size[gone]], 1))
         order = order[~repeats]
-        to = bucket[order]
-        for i, j in _runs(to):
+        order = order[np.argsort(to[order], kind="stable")]
+        for i, j in _runs(to[order]):
             sent = order[i:j]
             n = size[sent]
             held = data[np.repeat(at[sent] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-            out.append({"bucket": int(to[i]), "block": block, "texts": planes(own[sent].astype(np.uint16)), "ids": planes(ids[sent]),
+            out.append({"bucket": int(to[sent[0]]), "block": block, "texts": planes(own[sent].astype(np.uint16)), "ids": planes(ids[sent]),
                         "starts": planes(first[sent]), "sizes": planes(n), "data": held.tobytes()})
     gone = np.concatenate(done).astype(np.int64)
     out.append({"bucket": block % buckets, "block": block, "starts": gone.tobytes()})
     return _rows(_STRETCHES, out)
 
 
-def earliest(data: np.ndarray, starts: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
-    """For the suffixes at `starts`, the smallest id among those with the same first `length` bytes."""
+def previous_smaller(x: np.ndarray) -> np.ndarray:
+    """For each place, the nearest one before it that has a smaller value, or -1.
+
+    Minima of 2, 4, 8 ... places lead there: up to the first range on the left
+    with a smaller value, then down to the last such place in it.
+    """
+    lows = [x]
+    while len(lows[-1]) > 1:
+        if len(lows[-1]) % 2:
+            lows[-1] = np.r_[lows[-1], np.iinfo(x.dtype).max]
+        lows.append(np.minimum(lows[-1][::2], lows[-1][1::2]))
+    place = node = np.arange(len(x))
+    found = []
+    for low in lows:
+        hit = (node % 2 == 1) & (low[node - 1] < x[place])
+        found.append((place[hit], node[hit] - 1))
+        place, node = place[~hit], node[~hit] // 2
+    place = node = np.zeros(0, np.int64)
+    for low, (more, at) in zip(reversed(lows), reversed(found), strict=True):
+        node = 2 * node + 1
+        node -= low[node] >= x[place]
+        place, node = np.r_[place, more], np.r_[node, at]
+    out = np.full(len(x), -1)
+    out[place] = node
+    return out
+
+
+def common_prefix(words: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
+    """How many bytes, `length` at most, are alike from `a` and from `b` on; `words` has the eight bytes from each place on."""
+    out = np.full(len(a), length)
+    left = np.arange(len(a))
+    for i in _word_starts(length):
+        differs = words[a[left] + i] ^ words[b[left] + i]
+        ends = differs > 0
+        rest = np.searchsorted(np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64), differs[ends], "right")
+        out[left[ends]] = i + 8 - rest
+        left = left[~ends]
+    return out
+
+
+def _word_starts(length: int) -> list[int]:
+    return [*range(0, length - 7, 8), length - 8]  # the last word overlaps the one before
+
+
+def previous_factors(data: np.ndarray, starts: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
+    """For the suffixes at `starts`, how many bytes, `length` at most, one with a smaller id shares with them.
+
+    Matches of fewer than eight bytes may count as less.
+    """
     padded = np.r_[data, np.zeros(8, np.uint8)]
     words = np.zeros(len(padded) - 7, np.uint64)
     for i in range(8):
         words = (words << np.uint64(8)) | padded[i : len(padded) - 7 + i]
-    at = [*range(0, length - 7, 8), length - 8]  # the last word overlaps the one before
-    out = np.empty(len(starts), np.int64)
+    out = np.zeros(len(starts), np.int64)
     parts = words[starts] % np.uint64(PARTS)  # copies share their first word, so parts can be sorted one by one
     for part in range(PARTS):
         own = np.flatnonzero(parts == part)
-        if not len(own):
-            continue
-        order = own[np.lexsort([words[starts[own] + i] for i in reversed(at)])]
-        new = np.ones(len(order), bool)
-        new[1:] = False
-        for i in at:
-            word = words[starts[order] + i]
-            new[1:] |= word[1:] != word[:-1]
-        first = np.flatnonzero(new)
-        out[order] = np.repeat(np.minimum.reduceat(ids[order], first), np.diff(np.r_[first, len(order)]))
+        order = own[np.lexsort([words[starts[own] + i] for i in reversed(_word_starts(length))])]
+        at, held = starts[order], ids[order]
+        before, after = previous_smaller(held), len(held) - 1 - previous_smaller(held[::-1])[::-1]
+        for near, known in ((before, before >= 0), (after, after < len(held))):
+            shared = common_prefix(words, at[known], at[near[known]], length)
+            out[order[known]] = np.maximum(out[order[known]], shared)
     return out
 
 
@@ -204,15 +224,6 @@ def _blocks(table: pa.Table) -> np.ndarray:
     return np.repeat(table["block"].to_numpy(), [len(x) // 2 for x in table["texts"].to_pylist()])
 
 
-def _match_strings(length: int, asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Block and span of each string that an earlier document has, by hash and anchor."""
-    ids = _column(asked, "ids", np.int64)
-    order, _, lowest = first_holders(ids, _column(asked, "anchors", np.uint32), _column(asked, "data", np.uint64))
-    gone = order[ids[order] > lowest]
-    start = _column(asked, "starts", np.int64)[gone]
-    return _blocks(asked)[gone], np.stack([_column(asked, "texts", np.uint16)[gone].astype(np.int64), start, start + length], 1)
-
-
 def _match_stretches(length: int, asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Block and span of each part of a stretch that an earlier document has."""
     own, ids, first, size = (_column(asked, *c) for c in (("texts", np.uint16), ("ids", np.int64), ("starts", np.int64), ("sizes", np.int64)))
@@ -228,7 +239,7 @@ def _match_stretches(length: int, asked: pa.Table) -> tuple[np.ndarray, np.ndarr
     n = size[once] - length + 1
     text = np.repeat(np.arange(len(once)), n)
     inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    again = earliest(data, at[once][text] + inner, ids[once][text], length) < ids[once][text]
+    again = previous_factors(data, at[once][text] + inner, ids[once][text], length) == length
     hit = np.flatnonzero(again)
     if len(hit):
         start = np.r_[True, (hit[1:] != hit[:-1] + 1) | (text[hit][1:] != text[hit][:-1])]
@@ -249,17 +260,14 @@ def _match_stretches(length: int, asked: pa.Table) -> tuple[np.ndarray, np.ndarr
 
 @texts.frugal
 def _match(length: int, table: pa.Table) -> pa.Table:
-    """Of one bucket: the parts of its stretches and strings that an earlier document has, back to their blocks."""
-    out = [table.filter(pc.is_null(table["data"]))]
-    asked = table.filter(pc.is_valid(table["data"]))
-    alone = pc.is_valid(asked["anchors"])
-    for match, part in ((_match_strings, asked.filter(alone)), (_match_stretches, asked.filter(pc.invert(alone)))):
-        if len(part):
-            block, spans = match(length, part)
-            order = np.argsort(block, kind="stable")
-            block, spans = block[order], spans[order]
-            out.append(_rows(_STRETCHES, [{"bucket": 0, "block": int(block[i]), "starts": spans[i:j].tobytes()} for i, j in _runs(block)]))
-    return pa.concat_tables(out)
+    """Of one bucket: the parts of its stretches that an earlier document has, back to their blocks."""
+    found, asked = table.filter(pc.is_null(table["data"])), table.filter(pc.is_valid(table["data"]))
+    if not len(asked):
+        return found
+    block, spans = _match_stretches(length, asked)
+    order = np.argsort(block, kind="stable")
+    block, spans = block[order], spans[order]
+    return pa.concat_tables([found, _rows(_STRETCHES, [{"bucket": 0, "block": int(block[i]), "starts": spans[i:j].tobytes()} for i, j in _runs(block)])])
 
 
 def union(spans: np.ndarray) -> np.ndarray:

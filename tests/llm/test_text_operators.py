@@ -78,6 +78,25 @@ def test_edges_of_a_common_passage_spread_over_all_buckets():
     assert len(sizes) == buckets and sizes.max() < 3 * sizes.mean()
 
 
+@pytest.mark.parametrize("n", [0, 1, 2, 7, 64, 501])
+def test_previous_smaller_equals_a_search(n):
+    x = np.random.default_rng(n).integers(0, 40, n)
+    want = [max((j for j in range(i) if x[j] < x[i]), default=-1) for i in range(n)]
+    assert suffix_dedup.previous_smaller(x).tolist() == want
+
+
+def test_previous_factors_equal_a_comparison_of_all_suffixes():
+    rng = np.random.default_rng(3)
+    data = b"".join(bytes(rng.choice(list(b"ab"), 9)) * int(rng.integers(1, 5)) for _ in range(40))
+    starts = np.arange(len(data) - 29)
+    ids = np.sort(rng.integers(0, 25, len(starts)))[::-1].copy()
+    got = suffix_dedup.previous_factors(np.frombuffer(data, np.uint8), starts, ids, 30)
+    for i in starts:
+        shared = [len(os.path.commonprefix([data[i : i + 30], data[j : j + 30]])) for j in starts if ids[j] < ids[i]]
+        longest = max(shared, default=0)
+        assert got[i] == longest if longest >= 8 else got[i] <= longest
+
+
 def test_rows_of_one_id_do_not_remove_each_other(spark):
     text = "0123456789" * 3 + "abcdefghijklmnopqrstuvwxyz"
     got = suffix_dedup.drop_repeats(frame(spark, [(1, text), (1, text), (2, text)])).orderBy("doc_id").collect()
