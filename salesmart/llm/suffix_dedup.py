@@ -37,7 +37,7 @@ PARTS = 5
 #: Texts that must hold an anchor for its strings to be spread over all buckets.
 HOLDERS = 4096
 
-#: Spans that are already found have no `data`.
+#: `data` is compressed; spans that are already found have none.
 _STRETCHES = "bucket int, block long, texts binary, ids binary, starts binary, sizes binary, data binary"
 _KEPT = "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept_sha256 string, text string, row long"
 
@@ -144,7 +144,7 @@ def _send(length: int, buckets: int, docs: pa.Table, shared: pa.Table) -> pa.Tab
             n = size[sent]
             held = data[np.repeat(at[sent] - np.cumsum(n) + n, n) + np.arange(n.sum())]
             out.append({"bucket": int(to[sent[0]]), "block": block, "texts": planes(own[sent].astype(np.uint16)), "ids": planes(ids[sent]),
-                        "starts": planes(first[sent]), "sizes": planes(n), "data": held.tobytes()})
+                        "starts": planes(first[sent]), "sizes": planes(n), "data": pa.compress(held, "zstd", asbytes=True)})
     gone = np.concatenate(done).astype(np.int64)
     out.append({"bucket": block % buckets, "block": block, "starts": gone.tobytes()})
     return _rows(_STRETCHES, out)
@@ -227,7 +227,8 @@ def _blocks(table: pa.Table) -> np.ndarray:
 def _match_stretches(length: int, asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Block and span of each part of a stretch that an earlier document has."""
     own, ids, first, size = (_column(asked, *c) for c in (("texts", np.uint16), ("ids", np.int64), ("starts", np.int64), ("sizes", np.int64)))
-    data = np.frombuffer(b"".join(asked["data"].to_pylist()), np.uint8)
+    lengths = [int(from_planes(x, np.int64).sum()) for x in asked["sizes"].to_pylist()]
+    data = np.concatenate([np.frombuffer(pa.decompress(x, n, "zstd"), np.uint8) for x, n in zip(asked["data"].to_pylist(), lengths, strict=True)])
     at = np.cumsum(size) - size
     same = texts.span_hashes(texts.prefix_hashes(data), at, at + size)
     order, new, low = first_holders(ids, same)
