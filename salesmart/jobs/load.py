@@ -72,7 +72,7 @@ def start_from_snapshot(spark: SparkSession, snapshot: dict[str, DataFrame], roo
 _BUILT: dict[tuple, Warehouse] = {}
 
 
-def _input_version(spark: SparkSession, folder: str) -> tuple:
+def input_version(spark: SparkSession, folder: str) -> tuple:
     """Modification times of the feed tables, so a changed feed is loaded again."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -85,7 +85,7 @@ def _input_version(spark: SparkSession, folder: str) -> tuple:
 
 def _built(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse a full load of ``folder``'s feed writes, loaded once per session and input."""
-    key = (spark.sparkContext.applicationId, folder, _input_version(spark, folder))
+    key = (spark.sparkContext.applicationId, folder, input_version(spark, folder))
     if key not in _BUILT:
         wh, _ = load_feed(spark, feed_from(spark, folder), scratch_path(spark, "warehouse"),
                           require_empty=True)
@@ -187,6 +187,16 @@ def load_replay_append(spark: SparkSession, folder: str) -> DataFrame:
     return summary.select("table_name", "inserted", "rejected")
 
 
+def restore_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed into a copy of the stored warehouse, then undo the load: row counts after either step."""
+    wh = start_from_snapshot(spark, snapshot_from(spark, folder), scratch_path(spark, "warehouse"))
+    before = wh.version()
+    load_feed(spark, feed_from(spark, folder), wh.root)
+    loaded = row_counts(wh).withColumnRenamed("row_count", "loaded_rows")
+    wh.restore(before)
+    return loaded.join(row_counts(wh).withColumnRenamed("row_count", "restored_rows"), "table_name")
+
+
 def load_file_by_file(spark: SparkSession, feed: Feed, wh: Warehouse) -> None:
     """Load each usable file on its own, in order of arrival, ties by name."""
     files = feed.files.orderBy("arrived_at", "file_name").select("file_name").collect()

@@ -43,20 +43,20 @@ class Warehouse:
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:012d}"
 
+    def _listed(self, number: int) -> dict[str, list[str]] | None:
+        """What a commit file lists, or None if it is being written or was left by a run that stopped."""
+        fs, path = self._fs_path(self._commit_path(number))
+        stream = fs.open(path)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        except ValueError:
+            return None
+        finally:
+            stream.close()
+
     def batches(self) -> dict[str, list[str]]:
         """The batches of every table, by the newest complete commit."""
-        for number in self._commits():
-            fs, path = self._fs_path(self._commit_path(number))
-            stream = fs.open(path)
-            try:
-                text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-            finally:
-                stream.close()
-            try:
-                return json.loads(text)
-            except ValueError:  # being written, or left by a run that stopped
-                continue
-        return {}
+        return next((b for b in map(self._listed, self._commits()) if b is not None), {})
 
     def version(self) -> int:
         """The number of the newest commit; it rises with every change."""
@@ -69,10 +69,24 @@ class Warehouse:
             now[table] = [*(b for b in now.get(table, []) if b != batch), batch]
         for table, batch in (replaced or {}).items():
             now[table] = [batch]
+        self._write_commit(now)
+
+    def restore(self, version: int) -> None:
+        """Make all tables, side tables too, what they were after commit ``version``.
+
+        This is a new commit of the earlier batches, so it can itself be
+        undone.  Raises ValueError if there is no such complete commit.
+        """
+        earlier = self._listed(version) if version in self._commits() else None
+        if earlier is None:
+            raise ValueError(f"{self.root} has no complete commit {version}")
+        self._write_commit(earlier)
+
+    def _write_commit(self, batches: Mapping[str, list[str]]) -> None:
         fs, path = self._fs_path(self._commit_path(self.version() + 1))
         out = fs.create(path, False)  # fails if another run has just written this number
         try:
-            out.write(bytearray(json.dumps(now, indent=1), "utf-8"))
+            out.write(bytearray(json.dumps(batches, indent=1), "utf-8"))
         finally:
             out.close()
 

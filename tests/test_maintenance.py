@@ -158,3 +158,21 @@ def test_report_totals_follow_loads_and_repairs(spark, scratch):
     assert totals() == got  # the same file again adds nothing
     assert repair(wh).where("table_name = 'fact_sales'").first().removed_rows == 1
     assert totals() == anew() != got
+
+
+def test_restoring_an_earlier_version_undoes_later_batches(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    pets = lambda *ids: spark.createDataFrame([(i, f"type {i}", "breed") for i in ids], table_schema("dim_pets"))
+    stored = lambda: sorted(r[0] for r in wh.read("dim_pets").collect())
+    wh.append("dim_pets", pets(1, 2), "first")
+    first = wh.version()
+    wh.append("dim_pets", pets(3), "second")
+    wh.stage("third", "dim_pets", pets(9))
+    wh.commit(replaced={"dim_pets": "third"})
+    assert stored() == [9]
+    wh.restore(first)
+    assert stored() == [1, 2]
+    wh.restore(first + 1)
+    assert stored() == [1, 2, 3]
+    with pytest.raises(ValueError):
+        wh.restore(99)
