@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesmart.functions.numbers import WHITE_SPACE
+from salesmart.functions.numbers import WHITE_SPACE, let
 
 DATE_LAYOUTS = ("M/d/yyyy", "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
 
@@ -31,7 +31,10 @@ def layout_pattern(layout: str) -> str:
 
 def day_in_layout(c: Column, layout: str) -> Column:
     """The calendar day that ``c`` names in ``layout``, else null."""
-    t = F.trim(c, F.lit(WHITE_SPACE))
+    return let(F.trim(c, F.lit(WHITE_SPACE)), lambda t: _day(t, layout))
+
+
+def _day(t: Column, layout: str) -> Column:
     return F.when(t.rlike(layout_pattern(layout)), F.to_date(F.try_to_timestamp(t, F.lit(layout))))
 
 
@@ -42,5 +45,8 @@ def parse_feed_date(c: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> tuple[C
     ``bad`` is true when the value is present and non-blank but is not a real
     day in any layout.
     """
-    day = F.coalesce(*[day_in_layout(c, layout) for layout in layouts])
-    return day, c.isNotNull() & (F.trim(c, F.lit(WHITE_SPACE)) != F.lit("")) & day.isNull()
+    def judged(t: Column, day: Column) -> Column:
+        return F.struct(day.alias("day"), (t.isNotNull() & (t != F.lit("")) & day.isNull()).alias("bad"))
+
+    date = let(F.trim(c, F.lit(WHITE_SPACE)), lambda t: let(F.coalesce(*[_day(t, layout) for layout in layouts]), lambda day: judged(t, day)))
+    return date["day"], date["bad"]

@@ -9,6 +9,8 @@ garbage and from an overflow.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -22,6 +24,8 @@ class NumberStatus:
 
 
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Most numbers look like this and need no rewriting.
+SHORT_PATTERN = r"^[+-]?[0-9]{1,18}(\.[0-9]{0,18})?\z"
 
 # What separates words in Unicode, line ends included.
 WHITE_SPACE = " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
@@ -47,37 +51,47 @@ def _plain(t: Column) -> Column:
     return F.concat(F.regexp_extract(t, "^-?", 0), F.substring(zeros, F.lit(1), point + 40), F.lit("."), F.substring(zeros, point + 41, F.lit(1 << 30)))
 
 
-def _wide(c: Column) -> Column:
-    """The number, its digits past the 18th place cut: rounding them here would round twice."""
-    t = _trimmed(c)
-    # The transform names the text once; written out in place, the expression outgrows what Spark can compile.
-    plain = F.when(t.rlike("[eE]"), F.get(F.transform(F.array(t), _plain), F.lit(0))).otherwise(t)
-    return F.when(t.rlike(NUMBER_PATTERN), F.regexp_replace(plain, r"(\.[0-9]{18})[0-9]+$", "$1").try_cast(_WIDE))
+def let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, where the value is computed once however often ``then`` names it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def _digits(t: Column) -> Column:
+    """A number's text without exponent and with 18 decimal places at most, else null.
+
+    Further digits are cut: rounding them here would round twice.
+    """
+    plain = F.when(t.rlike("[eE]"), _plain(t)).otherwise(t)
+    return F.when(t.rlike(SHORT_PATTERN), t).when(t.rlike(NUMBER_PATTERN), F.regexp_replace(plain, r"(\.[0-9]{18})[0-9]+$", "$1"))
+
 
+def _convert(c: Column, target: Callable[[Column], Column]) -> tuple[Column, Column]:
+    """``(value, status)`` of a text, where ``target`` turns a wide decimal into the value, or null if it doesn't fit.
+
+    Both are fields of one struct, which Spark computes once for the two.
+    """
+    def judged(t: Column, digits: Column, value: Column) -> Column:
+        status = (
+            F.when(t.isNull() | (t == F.lit("")), F.lit(NumberStatus.MISSING))
+            .when(digits.isNull(), F.lit(NumberStatus.NOT_NUMBER))
+            .when(value.isNull(), F.lit(NumberStatus.OUT_OF_RANGE))
+            .otherwise(F.lit(NumberStatus.OK))
+        )
+        return F.struct(value.alias("value"), status.alias("status"))
 
-def _status(c: Column, value: Column) -> Column:
-    t = _trimmed(c)
-    return (
-        F.when(c.isNull() | (t == F.lit("")), F.lit(NumberStatus.MISSING))
-        .when(~t.rlike(NUMBER_PATTERN), F.lit(NumberStatus.NOT_NUMBER))
-        .when(value.isNull(), F.lit(NumberStatus.OUT_OF_RANGE))
-        .otherwise(F.lit(NumberStatus.OK))
-    )
+    number = let(_trimmed(c), lambda t: let(_digits(t), lambda d: let(target(d.try_cast(_WIDE)), lambda v: judged(t, d, v))))
+    return number["value"], number["status"]
 
 
 def to_int(c: Column) -> tuple[Column, Column]:
     """``(value, status)``: the number truncated toward zero as a 32-bit int."""
-    wide = _wide(c)
-    value = (wide - wide % 1).try_cast("int")  # a cast alone goes through a double, which may round up
-    status = _status(c, value)
-    return F.when(status == NumberStatus.OK, value), status
+    # A cast alone goes through a double, which may round up.
+    return _convert(c, lambda wide: let(wide, lambda w: (w - w % 1).try_cast("int")))
 
 
 def to_decimal(c: Column, precision: int, scale: int) -> tuple[Column, Column]:
     """``(value, status)``: the number rounded half away from zero to ``scale`` places."""
-    value = F.round(_wide(c), scale).try_cast(DecimalType(precision, scale))
-    status = _status(c, value)
-    return F.when(status == NumberStatus.OK, value), status
+    return _convert(c, lambda wide: F.round(wide, scale).try_cast(DecimalType(precision, scale)))
 
 
 def round_half_away(total: Column, count: Column, scale: int, out: DecimalType) -> Column:

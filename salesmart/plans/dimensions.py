@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.numbers import NumberStatus, to_decimal, to_int
+from salesmart.functions.numbers import NumberStatus, let, to_decimal, to_int
 from salesmart.functions.text import too_long
 from salesmart.model import (
     CATEGORIES,
@@ -42,6 +42,12 @@ def _violation(column: str, rule: str, cond: Column) -> Column:
     return F.when(cond, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
 
 
+def _number_violation(column: str, status: Column, required: bool = False) -> Column:
+    """The one rule that a number of this status breaks, or null."""
+    rules = {NumberStatus.NOT_NUMBER: "number", NumberStatus.OUT_OF_RANGE: "range"} | ({NumberStatus.MISSING: "required"} if required else {})
+    return let(status, lambda s: F.coalesce(*[_violation(column, rule, s == failure) for failure, rule in rules.items()]))
+
+
 def _typed_and_broken(spec: DimensionSpec) -> tuple[list[Column], Column]:
     """The table's columns of a staged row, and an array of ``(column_name, rule)`` that the row breaks."""
     values, checks = [], []
@@ -57,15 +63,11 @@ def _typed_and_broken(spec: DimensionSpec) -> tuple[list[Column], Column]:
         elif col.kind == "int":
             value, status = to_int(src)
             values.append(value.alias(col.name))
-            if spec is PRODUCTS and col.name == "reviews":
-                checks.append(_violation(col.name, "required", status == NumberStatus.MISSING))
-            checks.append(_violation(col.name, "number", status == NumberStatus.NOT_NUMBER))
-            checks.append(_violation(col.name, "range", status == NumberStatus.OUT_OF_RANGE))
+            checks.append(_number_violation(col.name, status, spec is PRODUCTS and col.name == "reviews"))
         elif col.kind == "decimal":
             value, status = to_decimal(src, col.precision, col.scale)
             values.append(value.alias(col.name))
-            checks.append(_violation(col.name, "number", status == NumberStatus.NOT_NUMBER))
-            checks.append(_violation(col.name, "range", status == NumberStatus.OUT_OF_RANGE))
+            checks.append(_number_violation(col.name, status))
         elif col.kind == "date":
             values.append(F.col(DAY_COLUMNS[col.source]).alias(col.name))
     return values, F.filter(F.array(*checks), lambda v: v.isNotNull())

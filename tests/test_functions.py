@@ -91,3 +91,10 @@ def test_any_white_space_around_a_date_is_trimmed(spark):
     df = spark.createDataFrame([("\t",), ("\t2021-05-04\u00a0",), ("\u2003 5/4/2021\n",)], "d string")
     day, bad = parse_feed_date(F.col("d"))
     assert [(str(r[0]), r[1]) for r in df.select(day, bad).collect()] == [("None", False), ("2021-05-04", False), ("2021-05-04", False)]
+
+
+def test_a_number_is_converted_once_for_its_value_and_status(spark):
+    df = spark.createDataFrame([("7",)], "v string")
+    for number in (to_int(F.col("v")), to_decimal(F.col("v"), 10, 2)):
+        plan = df.select(*number)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("RLIKE") <= 12  # those of two equal structs, which Spark computes once
