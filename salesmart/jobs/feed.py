@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.missing import normalize_missing as _normalize_missing
 from salesmart.functions.numbers import to_decimal, to_int
-from salesmart.jobs.common import feed_from, snapshot_from, staged_from
+from salesmart.jobs.common import feed_from, snapshot_from, staged_from, stored_screen
 from salesmart.model import CUSTOMERS, DIMENSIONS, LOADER_COLUMNS, SRC_FILE, SRC_ROW
 from salesmart.plans import dimensions as dims
 from salesmart.plans import facts, profiles
@@ -150,7 +150,7 @@ def email_case_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_sales_by_file(spark: SparkSession, folder: str) -> DataFrame:
     feed = feed_from(spark, folder)
-    screen = _screen(feed)
+    screen = stored_screen(feed)
     return profiles.late_sales_by_file(stage_feed(feed, screen), feed.files, screen)
 
 
@@ -164,7 +164,7 @@ def feed_file_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     feed = feed_from(spark, folder)
-    screen = _screen(feed)
+    screen = stored_screen(feed)
     usable = feed.rows.join(
         screen.where("usable").select(F.col("file_name").alias(SRC_FILE)), SRC_FILE, "left_semi"
     )
