@@ -19,6 +19,12 @@ from salesmart.functions.numbers import WHITE_SPACE, let
 
 DATE_LAYOUTS = ("M/d/yyyy", "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
 
+# The parts of a layout that are plain numbers, and the numbers that each may hold; the cast to a date judges the day.
+PARTS = {
+    "yyyy": "(?<y>[0-9]{4})", "MM": "(?<M>[0-9]{2})", "M": "(?<M>[0-9]{1,2})", "dd": "(?<d>[0-9]{2})", "d": "(?<d>[0-9]{1,2})",
+    "HH": "(?:[01][0-9]|2[0-3])", "mm": "[0-5][0-9]", "ss": "[0-5][0-9]",
+}
+
 
 def layout_pattern(layout: str) -> str:
     """What a text in ``layout`` looks like: a single letter takes one or two digits, more take as many."""
@@ -35,7 +41,14 @@ def day_in_layout(c: Column, layout: str) -> Column:
 
 
 def _day(t: Column, layout: str) -> Column:
-    return F.when(t.rlike(layout_pattern(layout)), F.to_date(F.try_to_timestamp(t, F.lit(layout))))
+    parts = re.findall(r"([A-Za-z]+)|([^A-Za-z]+)", layout)
+    names = [name for name, _ in parts if name]
+    if not set(names) <= PARTS.keys() or sorted(name[0] for name in names if name[0] in "yMd") != ["M", "d", "y"]:
+        return F.when(t.rlike(layout_pattern(layout)), F.to_date(F.try_to_timestamp(t, F.lit(layout))))
+    pattern = "^" + "".join(PARTS[name] if name else re.escape(other) for name, other in parts) + r"\z"
+    # A cast reads year, month and day in this order, many times faster than a parser that is given a layout.
+    day = F.substring(t, 1, 10) if layout.startswith("yyyy-MM-dd") else F.regexp_replace(t, pattern, "${y}-${M}-${d}")
+    return F.when(t.rlike(pattern), day.try_cast("date"))
 
 
 def parse_feed_date(c: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> tuple[Column, Column]:
@@ -48,5 +61,9 @@ def parse_feed_date(c: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> tuple[C
     def judged(t: Column, day: Column) -> Column:
         return F.struct(day.alias("day"), (t.isNotNull() & (t != F.lit("")) & day.isNull()).alias("bad"))
 
-    date = let(F.trim(c, F.lit(WHITE_SPACE)), lambda t: let(F.coalesce(*[_day(t, layout) for layout in layouts]), lambda day: judged(t, day)))
-    return date["day"], date["bad"]
+    def first(t: Column) -> Column:
+        return F.coalesce(*[_day(t, layout) for layout in layouts])
+
+    simple = first(c)  # most dates have no space around them
+    date = let(F.trim(c, F.lit(WHITE_SPACE)), lambda t: let(first(t), lambda day: judged(t, day)))
+    return F.coalesce(simple, date["day"]), F.when(simple.isNotNull(), F.lit(False)).otherwise(date["bad"])

@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType, IntegerType
 
 
 class NumberStatus:
@@ -24,8 +24,6 @@ class NumberStatus:
 
 
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-# Most numbers look like this and need no rewriting.
-SHORT_PATTERN = r"^[+-]?[0-9]{1,18}(\.[0-9]{0,18})?\z"
 
 # What separates words in Unicode, line ends included.
 WHITE_SPACE = " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
@@ -62,13 +60,14 @@ def _digits(t: Column) -> Column:
     Further digits are cut: rounding them here would round twice.
     """
     plain = F.when(t.rlike("[eE]"), _plain(t)).otherwise(t)
-    return F.when(t.rlike(SHORT_PATTERN), t).when(t.rlike(NUMBER_PATTERN), F.regexp_replace(plain, r"(\.[0-9]{18})[0-9]+$", "$1"))
+    return F.when(t.rlike(NUMBER_PATTERN), F.regexp_replace(plain, r"(\.[0-9]{18})[0-9]+$", "$1"))
 
 
-def _convert(c: Column, target: Callable[[Column], Column]) -> tuple[Column, Column]:
+def _convert(c: Column, exact: str, kind: DataType, target: Callable[[Column], Column]) -> tuple[Column, Column]:
     """``(value, status)`` of a text, where ``target`` turns a wide decimal into the value, or null if it doesn't fit.
 
-    Both are fields of one struct, which Spark computes once for the two.
+    Text that looks like ``exact`` is a ``kind`` as it stands, so a cast will do.
+    That goes for most of a feed; the other way takes many times as long.
     """
     def judged(t: Column, digits: Column, value: Column) -> Column:
         status = (
@@ -80,18 +79,21 @@ def _convert(c: Column, target: Callable[[Column], Column]) -> tuple[Column, Col
         return F.struct(value.alias("value"), status.alias("status"))
 
     number = let(_trimmed(c), lambda t: let(_digits(t), lambda d: let(target(d.try_cast(_WIDE)), lambda v: judged(t, d, v))))
-    return number["value"], number["status"]
+    simple = c.rlike(exact)
+    return F.when(simple, c.try_cast(kind)).otherwise(number["value"]), F.when(simple, F.lit(NumberStatus.OK)).otherwise(number["status"])
 
 
 def to_int(c: Column) -> tuple[Column, Column]:
     """``(value, status)``: the number truncated toward zero as a 32-bit int."""
     # A cast alone goes through a double, which may round up.
-    return _convert(c, lambda wide: let(wide, lambda w: (w - w % 1).try_cast("int")))
+    return _convert(c, r"^-?[0-9]{1,9}\z", IntegerType(), lambda wide: let(wide, lambda w: (w - w % 1).try_cast("int")))
 
 
 def to_decimal(c: Column, precision: int, scale: int) -> tuple[Column, Column]:
     """``(value, status)``: the number rounded half away from zero to ``scale`` places."""
-    return _convert(c, lambda wide: F.round(wide, scale).try_cast(DecimalType(precision, scale)))
+    kind = DecimalType(precision, scale)
+    exact = rf"^-?(?=[0-9])[0-9]{{0,{precision - scale}}}(\.[0-9]{{0,{scale}}})?\z"
+    return _convert(c, exact, kind, lambda wide: F.round(wide, scale).try_cast(kind))
 
 
 def round_half_away(total: Column, count: Column, scale: int, out: DecimalType) -> Column:

@@ -15,10 +15,13 @@ never win a key.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.numbers import NumberStatus, let, to_decimal, to_int
+from salesmart.functions.numbers import NumberStatus, to_decimal, to_int
 from salesmart.functions.text import too_long
 from salesmart.model import (
     CATEGORIES,
@@ -42,14 +45,8 @@ def _violation(column: str, rule: str, cond: Column) -> Column:
     return F.when(cond, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
 
 
-def _number_violation(column: str, status: Column, required: bool = False) -> Column:
-    """The one rule that a number of this status breaks, or null."""
-    rules = {NumberStatus.NOT_NUMBER: "number", NumberStatus.OUT_OF_RANGE: "range"} | ({NumberStatus.MISSING: "required"} if required else {})
-    return let(status, lambda s: F.coalesce(*[_violation(column, rule, s == failure) for failure, rule in rules.items()]))
-
-
-def _typed_and_broken(spec: DimensionSpec) -> tuple[list[Column], Column]:
-    """The table's columns of a staged row, and an array of ``(column_name, rule)`` that the row breaks."""
+def _typed_and_checked(spec: DimensionSpec) -> tuple[list[Column], list[tuple[str, str, Column]]]:
+    """The table's columns of a staged row, and each ``(column_name, rule, broken)`` that is checked."""
     values, checks = [], []
     for col in spec.columns:
         if col.source is None:
@@ -58,40 +55,44 @@ def _typed_and_broken(spec: DimensionSpec) -> tuple[list[Column], Column]:
         if col.kind == "text":
             values.append(src.alias(col.name))
             if col.required:
-                checks.append(_violation(col.name, "required", src.isNull()))
-            checks.append(_violation(col.name, "length", too_long(src, col.length)))
-        elif col.kind == "int":
-            value, status = to_int(src)
+                checks.append((col.name, "required", src.isNull()))
+            checks.append((col.name, "length", too_long(src, col.length)))
+        elif col.kind in ("int", "decimal"):
+            value, status = to_int(src) if col.kind == "int" else to_decimal(src, col.precision, col.scale)
             values.append(value.alias(col.name))
-            checks.append(_number_violation(col.name, status, spec is PRODUCTS and col.name == "reviews"))
-        elif col.kind == "decimal":
-            value, status = to_decimal(src, col.precision, col.scale)
-            values.append(value.alias(col.name))
-            checks.append(_number_violation(col.name, status))
+            checks.append((col.name, "number", status == NumberStatus.NOT_NUMBER))
+            checks.append((col.name, "range", status == NumberStatus.OUT_OF_RANGE))
+            if spec is PRODUCTS and col.name == "reviews":
+                checks.append((col.name, "required", status == NumberStatus.MISSING))
         elif col.kind == "date":
             values.append(F.col(DAY_COLUMNS[col.source]).alias(col.name))
-    return values, F.filter(F.array(*checks), lambda v: v.isNotNull())
+    return values, checks
+
+
+def breaks_rule(spec: DimensionSpec) -> Column:
+    """Whether a staged row breaks any rule of a dimension, which takes far less time than to list them."""
+    return reduce(or_, (broken for _, _, broken in _typed_and_checked(spec)[1]))
 
 
 def violations(spec: DimensionSpec) -> Column:
     """The ``(column_name, rule)`` pairs that a staged row breaks for a dimension."""
-    return _typed_and_broken(spec)[1]
+    return F.filter(F.array(*[_violation(*check) for check in _typed_and_checked(spec)[1]]), lambda v: v.isNotNull())
 
 
 def assess(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Per staged row: typed table columns, ``_candidate`` and ``_violations``.
+    """Per staged row: typed table columns, ``_candidate`` and ``_valid``.
 
-    ``_candidate`` says the row's natural key is present.  ``_violations`` is
-    an array of ``(column_name, rule)`` the row breaks for this table.
+    ``_candidate`` says the row's natural key is present, ``_valid`` that the
+    row breaks no rule of this table.
     """
-    values, broken = _typed_and_broken(spec)
+    values, _ = _typed_and_checked(spec)
     candidate = F.lit(True)
     for k in spec.key_sources:
         candidate = candidate & F.col(k).isNotNull()
     extra = [F.col("product_category")] if spec is PRODUCTS else []
     return staged.select(
         SRC_FILE, SRC_ROW, *values, *extra,
-        candidate.alias("_candidate"), broken.alias("_violations"),
+        candidate.alias("_candidate"), (~breaks_rule(spec)).alias("_valid"),
     )
 
 
@@ -127,7 +128,7 @@ def dimension_firsts(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
     values = [] if spec is PETS else _value_names(spec)
     if spec is PRODUCTS:
         values = values + ["product_category"]
-    return _firsts(assessed, list(spec.key), values, F.size("_violations") == 0)
+    return _firsts(assessed, list(spec.key), values, F.col("_valid"))
 
 
 def winners_of(firsts: DataFrame) -> DataFrame:

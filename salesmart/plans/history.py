@@ -37,7 +37,7 @@ def history_schema(spec: DimensionSpec) -> StructType:
 
 def file_states(staged: DataFrame, files: DataFrame, spec: DimensionSpec) -> DataFrame:
     """How each file shows each member: its first row there that breaks no rule of the table."""
-    valid = assess(staged, spec).where(F.col("_candidate") & (F.size("_violations") == 0))
+    valid = assess(staged, spec).where(F.col("_candidate") & F.col("_valid"))
     first = valid.groupBy(SRC_FILE, *spec.key).agg(F.min(F.struct(SRC_ROW, *attributes(spec))).alias("_first"))
     named = first.select(F.col(SRC_FILE).alias("file_name"), *spec.key, *(F.col(f"_first.{c}").alias(c) for c in attributes(spec)))
     return named.join(files.select("file_name", F.col("arrived_at").alias("valid_from")), "file_name")

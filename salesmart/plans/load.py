@@ -21,6 +21,8 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,7 +139,8 @@ def dimension_rejects(staged: DataFrame) -> DataFrame:
         named = lambda v: F.struct(F.lit(spec.table).alias("table_name"), v["column_name"].alias("column_name"), v["rule"].alias("rule"))
         return F.transform(dims.violations(spec), named)
 
-    return staged.select(SRC_FILE, SRC_ROW, F.inline(F.concat(*map(labelled, DIMENSIONS))))
+    broken = staged.where(reduce(or_, map(dims.breaks_rule, DIMENSIONS)))
+    return broken.select(SRC_FILE, SRC_ROW, F.inline(F.concat(*map(labelled, DIMENSIONS))))
 
 
 def fact_rejects(resolved: DataFrame) -> DataFrame:

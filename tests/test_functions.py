@@ -98,3 +98,20 @@ def test_a_number_is_converted_once_for_its_value_and_status(spark):
     for number in (to_int(F.col("v")), to_decimal(F.col("v"), 10, 2)):
         plan = df.select(*number)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("RLIKE") <= 12  # those of two equal structs, which Spark computes once
+
+
+def test_dates_of_plain_numbers_are_cast_not_parsed(spark):
+    want = {"2/29/2024": "2024-02-29", "2/29/2023": None, "2024-02-29 23:59:59": "2024-02-29", "2024-02-29 24:00:00": None, "13/1/2024": None, "0/1/2024": None, "1/1/2024\n": "2024-01-01"}
+    df = spark.createDataFrame([(v,) for v in want], "d string")
+    day, bad = parse_feed_date(F.col("d"))
+    found = df.select("d", day.alias("day"), bad.alias("bad"))
+    assert {r.d: (r.day and str(r.day), r.bad) for r in found.collect()} == {d: (v, v is None) for d, v in want.items()}
+    assert "timestamp" not in found._jdf.queryExecution().optimizedPlan().toString().lower()  # a parser takes many times as long
+
+
+def test_numbers_at_the_edge_of_their_type(spark):
+    want = {"99999999.99": ("99999999.99", "ok"), "100000000": (None, "out_of_range"), "99999999.995": (None, "out_of_range"), "5.": ("5.00", "ok"), ".5": ("0.50", "ok"),
+            "-.5": ("-0.50", "ok"), "-0.05": ("-0.05", "ok"), "-": (None, "not_number"), ".": (None, "not_number"), "7\n": ("7.00", "ok"), "+7": ("7.00", "ok")}
+    df = spark.createDataFrame([(v,) for v in want], "v string")
+    value, status = to_decimal(F.col("v"), 10, 2)
+    assert {r.v: (r.d, r.s) for r in df.select("v", value.alias("d"), status.alias("s")).collect()} == {v: (d and Decimal(d), s) for v, (d, s) in want.items()}
