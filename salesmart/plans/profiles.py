@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import WHITE_SPACE
@@ -204,21 +204,27 @@ def feed_column_profile(usable: DataFrame) -> DataFrame:
 
 
 def key_conflicts(staged: DataFrame) -> DataFrame:
-    """Natural keys whose rows disagree on an attribute, with the value the first row gives."""
-    cells = []
+    """Natural keys whose rows disagree on an attribute, with the value the first row gives.
+
+    Rows are placed in feed order by one number, so that equal values are
+    merged in a hash table; a place of text would have all cells sorted first.
+    """
+    names, cells = [], []
     for entity, key, columns, strip in CONFLICT_ENTITIES:
         prefix = key.split("_")[0] + "_"
         for c in columns:
-            name = c[len(prefix):] if strip and c.startswith(prefix) else c
-            cells.append(F.struct(
-                F.lit(entity).alias("entity"), F.col(key).alias("natural_key"), F.lit(name).alias("column_name"), F.col(c).alias("value")))
-    rows = staged.select(SRC_FILE, SRC_ROW, F.inline(F.array(*cells))).where(F.col("natural_key").isNotNull())
-    out = rows.groupBy("entity", "natural_key", "column_name").agg(
-        F.countDistinct("value").alias("distinct_values"),
-        F.min(F.struct(SRC_FILE, SRC_ROW, "value")).alias("_first"),
-    )
+            cells.append(F.struct(F.lit(len(names)).alias("cell"), F.col(key).alias("natural_key"), F.col(c).alias("value")))
+            names.append((entity, c[len(prefix):] if strip and c.startswith(prefix) else c))
+    # One row per file.
+    files = staged.select(SRC_FILE).distinct().select(SRC_FILE, F.row_number().over(Window.orderBy(SRC_FILE)).cast("long").alias("_rank"))
+    place = F.shiftleft("_rank", 40) + F.col(SRC_ROW)
+    rows = staged.join(F.broadcast(files), SRC_FILE).select(place.alias("_place"), F.inline(F.array(*cells))).where(F.col("natural_key").isNotNull())
+    values = rows.groupBy("cell", "natural_key", "value").agg(F.min("_place").alias("_place"))
+    out = values.groupBy("cell", "natural_key").agg(
+        F.count("value").alias("distinct_values"), F.min(F.struct("_place", "value")).alias("_first"))
+    named = lambda part: F.get(F.array(*[F.lit(n[part]) for n in names]), F.col("cell"))
     return out.where(F.col("distinct_values") > 1).select(
-        "entity", "natural_key", "column_name", F.col("distinct_values").cast("long"),
+        named(0).alias("entity"), "natural_key", named(1).alias("column_name"), "distinct_values",
         F.col("_first.value").alias("first_value"),
     )
 

@@ -1,6 +1,7 @@
 """Feed profiles and quality checks against plain loops over the same rows."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -9,7 +10,10 @@ import pytest
 
 from salesmart.jobs import feed, quality, reports
 from salesmart.model import CUSTOMERS, DIMENSIONS, FEED_COLUMN_LIMITS, LOADER_COLUMNS, PRODUCTS, WAREHOUSE_TABLES
+from salesmart.plans import profiles
+from salesmart.plans.staging import clean_rows
 from tests import bruteforce as bf
+from tests.feedkit import make_feed, row
 
 CONFLICTS = {
     "customer": ("customer_email", ["first_name", "last_name", "age", "country", "postal_code"]),
@@ -256,3 +260,11 @@ def test_segments_cover_every_buyer(spark, small):
     got = reports.customer_segments(spark, folder).toPandas()
     buyers = {f["customer_id"] for f in table(folder, "fact_sales")} & {m["customer_id"] for m in table(folder, "dim_customers")}
     assert set(got.customer_id) == buyers and got.customer_id.is_unique
+
+
+def test_key_conflicts_merge_values_without_sorting_every_cell(spark):
+    staged = clean_rows(make_feed(spark, {"MOCK_DATA.csv": [row(), row(customer_country="Peru")], "MOCK_DATA (1).csv": [row(customer_country=None)]}).rows)
+    found = profiles.key_conflicts(staged)
+    assert [tuple(r) for r in found.collect()] == [("customer", "ann@example.com", "country", 2, None)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate(keys=[cell" in plan and not re.search(r"SortAggregate\(key=\[[^\]]*value#", plan)
